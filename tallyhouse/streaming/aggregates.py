@@ -98,8 +98,7 @@ class TierSummary(StreamJob):
     """Keep the tier summary current while both transactions and memberships arrive.
 
     A batch adds the matches of its transactions with all memberships so far, and those of its
-    memberships with earlier transactions. Both come from stored per-user totals. The rates are a
-    fixed table in the inbox.
+    memberships with earlier transactions. Both come from stored per-user totals.
     """
 
     def stream(self) -> DataFrame:
@@ -118,7 +117,7 @@ class TierSummary(StreamJob):
             .groupBy("membership_type")
             .agg(F.sum("transactions").alias("transactions"), money_sum("amount").alias("amount"))
         )
-        rates = RATES.read_clean(self.spark, self.inbox)
+        rates = RATES.read_clean(self.spark, self.data_dir or self.inbox)
         return {
             "user_totals": store.extended("user_totals", added, _user_totals),
             "sales": sales,

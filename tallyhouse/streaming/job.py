@@ -7,6 +7,7 @@ in stored tables, of which a batch reads just the part it needs.
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,20 +16,22 @@ from tallyhouse.sources.store import Files, TableStore
 from tallyhouse.sources.tables import Table, TextTable
 
 
+@dataclass(frozen=True)
 class StreamJob(ABC):
     """A job from the growing folders ``<inbox>/<table>.parquet`` to tables under ``target``.
 
     The stream's checkpoint lies under ``target`` too, so that it cannot part from the tables.
-    ``max_files`` limits the files of each table in one batch.
+    ``max_files`` limits the files of each table in one batch. Tables that do not stream are
+    read from ``data_dir``, by default the inbox.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, inbox: str, target: str, max_files: int | None = None):
-        self.spark = spark
-        self.inbox = inbox
-        self.target = target
-        self.max_files = max_files
+    spark: SparkSession
+    inbox: str
+    target: str
+    max_files: int | None = None
+    data_dir: str | None = None
 
     @abstractmethod
     def stream(self) -> DataFrame:
