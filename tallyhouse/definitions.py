@@ -7,17 +7,20 @@ line such as ``-- include: user_profile`` stands for that whole definition.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 
 
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("sql/*.sql")}
+
+
 def _text(name: str) -> str:
-    found = list(Path(__file__).parent.rglob(f"sql/{name}.sql"))
-    if len(found) != 1:
-        raise LookupError(f"Expected one SQL definition named {name}, found {len(found)}")
-    return found[0].read_text(encoding="utf-8")
+    return _files()[name].read_text(encoding="utf-8")
 
 
 def _gather(text: str, used: dict[str, str]) -> dict[str, str]:
@@ -39,3 +42,8 @@ def standalone(text: str) -> str:
 def definition(name: str) -> str:
     """Return the self-contained SQL of the named definition."""
     return standalone(_text(name))
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL states the named query; it cannot for estimates and learned scores."""
+    return name in _files()

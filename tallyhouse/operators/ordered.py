@@ -105,7 +105,9 @@ def value_ranks(
     ranks = with_earlier(histogram, keys, order, rows_before=(F.sum, F.col("frequency")))
     ranks = ranks.withColumn("rows_before", or_zero("rows_before")).drop(SLICE)
     sizes = histogram.groupBy(*keys).agg(F.sum("frequency").alias("group_rows"))
-    return lookup_join(ranks, sizes, keys) if keys else ranks.withColumn("group_rows", sizes.scalar())
+    if keys:
+        return lookup_join(ranks, sizes, keys)
+    return ranks.withColumn("group_rows", sizes.scalar())
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, epoch_seconds, seconds_between
+from tallyhouse.functions.times import epoch_seconds, seconds_between
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.ordered import SLICE, Running, with_balanced_slices, with_earlier
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
-from tallyhouse.operators.joins import lookup_join, union_all
+from tallyhouse.operators.joins import salted_lookup_join, union_all
 from tallyhouse.operators.learning import DECIMALS
 from tallyhouse.operators.ordered import with_previous
 from tallyhouse.session import materialize
@@ -36,7 +36,8 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("transaction_amount").alias("amount"),
     )
     habits = materialize(_habits(payments, ACTIVITY.read_clean(spark, data_dir)))
-    chained = with_previous(payments, ["user_id"], ["transaction_time", "transaction_id", "row_pos"])
+    order = ["transaction_time", "transaction_id", "row_pos"]
+    chained = with_previous(payments, ["user_id"], order)
     surprises = {
         "amount": _amount_surprise(habits),
         "hour": _hour_surprise(habits),
@@ -47,12 +48,13 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.struct(score.alias("score"), F.lit(why).alias("why")) for why, score in scores.items())
     )
     return (
-        lookup_join(chained, habits, ["user_id"])
+        salted_lookup_join(chained, habits, ["user_id"], "row_pos")
         .select(
             *payments.columns,
             *(F.round(value, 3).alias(f"{reason}_score") for reason, value in surprises.items()),
         )
-        .withColumns({"anomaly_score": F.round(sum(scores.values()), 3), "main_reason": largest.why})
+        .withColumn("anomaly_score", F.round(sum(scores.values()), 3))
+        .withColumn("main_reason", largest.why)
     )
 
 
@@ -85,12 +87,11 @@ def _habits(payments: DataFrame, activity: DataFrame) -> DataFrame:
 
 def _amount_surprise(habits: DataFrame) -> Column:
     """How much less likely the amount is than the user's typical one, under a log-normal law."""
-    shop = habits.agg(
-        *(or_zero(F.round(F.sum(name) / F.sum("payments"), DECIMALS)) for name in ("sizes", "squares"))
-    ).first()
+    moments = [or_zero(F.sum(name) / F.sum("payments")) for name in ("sizes", "squares")]
+    usual_size, usual_square = (round(value, DECIMALS) for value in habits.agg(*moments).first())
     others = F.col("payments") - 1 + PRIOR_PAYMENTS
-    mean = (F.col("sizes") - _size() + PRIOR_PAYMENTS * shop[0]) / others
-    square = (F.col("squares") - _size() ** 2 + PRIOR_PAYMENTS * shop[1]) / others
+    mean = (F.col("sizes") - _size() + PRIOR_PAYMENTS * usual_size) / others
+    square = (F.col("squares") - _size() ** 2 + PRIOR_PAYMENTS * usual_square) / others
     variance = F.greatest(square - mean**2, F.lit(0.01))
     return (_size() - mean) ** 2 / variance / (2 * math.log(10))
 

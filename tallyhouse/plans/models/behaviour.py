@@ -67,7 +67,8 @@ def behaviour_around(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
     totals = ("events", "payments", "log_amounts", "memberships", "premiums")
     return days.groupBy("user_id", "cutoff").agg(
         *(or_zero(F.sum(before(name))).alias(name) for name in totals),
-        *(or_zero(F.sum(before(name, 90))).alias(f"recent_{name}") for name in ("events", "payments")),
+        or_zero(F.sum(before("events", 90))).alias("recent_events"),
+        or_zero(F.sum(before("payments", 90))).alias("recent_payments"),
         F.count(age_of("events")).alias("active_days"),
         F.count_if(age_of("events") <= 30).alias("active_days_last_month"),
         F.count_if(age_of("events") <= 90).alias("recent_active_days"),
@@ -121,8 +122,9 @@ def churn_scores(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -
 def renewal_scores(spark: SparkSession, data_dir: str, *, cutoff: date = CUTOFF) -> DataFrame:
     """Score how likely each member whose membership ends within 60 days is to buy another."""
     days_left = F.datediff(day_of("expiry_date"), "cutoff")
+    expiring = days_left.between(0, EXPIRING_DAYS - 1)
     examples, members = _examples_and_subjects(
-        Shop.read(spark, data_dir), cutoff, days_left.between(0, EXPIRING_DAYS - 1), earlier_cutoffs=3
+        Shop.read(spark, data_dir), cutoff, expiring, earlier_cutoffs=3
     )
     features = {
         **_engagement(),
@@ -151,9 +153,8 @@ def future_spend_scores(spark: SparkSession, data_dir: str, *, cutoff: date = CU
     )
     frequency = fit_linear_model(examples, _engagement(), F.col("next_payments"), "poisson")
     (usual,) = payers.agg(or_zero(F.sum("log_amounts") / F.sum("payments"))).first()
-    typical = F.exp(
-        (F.col("log_amounts") + PRIOR_PAYMENTS * float(usual)) / (F.col("payments") + PRIOR_PAYMENTS)
-    )
+    log_amounts = F.col("log_amounts") + PRIOR_PAYMENTS * float(usual)
+    typical = F.exp(log_amounts / (F.col("payments") + PRIOR_PAYMENTS))
     ratio = F.try_divide(F.sum("next_spend"), F.sum(typical * F.col("next_payments")))
     (scale,) = examples.agg(F.coalesce(F.round(ratio, DECIMALS), F.lit(1.0))).first()
     return payers.select(

@@ -19,7 +19,8 @@ def user_segments(spark: SparkSession, data_dir: str, *, segments: int = 5) -> D
     accounts = materialize(
         rows_per_user(Shop.read(spark, data_dir))
         .where(F.col("user_rows") > 0)
-        .withColumnsRenamed({"transaction_rows": "total_transactions", "total_amount": "total_spent"})
+        .withColumnRenamed("transaction_rows", "total_transactions")
+        .withColumnRenamed("total_amount", "total_spent")
         .select("user_id", *FIGURES)
     )
     sizes = {name: F.log1p(F.greatest(name, F.lit(0))) for name in FIGURES}

@@ -103,7 +103,8 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("months_since", months_apart(F.col("cohort_month"), F.col("month")))
         .groupBy("cohort_month", "months_since")
         .agg(F.count("*").alias("payers"), money_sum("amount").alias("total_amount"))
-        .select("cohort_month", "months_since", founders.alias("cohort_size"), "payers", "total_amount")
+        .withColumn("cohort_size", founders)
+        .select("cohort_month", "months_since", "cohort_size", "payers", "total_amount")
         .withColumn("retention", F.col("payers") / F.col("cohort_size"))
     )
 

@@ -11,7 +11,8 @@ from tallyhouse.functions.times import moment
 from tallyhouse.operators.cleaning import conform_types
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.session import run_concurrently, scratch_folder
+from tallyhouse.session import materialize, run_concurrently, scratch_folder
+from tallyhouse.sources.database import Database
 from tallyhouse.sources.store import Files, TableStore
 from tallyhouse.sources.tables import (
     CLEAN,
@@ -41,6 +42,11 @@ class Shop:
         """Clean the raw rows that ``read_raw`` gets for each table, from wherever they are kept."""
         return cls(*(table.clean(read_raw(table)) for table in OPERATIONAL_TABLES))
 
+    @classmethod
+    def from_database(cls, spark: SparkSession, database: Database) -> "Shop":
+        """The shop in its live database. Each table is fetched once, so all jobs see the same."""
+        return cls.from_raw(lambda table: materialize(database.read(spark, table.name, "row_pos")))
+
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Shop":
         """The shop as it is now."""
@@ -92,11 +98,8 @@ def write_judged(table: TextTable, raw: DataFrame, store: TableStore) -> dict[st
 
 def land_sources(read_raw: Callable[[TextTable], DataFrame], store: TableStore) -> None:
     """Publish each operational table's clean rows under its name, the others in its quarantine."""
-    landed = run_concurrently(
-        store.spark,
-        lambda table: write_judged(table, read_raw(table), store),
-        {table.name: table for table in OPERATIONAL_TABLES},
-    )
+    raw = {table.name: (table, read_raw(table)) for table in OPERATIONAL_TABLES}
+    landed = run_concurrently(store.spark, lambda name: write_judged(*raw[name], store), raw)
     store.publish({name: files for tables in landed.values() for name, files in tables.items()})
 
 

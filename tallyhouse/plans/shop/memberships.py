@@ -19,6 +19,7 @@ from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.operators.temporal import with_stretch_start
 from tallyhouse.sources.tables import MEMBERSHIPS
 
+SOLD_TIERS = ("Basic", "Premium", "Trial", "Partner")
 # The states of the tier projection. A user who holds several tiers counts in the first.
 PROJECTED_TIERS = ("Premium", "Basic")
 NO_TIER = "none"
@@ -27,6 +28,19 @@ MAX_OBSERVED_MONTHS = 62
 SKETCH_BITS = 14
 
 
+def membership_days_by_tier(
+    spark: SparkSession, data_dir: str, *, tiers: tuple[str, ...] = SOLD_TIERS
+) -> DataFrame:
+    """Add up the days that each user bought, with a column per tier. Overlaps count twice."""
+    return (
+        MEMBERSHIPS.read_clean(spark, data_dir)
+        .groupBy("user_id")
+        .pivot("membership_type", list(tiers))
+        .agg(F.sum(duration_days(F.col("purchase_date"), F.col("expiry_date"))))
+        .fillna(0)
+    )
+
+
 def membership_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each user's overlapping and back-to-back memberships, so that no day counts twice."""
     terms = (
@@ -34,14 +48,13 @@ def membership_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("expiry_date") > F.col("purchase_date"))
         .drop("membership_type", "arrived_at")
     )
-    return (
-        with_stretch_start(terms, ["user_id"], "purchase_date", "expiry_date", "row_pos", "covered_from")
-        .groupBy("user_id", "covered_from")
-        .agg(
-            F.max("expiry_date").alias("covered_to"),
-            duration_days(F.col("covered_from"), F.max("expiry_date")).alias("covered_days"),
-            F.count_distinct("membership_id").alias("memberships"),
-        )
+    stretches = with_stretch_start(
+        terms, ["user_id"], "purchase_date", "expiry_date", "row_pos", "covered_from"
+    )
+    return stretches.groupBy("user_id", "covered_from").agg(
+        F.max("expiry_date").alias("covered_to"),
+        duration_days(F.col("covered_from"), F.max("expiry_date")).alias("covered_days"),
+        F.count_distinct("membership_id").alias("memberships"),
     )
 
 

@@ -38,7 +38,7 @@ def price_transactions(shop: Shop) -> DataFrame:
         "row_pos", "user_id", "transaction_time", F.col("transaction_amount").alias("amount")
     )
     tiered = with_period_in_force(payments, terms, ["user_id"], "transaction_time", "membership")
-    tiered = tiered.select(*payments.columns, "membership.membership_id", "membership.membership_type")
+    tiered = tiered.select(*payments.columns, "membership.*").drop("purchase_date", "tie_break")
     rates = shop.rates.groupBy("membership_type").agg(
         F.min_by("mdr_percentage", "row_pos").alias("rate")
     )

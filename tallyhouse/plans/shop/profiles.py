@@ -81,10 +81,15 @@ def merge_figures(figures: DataFrame) -> DataFrame:
     )
 
 
-def user_figures(shop: Shop) -> DataFrame:
-    """The figures of every user id with a fact. Each table shuffles only its own partial totals."""
+def figures_per_table(shop: Shop) -> list[DataFrame]:
+    """Each fact table's share of the users' figures. Only partial totals are shuffled."""
     per_fact = figures_per_fact(shop.transactions, shop.memberships, shop.activity)
-    return merge_figures(union_all(map(merge_figures, per_fact)))
+    return [merge_figures(figures) for figures in per_fact]
+
+
+def user_figures(shop: Shop) -> DataFrame:
+    """The figures of every user id with a fact."""
+    return merge_figures(union_all(figures_per_table(shop)))
 
 
 def as_profile_columns(rows: DataFrame) -> DataFrame:
@@ -104,13 +109,19 @@ def as_profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def build_profiles(users: DataFrame, figures: DataFrame) -> DataFrame:
-    """One profile per row of ``users``."""
+    """One profile per row of ``users``, however often a user id repeats."""
     return as_profile_columns(lookup_join(users, figures, ["user_id"], "left"))
 
 
 def account_profiles(shop: Shop) -> DataFrame:
-    """One profile per account, as the warehouse stores them."""
-    return build_profiles(one_row_per_account(shop.users), user_figures(shop))
+    """One profile per account, as the warehouse stores them.
+
+    All sides have one row per user and are already partitioned by it, so the joins add no shuffle.
+    """
+    accounts = one_row_per_account(shop.users)
+    for figures in figures_per_table(shop):
+        accounts = accounts.join(figures, "user_id", "left")
+    return as_profile_columns(accounts)
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,6 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Equal values are counted first, so each distinct text is checked against its format once.
     """
-    column = ["table_name", "column_name"]
     values = union_all(
         table.read(spark, data_dir)
         .unpivot([], list(table.texts), "column_name", "text")
@@ -56,11 +55,12 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in OPERATIONAL_TABLES
     )
     # A value with no rows keeps the columns of an empty table in the result.
-    placeholders = literal_table(
-        spark,
-        [dict(zip(column, (table.name, name))) for table in OPERATIONAL_TABLES for name in table.texts],
-        "table_name string, column_name string",
-    )
+    columns = [
+        {"table_name": table.name, "column_name": name}
+        for table in OPERATIONAL_TABLES
+        for name in table.texts
+    ]
+    placeholders = literal_table(spark, columns, "table_name string, column_name string")
     text = F.col("text")
     formats = {name: form for table in OPERATIONAL_TABLES for name, form in table.texts.items()}
     malformed = (text != "") & any_of(
@@ -74,7 +74,7 @@ def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return (
         union_all([values, placeholders])
-        .groupBy(*column)
+        .groupBy("table_name", "column_name")
         .agg(
             or_zero(F.sum("rows")).alias("row_count"),
             rows_where(text.isNull()).alias("null_values"),

@@ -1,7 +1,8 @@
 SELECT
     row_pos,
     nullif(transaction_id, '') AS transaction_id,
-    coalesce(try_cast(regexp_extract(user_id, '^(-?\d{1,18})(\.\d+)?$', 1) AS BIGINT), 0) AS user_id,
+    coalesce(try_cast(regexp_extract(user_id, '^(-?\d{1,18})(\.\d+)?$', 1) AS BIGINT), 0)
+        AS user_id,
     amount AS transaction_amount,
     paid_at AS transaction_time,
     amount IS NOT NULL AND (paid_at IS NOT NULL OR no_time) AS strict_ok

@@ -34,7 +34,7 @@ chances AS (
     GROUP BY tier, next_tier
 ),
 projection AS (
-    SELECT 0 AS months_ahead, tier, (count(*) FILTER (seen_at = '2025-04-01'))::DOUBLE AS expected_users
+    SELECT 0 AS months_ahead, tier, sum(if(seen_at = '2025-04-01', 1, 0))::DOUBLE AS expected_users
     FROM tiers LEFT JOIN observations USING (tier)
     GROUP BY tier
     UNION ALL

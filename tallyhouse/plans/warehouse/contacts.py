@@ -36,13 +36,15 @@ def snapshot_times(raw_extracts: DataFrame) -> list[datetime]:
 
 def contact_snapshots(raw_extracts: DataFrame) -> DataFrame:
     """Each user's last clean row in each extract, with the extract's time as its start."""
-    rows = latest_per_key(USER_EXTRACTS.clean(raw_extracts), ["user_id", "extract_date"], ["row_pos"])
-    return rows.select(*CONTACTS.columns, F.col("extract_date").cast("timestamp_ntz").alias(START))
+    taken_at = F.col("extract_date").cast("timestamp_ntz").alias(START)
+    rows = USER_EXTRACTS.clean(raw_extracts).select(*CONTACTS.columns, taken_at, "row_pos")
+    return latest_per_key(rows, ["user_id", START], ["row_pos"]).drop("row_pos")
 
 
 def contact_versions(raw_extracts: DataFrame) -> DataFrame:
     """The history of the extracts, without surrogate keys and without storing it."""
-    periods = versions.snapshot_periods(contact_snapshots(raw_extracts), snapshot_times(raw_extracts))
+    snapshots, times = contact_snapshots(raw_extracts), snapshot_times(raw_extracts)
+    periods = versions.snapshot_periods(snapshots, times)
     return versions.join_equal_neighbours(periods, "user_id", CONTACT_COLUMNS)
 
 
@@ -148,7 +150,7 @@ def transactions_with_user_version(
     payments = TRANSACTIONS.read_clean(spark, data_dir).select(
         "row_pos", "user_id", "transaction_time", F.col("transaction_amount").alias("amount")
     )
-    facts = versions.with_valid_version(payments, history, "user_id", "transaction_time")
+    facts = versions.with_valid_version(payments, history, "user_id", "transaction_time", "row_pos")
     store = TableStore(spark, f"{root}/facts")
     store.replace({"transactions": facts.select(*payments.columns, "user_sk", "email")})
     return store.read("transactions")
@@ -157,7 +159,7 @@ def transactions_with_user_version(
 def history_integrity_audit(
     spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Audit memberships as a history: repeated ids, backward or overlapping terms, several active."""
+    """Audit memberships as a history: repeated ids, and backward, overlapping or rival terms."""
     terms = MEMBERSHIPS.read_clean(spark, data_dir).select(
         "row_pos",
         "membership_id",

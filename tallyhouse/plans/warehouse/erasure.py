@@ -18,13 +18,14 @@ _OWNER = "_owner"
 
 def deleted_accounts(raw_extracts: DataFrame, raw_users: DataFrame) -> DataFrame:
     """The ``user_id`` of everyone who is in an extract but has no account row today."""
-    known, present = (_with_owner(raw).select(_OWNER).distinct() for raw in (raw_extracts, raw_users))
+    known = _with_owner(raw_extracts).select(_OWNER).distinct()
+    present = _with_owner(raw_users).select(_OWNER).distinct()
     return known.dropna().join(present, _OWNER, "left_anti").toDF("user_id")
 
 
 def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame, store: TableStore) -> DataFrame:
     """Publish the raw tables without the users' rows, and account for every row of each."""
-    erased = materialize(user_ids.toDF(_OWNER).dropna().distinct().withColumn("erased", F.lit(True)))
+    erased = materialize(user_ids.toDF(_OWNER).dropna().distinct())
     store.replace(
         {
             name: lookup_join(_with_owner(raw), erased, [_OWNER], "left_anti").drop(_OWNER)
@@ -35,7 +36,7 @@ def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame, store: TableS
         _with_owner(raw)
         .groupBy(_OWNER)
         .agg(F.count("*").alias("rows"))
-        .join(erased, _OWNER, "left")
+        .join(erased.withColumn("erased", F.lit(True)), _OWNER, "left")
         .agg(
             F.lit(name).alias("table_name"),
             or_zero(F.sum("rows")).alias("rows_before"),
@@ -55,4 +56,5 @@ def user_erasure(spark: SparkSession, data_dir: str, *, target: str | None = Non
     """Write the extracts and facts without the rows of deleted accounts, and count what went."""
     tables = {table.name: table.read(spark, data_dir) for table in (USER_EXTRACTS, *FACT_TABLES)}
     user_ids = deleted_accounts(tables[USER_EXTRACTS.name], USERS.read(spark, data_dir))
-    return erase_users(tables, user_ids, TableStore(spark, target or scratch_folder(spark, "erased")))
+    store = TableStore(spark, target or scratch_folder(spark, "erased"))
+    return erase_users(tables, user_ids, store)

@@ -94,7 +94,7 @@ def incremental_profile_refresh(
     as_of: date = BUSINESS_DATE,
     target: str | None = None,
 ) -> DataFrame:
-    """Bring the profiles of ``since``, built first if need be, up to date from later facts alone."""
+    """Build the profiles of an earlier day if need be, then update them from later facts alone."""
     store = ProfileStore(spark, target or scratch_folder(spark, "profiles"))
     store.refresh(Shop.read_as_of(spark, data_dir, since), since)
     arrived_since = F.col("arrived_at") >= moment(since)

@@ -5,11 +5,13 @@ WITH calendar AS (
     GROUP BY extract_date
 ),
 runs AS (
-    SELECT user_id, name, email, phone, min(taken_at) AS effective_start_date, max(place) AS last_place
+    SELECT
+        user_id, name, email, phone, min(taken_at) AS effective_start_date, max(place) AS last_place
     FROM (
         SELECT
             *,
-            place - row_number() OVER (PARTITION BY user_id, name, email, phone ORDER BY place) AS run
+            place - row_number() OVER (PARTITION BY user_id, name, email, phone ORDER BY place)
+                AS run
         FROM contact_snapshots
         JOIN calendar USING (taken_at)
     )

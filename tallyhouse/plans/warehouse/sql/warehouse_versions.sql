@@ -7,5 +7,6 @@ SELECT
     effective_end_date AS closed_at
 FROM load_user_profiling
 UNION ALL
-SELECT 'transaction_summary', membership_type, total_amount, effective_start_date, effective_end_date
+SELECT
+    'transaction_summary', membership_type, total_amount, effective_start_date, effective_end_date
 FROM load_transaction_summary

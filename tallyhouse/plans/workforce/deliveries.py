@@ -181,3 +181,12 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find delivered employees without a department and salaries without an employee."""
     found = missing_parents(_archived_lines(spark, data_dir))
     return found.select("line_id", *SCOPE, "file_name", "column_name", "missing_id")
+
+
+def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell each subsidiary what to fix: its faults by file and kind, and where the first one is."""
+    return (
+        find_faults(materialize(_archived_lines(spark, data_dir)))
+        .groupBy(*SCOPE, "file_name", "fault")
+        .agg(F.count("*").alias("faults"), F.min("line_no").alias("first_line_no"))
+    )

@@ -102,15 +102,19 @@ def current_salaries(salaries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     )
 
 
+def newest_salaries(salaries: DataFrame, n: int, scope: Sequence[str] = ()) -> DataFrame:
+    """Each employee's ``n`` top-ranking rows, numbered from 1 in ``recency``."""
+    known = salaries.where(F.col("employee_id").isNotNull())
+    newest_first = [F.desc("effective_date"), F.desc("salary")]
+    return first_n_per_key(known, [*scope, "employee_id"], newest_first, n, "recency")
+
+
 def last_two_salaries(salaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each employee's ``current_salary``, its date, and ``previous_salary`` if there is one."""
-    keys = [*scope, "employee_id"]
-    newest_first = [F.desc("effective_date"), F.desc("salary")]
-    known = salaries.where(F.col("employee_id").isNotNull())
     is_current = F.col("recency") == 1
     return (
-        first_n_per_key(known, keys, newest_first, 2, "recency")
-        .groupBy(*keys)
+        newest_salaries(salaries, 2, scope)
+        .groupBy(*scope, "employee_id")
         .agg(
             F.max(F.when(is_current, F.col("salary"))).alias("current_salary"),
             F.max("effective_date").alias("effective_date"),

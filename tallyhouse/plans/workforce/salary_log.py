@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BUSINESS_DATE
 from tallyhouse.functions.numbers import or_zero, percent_change
 from tallyhouse.functions.times import first_month_start_from
-from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.ordered import exact_medians, number_rows
-from tallyhouse.plans.workforce.records import Workforce, current_salaries
+from tallyhouse.operators.ordered import SLICE, exact_medians, number_rows, with_earlier
+from tallyhouse.plans.workforce.records import Workforce, current_salaries, newest_salaries
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import SALARIES
 
@@ -35,13 +34,16 @@ def salary_history_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     log = SALARIES.read(spark, data_dir).withColumn("copy", F.col("_metadata.row_index"))
     order = [F.asc_nulls_last("employee_id"), F.desc("effective_date"), F.desc("salary"), "copy"]
     numbered, _ = number_rows(log, order, "sort_position")
-    return with_group_totals(numbered, ["employee_id"], newest=F.min("sort_position")).select(
-        "sort_position",
-        "employee_id",
-        "salary",
-        "effective_date",
-        (F.col("sort_position") - F.col("newest") + 1).alias("recency"),
-    )
+    sliced = numbered.withColumn(SLICE, F.shiftright("sort_position", 16))
+    ranked = with_earlier(sliced, ["employee_id"], ["sort_position"], newer=(F.sum, F.lit(1)))
+    recency = (or_zero("newer") + 1).alias("recency")
+    return ranked.select("sort_position", "employee_id", "salary", "effective_date", recency)
+
+
+def nth_latest_salary(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:
+    """Give each employee's n-th latest salary row, by default the previous one."""
+    rows = newest_salaries(SALARIES.read(spark, data_dir), n)
+    return rows.where(F.col("recency") == n).drop("recency")
 
 
 def salary_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,8 @@ def yearly_raise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("raised").alias("raises"),
         F.count_if("cut").alias("cuts"),
     )
-    return counts.join(exact_medians(reviews, keys, "change_pct", "median_change_pct"), keys, "left")
+    medians = exact_medians(reviews, keys, "change_pct", "median_change_pct")
+    return counts.join(medians, keys, "left")
 
 
 def salary_record_audit(

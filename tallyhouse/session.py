@@ -2,14 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -58,12 +58,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Mapping[str, Item]
-) -> dict[str, Result]:
-    """Run an independent Spark action per item side by side, so small ones share the cluster."""
+    spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """Run an independent Spark action per key side by side, so small ones share the cluster.
+
+    If one fails, its error is raised after the others have ended.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), item)
-            for name, item in items.items()
-        }
-        return {name: future.result() for name, future in running.items()}
+        running = {key: pool.submit(inheritable_thread_target(spark)(action), key) for key in keys}
+        return {key: future.result() for key, future in running.items()}

@@ -37,9 +37,8 @@ class KeyedTable:
         """``rows``, which are read twice, together with the stored rows of the same keys."""
         if not self.exists:
             return rows
-        wanted = rows.select(*self.keys)
-        stored = self._current(self.store.read(self.name).join(wanted, list(self.keys), "left_semi"))
-        return rows.unionByName(stored.select(*rows.columns))
+        wanted = self.store.read(self.name).join(rows, list(self.keys), "left_semi")
+        return rows.unionByName(self._current(wanted).select(*rows.columns))
 
     def write(self, rows: DataFrame, deleted: str | None = None) -> Files:
         """The table's files after upserting ``rows``, one per key, ready to be published.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.parsing import exact_column
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.literals import empty_table
+from tallyhouse.operators.ordered import number_rows
+from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.store import Files, TableStore
 
 CELL_ID, WORKBOOK = "_cell_id", "_workbook"
@@ -22,6 +24,17 @@ _FIELD_SCHEMA = (
 )
 
 
+def read_exported_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The cells of sheets saved as text, a cell per line, at ``<workbook>/<sheet_name>.txt``."""
+    cells = read_lines(spark, folder).select(
+        F.col("delivery").alias("workbook"),
+        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("sheet_name"),
+        F.col("line_no").alias("row_no"),
+        F.nullif("line", F.lit("")).alias("cell"),
+    )
+    return number_rows(cells, [*_SHEET, "row_no", "cell"], "cell_id")[0]
+
+
 class StagingArea:
     """One all-text table per sheet name, and a record of every sheet that was offered."""
 
@@ -49,7 +62,8 @@ class StagingArea:
 
     def sheet_names(self) -> list[str]:
         """The names of the staged tables."""
-        return [name.removeprefix(_table_name("")) for name in self._store.tables if name != "sheets"]
+        prefix = _table_name("")
+        return [name.removeprefix(prefix) for name in self._store.tables if name.startswith(prefix)]
 
     def table(self, sheet_name: str) -> DataFrame:
         """The staged rows of a sheet name, with ``CELL_ID`` and ``WORKBOOK``; none if absent."""

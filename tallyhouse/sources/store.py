@@ -104,17 +104,21 @@ class TableStore:
 
     def count_rows(self, written: Mapping[str, Files]) -> Counter[str]:
         """The rows of each set of files, in one job that reads no column."""
-        labels = [self.scan(files).select(F.lit(name).alias("name")) for name, files in written.items()]
-        return Counter(dict(union_all(labels).groupBy("name").count().collect()) if labels else {})
+        if not written:
+            return Counter()
+        labelled = union_all(
+            self.scan(files).select(F.lit(name).alias("name")) for name, files in written.items()
+        )
+        return Counter(dict(labelled.groupBy("name").count().collect()))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Files]:
         """Write several tables side by side without making them visible."""
-        return run_concurrently(self.spark, self.write, tables)
+        return run_concurrently(self.spark, lambda name: self.write(tables[name]), tables)
 
     def extended(
         self, name: str, added: Files, fold: Callable[[DataFrame], DataFrame], max_folders: int = 16
     ) -> Files:
-        """A table's files plus ``added``; beyond ``max_folders``, all rewritten through ``fold``."""
+        """A table's files plus ``added``; past ``max_folders``, all rewritten through ``fold``."""
         files = self.files(name) + added
         return files if len(files.folders) <= max_folders else self.write(fold(self.scan(files)))
 

@@ -62,12 +62,13 @@ class HourlyActivity(UpsertJob):
 
     def stream(self) -> DataFrame:
         happened = F.col("activity_date")
+        late = F.col("arrived_at") > happened + F.expr(LATE_AFTER)
         return (
             self.arriving_clean(ACTIVITY)
             .groupBy(hour_start(happened).alias("hour_start"), "activity_type")
             .agg(
                 F.count("*").alias("event_count"),
-                F.count_if(F.col("arrived_at") > happened + F.expr(LATE_AFTER)).alias("late_events"),
+                F.count_if(late).alias("late_events"),
             )
         )
 

@@ -53,7 +53,7 @@ BAD_TIMES = [
     "pending",
 ]
 BAD_LINES = {
-    "departments.csv": ["1,Again", "01,Zero", "9,Dept 1", "9,", ",X", '9,a"b', '9,"a"b', '9,"a', ""],
+    "departments.csv": ["1,X", "01,Y", "9,Dept 1", "9,", ",X", '9,a"b', '9,"a"b', '9,"a', ""],
     "employees.csv": [
         "1,Twin,1,5,2020-01-01",
         "90,Lost,77,5,2020-01-01",
@@ -133,8 +133,9 @@ def _shop(chance: random.Random) -> dict[str, list[tuple]]:
     def account() -> tuple:
         number = pick(range(1, 25))
         link = pick([number] * 5 + [number + 1])
-        email = pick([f"u{link}@x.test"] * 8 + [f" U{link}@X.test ", "none", "É@x.test", "é@x.test"])
-        phone = pick([None, ""] * 5 + ["000-0000", "n/a", f"055 50{link + 1:02}", f"05550{link:02}"])
+        variants = [f" U{link}@X.test ", "none", "É@x.test", "é@x.test"]
+        email = pick([f"u{link}@x.test"] * 8 + variants)
+        phone = pick([None, ""] * 5 + ["000-0000", "-", f"055 50{link + 1:02}", f"05550{link:02}"])
         return user([number]), spoil(pick(["Ana"] * 40 + NAMES)), spoil(email), phone
 
     def facts(prefix: str, count: int, details) -> list[tuple]:
@@ -143,7 +144,8 @@ def _shop(chance: random.Random) -> dict[str, list[tuple]]:
             time = instant()
             delay = timedelta(seconds=pick([-5, 5, 3600, 3600.5, 86_400, 2 * 86_400, 3_000_000]))
             owner = user([1] * 9 + [2, 2, 3, 3, *range(4, 17), 30])
-            rows.append((spoil(f"{prefix}{pick(range(count))}"), owner, *details(time), time + delay))
+            fact_id = spoil(f"{prefix}{pick(range(count))}")
+            rows.append((fact_id, owner, *details(time), time + delay))
         return _numbered(chance, rows + chance.choices(rows, k=count // 10) + rows[:1] * 20)
 
     def term(time: datetime) -> tuple:
@@ -199,17 +201,20 @@ def _sheet_cells(chance: random.Random, tables: dict[str, list[tuple]]) -> list[
         ("wide", "users"): ["User_ID,Name,Email", "40,Li,a@x.test", "41,Li, Bo,a@x.test"],
         ("repeat", "users"): ["User_ID,Name,NAME", "42,a,b"],
         ("null", "users"): [None, "43"],
-        ("other", "users"): ["Email,Name,User_ID,A.b `c`,,_cell_id", '@,"q,44,1,2,3', None, "", ",,"],
+        ("other", "users"): ["Email,Name,User_ID,A.b `c`,,_cell_id", '@,"q,44,1,2,3', None, ",,"],
         ("refused", "notes"): ["a,A", "1,2"],
     }
     for sheet, (table, header) in SHEET_HEADERS.items():
-        for workbook, names in (("one", header), ("two", header.replace("Timestamp", "Transaction_Time"))):
+        spellings = {"one": header, "two": header.replace("Timestamp", "Transaction_Time")}
+        for workbook, names in spellings.items():
             order = chance.sample(range(header.count(",") + 1), header.count(",") + 1)
             rows = [names.split(","), *(row[1:] for row in chance.choices(tables[table], k=40))]
             sheets[workbook, sheet] = [
                 ",".join((row[place] or "").replace(",", ";") for place in order) for row in rows
             ]
     cells = [
-        (*sheet, number, text) for sheet, texts in sheets.items() for number, text in enumerate(texts, 1)
+        (*sheet, number, text)
+        for sheet, texts in sheets.items()
+        for number, text in enumerate(texts, 1)
     ]
     return _numbered(chance, [*cells, ("headless", "users", 2, "45,Li,a@x.test")])
