@@ -69,12 +69,12 @@ def test_dominating_points_are_counted_exactly(spark, chance):
     places = {(chance.choice(KEYS), chance.choice(steps), chance.randrange(9)) for _ in range(400)}
     points = [(*place, chance.randint(1, 3)) for place in places]
     table = frame(spark, "key int, step int, value int, weight int", points)
-    assert bag(count_dominating(table, ["key"], "step", "value", "weight", "n")) == bag(
-        [
-            (key, step, value, sum(w for k, s, v, w in points if k == key and s > step and v > value))
-            for key, step, value in places
-        ]
-    )
+    counted = count_dominating(table, ["key"], "step", "value", "weight", "n")
+
+    def beaten_by(key, step, value):
+        return sum(weight for k, s, v, weight in points if k == key and s > step and v > value)
+
+    assert bag(counted) == bag([(*place, beaten_by(*place)) for place in places])
 
 
 def test_period_in_force_for_periods_of_every_length(spark, chance):
@@ -95,7 +95,8 @@ def test_period_in_force_for_periods_of_every_length(spark, chance):
     )
 
     def best(key, at):
-        return max((v for k, start, end, v in periods if k == key and start <= at < end), default=None)
+        in_force = [value for k, start, end, value in periods if k == key and start <= at < end]
+        return max(in_force, default=None)
 
     assert bag(result) == bag([(*row, best(*row)) for row in asked])
 

@@ -27,7 +27,8 @@ def skewed(spark):
 
 
 def largest_task_share(rows) -> float:
-    tasks = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*rows.columns).alias("all"))
+    # Using every column keeps the optimizer from dropping the work under test.
+    tasks = rows.withColumns({"task": F.spark_partition_id(), "all": F.xxhash64(*rows.columns)})
     sizes = tasks.groupBy("task").agg(F.count("*"), F.max("all")).collect()
     return max(size for _, size, _ in sizes) / ROWS
 

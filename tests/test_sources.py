@@ -62,9 +62,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path)
 def test_a_very_long_quoted_value_is_read_whole(spark):
     name = 'a,"' * 50_000
     quoted = name.replace('"', '""')
-    lines = frame(
-        spark, "file_name string, line_no int, line string", [("departments.csv", 2, f'1,"{quoted}"')]
-    )
+    row = ("departments.csv", 2, f'1,"{quoted}"')
+    lines = frame(spark, "file_name string, line_no int, line string", [row])
     assert parse_lines(lines, [LAYOUTS["departments"]]).first().name == name
 
 
@@ -135,7 +134,7 @@ def test_staging_again_replaces_only_the_sheets_offered(spark, tmp_path):
 
 @pytest.mark.parametrize("split_column", [None, "n"])
 def test_database_rows_are_read_once_however_the_read_is_divided(spark, database, split_column):
-    rows = [(None, "x"), (-5, " "), (0, ""), (0, None), (7, "007"), (7, "007"), (10**12, "é\n" * 999)]
+    rows = [(None, "x"), (-5, " "), (0, ""), (0, None), *[(7, "007")] * 2, (10**12, "é\n" * 999)]
     frame(spark, "n bigint, a string", rows).write.jdbc(database.url, "things")
     everything = extract_table(spark, database, "things", [], split_column)
     assert bag(everything) == bag([(n, text or None) for n, text in rows])

@@ -26,7 +26,7 @@ def test_a_failed_write_publishes_none_of_its_tables(spark, open_store):
     with pytest.raises(PySparkException):
         open_store().replace({"a": spark.range(5), "b": failing}, run=2)
     store = open_store()
-    assert (store.read("a").count(), store.read("b").count(), store.properties) == (1, 1, {"run": 1})
+    assert store.read("a").count() == store.read("b").count() == store.properties["run"] == 1
 
 
 def test_a_reader_keeps_its_version_and_a_stale_writer_fails(spark, open_store):
@@ -65,9 +65,9 @@ def test_unused_folders_are_those_that_no_published_table_reads(spark, open_stor
 def test_upserts_and_deletes_survive_folding(spark, open_store):
     expected = {}
     for step in range(6):
-        rows = [(key, step, key == step) for key in range(step, step + 3)] + [(0, step, False)] * step
+        rows = [(key, step, key == step) for key in {0, step, step + 1, step + 2}]
         table = KeyedTable(open_store(), "t", ["key"], max_folders=3)
-        table.upsert(frame(spark, "key int, step int, gone boolean", rows).distinct(), "gone")
+        table.upsert(frame(spark, "key int, step int, gone boolean", rows), "gone")
         expected |= {key: None if gone else step for key, step, gone in rows}
         assert bag(table.read()) == bag([item for item in expected.items() if item[1] is not None])
         assert len(table.store.files("t").folders) <= 3

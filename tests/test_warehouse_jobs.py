@@ -71,7 +71,7 @@ def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, tmp_
     ledger = incremental.transaction_ledger(TableStore(spark, str(tmp_path)))
     transactions = TRANSACTIONS.read_clean(spark, awkward_dir)
     for batch in (2, 0, 1, 0):
-        incremental.merge_deliveries(ledger, transactions.where(F.pmod("row_pos", F.lit(3)) == batch))
+        incremental.merge_deliveries(ledger, transactions.where(f"pmod(row_pos, 3) = {batch}"))
     expected = incremental.transactions_upsert(spark, awkward_dir, cuts=())
     assert bag(ledger.read().select(expected.columns)) == bag(expected)
 
@@ -80,13 +80,15 @@ def test_refresh_command_loads_workbooks_and_can_be_rerun(spark, tmp_path):
     # The account is made up for the test.
     sheets = {
         "w/users.txt": "Name,User_ID,Email\nAna,1,a@x.test\n",
-        "w/transactions.txt": "Transaction_ID,User_ID,Transaction_Amount,Timestamp\nT,1,5,2024-01-01",
+        "w/transactions.txt": "Transaction_ID,User_ID,Transaction_Amount,Timestamp\n"
+        "T,1,5,2024-01-01",
     }
     command = ["refresh", "--date", str(TODAY), "--warehouse", str(tmp_path / "warehouse")]
     command += ["--workbooks", write_files(tmp_path / "in", sheets), "--attempts", "1"]
     assert cli.main(command) == 0
     assert cli.main([*command, "--csv", str(tmp_path / "csv")]) == 0
-    (version,) = Warehouse(spark, str(tmp_path / "warehouse")).history(PROFILES).versions().collect()
+    history = Warehouse(spark, str(tmp_path / "warehouse")).history(PROFILES)
+    (version,) = history.versions().collect()
     assert (version.user_sk, version.name, version.total_spent) == (1, "Ana", 5)
     assert sorted(path.name for path in (tmp_path / "csv").iterdir()) == sorted(MARTS)
 
