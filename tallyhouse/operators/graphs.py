@@ -23,12 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        a_wins = F.xxhash64(F.lit(len(merges)), "a") < F.xxhash64(F.lit(len(merges)), "b")
+        # A star collapses in two passes under one hash, but only halves under each new one.
+        seed = F.lit(len(merges) // 2)
+        a_wins = F.xxhash64(seed, "a") < F.xxhash64(seed, "b")
         merge = (
-            edges.withColumn("component", F.when(a_wins, F.col("a")).otherwise(F.col("b")))
-            .select(F.explode(F.array("a", "b")).alias("node"), "component")
+            edges.withColumn("winner", F.when(a_wins, F.col("a")).otherwise(F.col("b")))
+            .select(F.explode(F.array("a", "b")).alias("node"), "winner")
             .groupBy("node")
-            .agg(F.min_by("component", F.xxhash64(F.lit(len(merges)), "component")).alias("into"))
+            .agg(F.min_by("winner", F.xxhash64(seed, "winner")).alias("into"))
         )
         merges.append(merge)
         edges = _simple_graph(_relabel(_relabel(edges, "a", merge), "b", merge))

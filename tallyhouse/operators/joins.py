@@ -51,6 +51,11 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def matching_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``, however often it repeats on either side."""
+    return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
 def salted_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

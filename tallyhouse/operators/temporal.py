@@ -6,7 +6,7 @@ the map tasks, so the size of every window is bounded by the calendar and not by
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds, seconds_between
@@ -68,29 +68,32 @@ def with_period_in_force(
     reaches the end or the start of its block, so the pieces in force at a time are those opened
     before it and those closed after it: one running maximum forward and one backward.
     """
-    pieces = _cut_along_blocks(periods, keys, value)
-    sizes_in_use = _sized(periods).agg(F.collect_set("_bits")).scalar()
+    sized = _sized(periods)
+    sizes, last_start = sized.agg(F.collect_set("_bits"), F.max("start")).first()
+    sizes = sorted(sizes) or [BLOCK_BITS[0]]
+    # Nothing opens after the last start, so all later time can be one block. A lifelong period
+    # then costs no more pieces than one that ends today.
+    last_block = F.expr(f"({last_start or 0}L >> _bits) + 1")
+
     timed = rows.withColumn("_second", epoch_seconds(F.col(time)))
-    times = timed.withColumn("_sizes", sizes_in_use).select(
-        *keys, "_second", F.explode("_sizes").alias("_bits"), F.lit(True).alias("_asked")
-    )
-    block = Window.partitionBy(*keys, "_bits", "_block")
-    opened = F.max("_opens").over(
-        block.orderBy("_second").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    not_closed = F.max("_closes").over(
-        block.orderBy(F.desc("_second")).rowsBetween(Window.unboundedPreceding, -1)
+    times = (
+        timed.select(*keys, "_second")
+        .distinct()
+        .select("*", F.explode(F.lit(sizes)).alias("_bits"), F.lit(True).alias("_asked"))
+        .withColumn("_block", F.least(F.expr("_second >> _bits"), last_block))
     )
+    # Within a second the pieces come first: one that opens then counts, one that closes does not.
+    block = Window.partitionBy(*keys, "_bits", "_block").rowsBetween(Window.unboundedPreceding, 0)
+    opened = F.max("_opens").over(block.orderBy("_second", "_asked"))
+    not_closed = F.max("_closes").over(block.orderBy(F.desc("_second"), F.desc("_asked")))
     in_force = (
-        union_all([pieces, times])
-        .groupBy(*keys, "_bits", "_second")
-        .agg(*(F.max(name).alias(name) for name in ("_opens", "_closes", "_asked")))
-        .withColumn("_block", F.expr("_second >> _bits"))
-        .withColumn(value, F.greatest(opened, not_closed))
-        .where(F.col("_asked") & F.col(value).isNotNull())
-        .groupBy(*keys, "_second")
-        .agg(F.max(value).alias(value))
+        union_all([_cut_along_blocks(sized, keys, value, last_block), times])
+        .select(*keys, "_second", "_asked", F.greatest(opened, not_closed).alias(value))
+        .dropna(subset=["_asked", value])
+        .drop("_asked")
     )
+    if len(sizes) > 1:
+        in_force = in_force.groupBy(*keys, "_second").agg(F.max(value).alias(value))
     return lookup_join(timed, in_force, [*keys, "_second"], "left").drop("_second")
 
 
@@ -102,19 +105,20 @@ def _sized(periods: DataFrame) -> DataFrame:
     return seconds.where(length > 0).withColumn("_bits", bits)
 
 
-def _cut_along_blocks(periods: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Pieces that hold from ``_second`` to the block's end, or from its start to ``_second``."""
-    pieces = _sized(periods).withColumn(
-        "_block", F.explode(F.expr("sequence(start >> _bits, (`end` - 1) >> _bits)"))
-    )
-    reaches_block_end = F.expr("`end` >= (_block + 1) << _bits")
-    opening = F.expr("greatest(start, _block << _bits)")
-    return pieces.select(
-        *keys,
-        "_bits",
-        F.when(reaches_block_end, opening).otherwise(F.col("end")).alias("_second"),
-        F.when(reaches_block_end, F.col(value)).alias("_opens"),
-        F.when(~reaches_block_end, F.col(value)).alias("_closes"),
+def _cut_along_blocks(
+    sized: DataFrame, keys: Sequence[str], value: str, last_block: Column
+) -> DataFrame:
+    """Per block and second, the best piece that opens then and the best that closes then."""
+    blocks = F.sequence(F.expr("start >> _bits"), F.least(F.expr("(end - 1) >> _bits"), last_block))
+    opens = F.expr("end >= (_block + 1) << _bits") & (F.col("_block") < last_block)
+    second = F.when(opens, F.expr("greatest(start, _block << _bits)")).otherwise(F.col("end"))
+    return (
+        sized.withColumn("_block", F.explode(blocks))
+        .groupBy(*keys, "_bits", "_block", second.alias("_second"))
+        .agg(
+            F.max(F.when(opens, F.col(value))).alias("_opens"),
+            F.max(F.when(~opens, F.col(value))).alias("_closes"),
+        )
     )
 
 

@@ -124,32 +124,37 @@ def salary_record_audit(
 ) -> DataFrame:
     """Find salary rows that pass every constraint but contradict the employee or each other."""
     staff = Workforce.read(spark, data_dir)
-    distinct_rows = staff.salaries.groupBy("employee_id", "effective_date", "salary").agg(
-        F.count("*").alias("copies")
-    )
     copies, day = F.col("copies"), F.col("effective_date")
     days = (
-        distinct_rows.join(staff.employees, F.col("employee_id") == F.col("id"))
-        .groupBy("employee_id", "hire_date", "effective_date")
+        staff.salaries.groupBy("employee_id", "effective_date", "salary")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("employee_id", "effective_date")
         .agg(
             F.sum(copies).alias("copies"),
             F.count("*").alias("salaries"),
             F.sum(F.when(F.col("salary") <= 0, copies)).alias("not_positive"),
-            F.bool_or(F.col("salary") == F.col("first_salary")).alias("as_agreed"),
         )
     )
-    checks = {
-        "first_salary_differs": (~F.min_by("as_agreed", day)).cast("bigint"),
+    counts = {
         "before_hire": F.sum(F.when(day < F.col("hire_date"), copies)),
         "future_dated": F.sum(F.when(day > as_of, copies)),
         "not_positive": F.sum("not_positive"),
         "same_day_conflict": F.count_if(F.col("salaries") > 1),
         "repeated_row": F.sum(copies - F.col("salaries")),
     }
-    found = days.groupBy("employee_id").agg(*(check.alias(name) for name, check in checks.items()))
+    flags = {
+        "no_salary": F.col("first_day").isNull().cast("bigint"),
+        "first_salary_differs": (~F.col("first_day").eqNullSafe(F.col("paid_from"))).cast("bigint"),
+    }
+    first_paid = staff.salaries.groupBy("employee_id", F.col("salary").alias("first_salary")).agg(
+        F.min(day).alias("paid_from")
+    )
     return (
-        staff.with_employees(found, "left")
-        .withColumn("no_salary", F.col("repeated_row").isNull().cast("bigint"))
-        .unpivot("employee_id", ["no_salary", *checks], "finding", "occurrences")
+        staff.with_employees(days, "left")
+        .groupBy("employee_id", "first_salary")
+        .agg(F.min(day).alias("first_day"), *(count.alias(name) for name, count in counts.items()))
+        .join(first_paid, ["employee_id", "first_salary"], "left")
+        .withColumns(flags)
+        .unpivot("employee_id", [*flags, *counts], "finding", "occurrences")
         .where(F.col("occurrences") > 0)
     )

@@ -57,6 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, whose true size Spark knows before it plans a join.
+
+    If the rows turn out few, they are broadcast before the other side has been shuffled.
+    """
+    folder = scratch_folder(rows.sparkSession, "lookup")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import TextFormat
 from tallyhouse.operators.joins import all_of, lookup_join
+from tallyhouse.session import materialize_lookup
 from tallyhouse.sources.filesystem import Folder
 
 # A wholly quoted field or one without quotes, directly after the last field, and then a comma.
@@ -57,7 +58,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    numbered = lookup_join(lines, splits, ["path", "_offset"])
+    numbered = lookup_join(lines, materialize_lookup(splits), ["path", "_offset"])
     return numbered.select("delivery", "file_name", "path", line_no, "line")
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.sources.store import Files, TableStore
 
@@ -37,7 +38,7 @@ class KeyedTable:
         """``rows``, which are read twice, together with the stored rows of the same keys."""
         if not self.exists:
             return rows
-        wanted = self.store.read(self.name).join(rows, list(self.keys), "left_semi")
+        wanted = matching_rows(self.store.read(self.name), rows, self.keys)
         return rows.unionByName(self._current(wanted).select(*rows.columns))
 
     def write(self, rows: DataFrame, deleted: str | None = None) -> Files:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds
-from tallyhouse.operators.joins import lookup_join, union_all
+from tallyhouse.operators.joins import lookup_join, matching_rows, union_all
 from tallyhouse.plans.shop.activity import CHECKOUT
 from tallyhouse.session import materialize
 from tallyhouse.sources.keyed_table import KeyedTable
@@ -49,12 +49,13 @@ class AbandonedCheckouts(StreamJob):
         batch = materialize(batch)
         unpaid, slots = _unpaid(store), MonthlyTable(store, "payment_slots", "slot")
         new_checkouts = batch.where(F.col("paid_at").isNull()).drop("paid_at")
-        new_slots = _slot_totals(_as_slot_rows(batch.where(F.col("paid_at").isNotNull())))
+        payments = batch.where(F.col("paid_at").isNotNull())
+        new_slots = materialize(_slot_totals(_as_slot_rows(payments)))
 
         checkouts, evidence = new_checkouts.withColumn("listed", F.lit(False)), new_slots
         if unpaid.exists:
-            affected = unpaid.read().join(new_slots, _SLOT, "left_semi")
-            earlier_slots = slots.months_of(new_checkouts).join(new_checkouts, _SLOT, "left_semi")
+            affected = matching_rows(unpaid.read(), new_slots, _SLOT)
+            earlier_slots = matching_rows(slots.months_of(new_checkouts), new_checkouts, _SLOT)
             checkouts = checkouts.unionByName(affected.withColumn("listed", F.lit(True)))
             evidence = _slot_totals(new_slots.unionByName(earlier_slots))
 

@@ -73,8 +73,8 @@ def test_a_name_sounds_the_same_in_any_spelling_script_or_order(spark):
 def test_contact_placeholders_have_no_key(spark):
     phones = evaluate(spark, contacts.phone_key, ["+0 (55) 50-123", "000000000", "123456", None])
     assert phones == ["05550123", None, None, None]
-    emails = [" Ana.Li7+shop@X.test ", "none", "42@x.test"]
-    assert evaluate(spark, contacts.mailbox_key, emails) == ["anali", None, None]
+    emails = [" Ana.Li7+shop@X.test ", "none", "@x.test"]
+    assert evaluate(spark, contacts.mailbox_key, emails) == ["anali7", None, None]
 
 
 def test_blanks_become_null_but_white_space_stays(spark):

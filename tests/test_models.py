@@ -35,7 +35,7 @@ MODELS = {
         "scored_payments",
     ),
     "fuzzy_account_matching": (
-        ["person_id", "accounts", "matched_on", "match_probability"],
+        ["person_id", "accounts", "match_probability", "matched_on", "candidate_id"],
         "account_ids",
     ),
 }
@@ -145,21 +145,30 @@ def test_twins_are_matched_but_households_and_namesakes_are_not(spark, tmp_path)
     def word() -> str:
         return "".join(chance.choice("bdkmnrsv") + chance.choice("aeiou") for _ in range(4))
 
-    crowd = [(f"{word()} {word()}", f"{word()}@x.test", f"0777{n:04}") for n in range(2000)]
-    people = {
-        1: ("Marina Tanaka", "m.tanaka@x.test", "055 501 01"),
-        2: ("ТАНАКА, Марина", "MTanaka77@y.test", None),
-        3: ("タナカ マリナ", "other@z.test", "(0)55-50199"),
-        4: ("Boris Tanaka", "m.tanaka@x.test", "05550104"),
-        5: ("Marina Tanaka", "namesake@x.test", "05550105"),
-        6: ("Dora Lind", "none", "0000000"),
-        7: ("Dora Lind", "none", "0000000"),
-        **dict(enumerate(crowd, 100)),
-    }
+    def stranger() -> tuple[str, str, str]:
+        return f"{word()} {word()}", f"{word()}@x.test", f"0{chance.randrange(10**8, 10**9)}"
+
+    def respelled(name: str, email: str, phone: str) -> tuple[str, str, str | None]:
+        cyrillic = name.translate(str.maketrans("bdkmnrsvaeiou", "бдкмнрсваеиоу"))
+        names = [cyrillic, name.replace("e", "é").upper(), ", ".join(reversed(name.split()))]
+        emails = [email.replace("@x", "@y"), email.replace("@", "77@"), stranger()[1]]
+        phones = [f"({phone[:3]}) {phone[3:]}", phone[:-1] + "5", None]
+        return chance.choice(names), chance.choice(emails), chance.choice(phones)
+
+    people = {user: stranger() for user in range(1000)}
+    archive = [(user, date(2024, 1, 1), str(user), *respelled(*people[user])) for user in range(400)]
+    twins = {1000 + user: respelled(*people[user]) for user in range(400, 600)}
+    housemates = {1000 + user: (stranger()[0], *people[user][1:]) for user in range(600, 800)}
+    namesakes = {1000 + user: (people[user][0], *stranger()[1:]) for user in range(800, 1000)}
+    accounts = {**people, **twins, **housemates, **namesakes}
     data_dir = write_data_dir(
         tmp_path,
-        shop_users=[(user, str(user), *details) for user, details in people.items()],
-        user_extracts=[(1, date(2024, 1, 1), "1", "Marina Tanaka", "mtanaka@x.test", "05550199")],
+        shop_users=[(user, str(user), *details) for user, details in accounts.items()],
+        user_extracts=archive,
     )
-    matched = fuzzy_account_matching(spark, data_dir).where("accounts > 1")
-    assert bag(matched.select("user_id", "person_id")) == bag([(1, 1), (2, 1), (3, 1)])
+    result = table(fuzzy_account_matching(spark, data_dir)).set_index("user_id")
+    merged = result[result.person_id != result.index]
+    assert set(merged.index) <= set(twins) and (merged.person_id == merged.index - 1000).all()
+    # One twin in nine shares nothing but the name, and remains a candidate.
+    assert len(merged) >= 0.8 * len(twins)
+    assert all(result.candidate_id[twin] == twin - 1000 for twin in twins)
