@@ -36,7 +36,8 @@ def with_earlier(
 
     ``sliced`` needs a ``SLICE`` column that never falls along ``order`` within a key and that
     bounds the rows per key and slice. Use ``with_balanced_slices``, or a coarser form of the order
-    where that is a bound in itself, such as the day of rows that are unique per second.
+    where that is a bound in itself, such as ranges of row numbers. The only window that spans a
+    whole key, or the whole table if there are no keys, has one row per slice.
     """
     rows = sliced.withColumns({name: value for name, (_, value) in aggregates.items()})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.constraints import repeated_values
-from tallyhouse.operators.joins import any_of, lookup_join, union_all
+from tallyhouse.operators.joins import any_of, lookup_join, salted_lookup_join, union_all
 from tallyhouse.operators.temporal import overlapping
 
 START, END, ACTIVE = "effective_start_date", "effective_end_date", "is_active"

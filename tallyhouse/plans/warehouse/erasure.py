@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.parsing import USER_ID
 from tallyhouse.operators.joins import lookup_join, union_all
-from tallyhouse.session import materialize_lookup, scratch_folder
+from tallyhouse.session import materialize_as_parquet, scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import FACT_TABLES, USER_EXTRACTS, USERS
 
@@ -25,7 +25,7 @@ def deleted_accounts(raw_extracts: DataFrame, raw_users: DataFrame) -> DataFrame
 
 def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame, store: TableStore) -> DataFrame:
     """Publish the raw tables without the users' rows, and account for every row of each."""
-    erased = materialize_lookup(user_ids.toDF(_OWNER).dropna().distinct())
+    erased = materialize_as_parquet(user_ids.toDF(_OWNER).dropna().distinct())
     store.replace(
         {
             name: lookup_join(_with_owner(raw), erased, [_OWNER], "left_anti").drop(_OWNER)

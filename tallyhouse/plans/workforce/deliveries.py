@@ -15,7 +15,7 @@ from tallyhouse.operators.constraints import null_violations, orphans, repeated_
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.plans.workforce.questions import all_answers
 from tallyhouse.plans.workforce.records import FOREIGN_KEYS, Workforce, in_listing_columns
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize_as_parquet
 from tallyhouse.sources.csv_files import CsvLayout, parse_lines, read_lines, records_of
 from tallyhouse.sources.reports import Report
 from tallyhouse.sources.store import TableStore
@@ -107,7 +107,8 @@ def load_deliveries(spark: SparkSession, input_folder: str, target_folder: str)
     The tables replace those of an earlier load. They are published together with the table
     ``faults``, which says why each of the other deliveries was refused.
     """
-    parsed = materialize(parse_lines(read_lines(spark, input_folder), list(LAYOUTS.values())))
+    lines = read_lines(spark, input_folder)
+    parsed = materialize_as_parquet(parse_lines(lines, list(LAYOUTS.values())))
     store = TableStore(spark, target_folder)
     faults = store.write(find_faults(parsed))
     refused = store.scan(faults).select(*SCOPE).distinct()
@@ -186,7 +187,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each subsidiary what to fix: its faults by file and kind, and where the first one is."""
     return (
-        find_faults(materialize(_archived_lines(spark, data_dir)))
+        find_faults(materialize_as_parquet(_archived_lines(spark, data_dir)))
         .groupBy(*SCOPE, "file_name", "fault")
         .agg(F.count("*").alias("faults"), F.min("line_no").alias("first_line_no"))
     )

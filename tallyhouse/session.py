@@ -57,12 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """``materialize`` as Parquet, whose true size Spark knows before it plans a join.
+def materialize_as_parquet(rows: DataFrame) -> DataFrame:
+    """``materialize`` for rows that later steps read only in part, or join as a lookup.
 
-    If the rows turn out few, they are broadcast before the other side has been shuffled.
+    Reads skip the columns that they do not need. Spark also knows the true size before it plans
+    a join, so few rows are broadcast before the other side has been shuffled.
     """
-    folder = scratch_folder(rows.sparkSession, "lookup")
+    folder = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import TextFormat
 from tallyhouse.operators.joins import all_of, lookup_join
-from tallyhouse.session import materialize_lookup
+from tallyhouse.session import materialize, materialize_as_parquet
 from tallyhouse.sources.filesystem import Folder
 
 # A wholly quoted field or one without quotes, directly after the last field, and then a comma.
@@ -41,7 +41,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    # A scan hands out consecutive ids within each split of a file, the same ones on every read.
+    # Ids are consecutive within each piece of a file. How files are cut into pieces depends on
+    # the size of the cluster at the time, so the ids are stored to keep them fixed.
+    lines = materialize(lines)
     lines_so_far = F.sum("_lines").over(Window.partitionBy("path").orderBy("_offset"))
     names = F.array_remove(F.split(F.regexp_replace("path", "^[^/]*:(//[^/]*)?", ""), "/"), "")
     depth = Folder(spark, folder).depth()
@@ -58,7 +60,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    numbered = lookup_join(lines, materialize_lookup(splits), ["path", "_offset"])
+    numbered = lookup_join(lines, materialize_as_parquet(splits), ["path", "_offset"])
     return numbered.select("delivery", "file_name", "path", line_no, "line")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import matching_rows
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.sources.store import Files, TableStore
+from tallyhouse.sources.store import MAX_FOLDERS, Files, TableStore
 
 _VERSION, _DELETED = "_version", "_deleted"
 
@@ -17,13 +17,13 @@ _VERSION, _DELETED = "_version", "_deleted"
 class KeyedTable:
     """Each upsert adds a folder of changed rows, and a reader takes the newest row of each key.
 
-    An upsert that makes them more than ``max_folders`` folds all into one.
+    An upsert that makes them more than ``max_folders`` folds all into one. Keys are never null.
     """
 
     store: TableStore
     name: str
     keys: Sequence[str]
-    max_folders: int = 16
+    max_folders: int = MAX_FOLDERS
 
     @property
     def exists(self) -> bool:
@@ -31,28 +31,33 @@ class KeyedTable:
         return self.name in self.store.tables
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(self.store.read(self.name))
+        """The current rows. While the later folders are small, the first one is not shuffled."""
+        files = self.store.files(self.name)
+        if len(files.folders) <= 1:
+            return _live(self.store.read(self.name))
+        first = self.store.scan(Files(files.folders[:1], files.schema))
+        later = self.store.scan(Files(files.folders[1:], files.schema))
+        untouched = first.join(later, list(self.keys), "left_anti")
+        return _live(self._newest(later).unionByName(untouched))
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """``rows``, which are read twice, together with the stored rows of the same keys."""
         if not self.exists:
             return rows
         wanted = matching_rows(self.store.read(self.name), rows, self.keys)
-        return rows.unionByName(self._current(wanted).select(*rows.columns))
+        return rows.unionByName(_live(self._newest(wanted)))
 
     def write(self, rows: DataFrame, deleted: str | None = None) -> Files:
         """The table's files after upserting ``rows``, one per key, ready to be published.
 
         ``deleted`` names an extra, boolean column that marks the rows whose key is to be removed.
         """
-        marks = {_VERSION: F.lit(self.store.version + 1), _DELETED: F.lit(False)}
-        changes = rows.withColumns(marks)
+        version = F.lit(self.store.version + 1)
+        changes = rows.withColumns({_VERSION: version, _DELETED: F.lit(False)})
         if deleted:
             changes = changes.withColumn(_DELETED, F.col(deleted)).drop(deleted)
-        return self.store.extended(
-            self.name, self.store.write(changes), self._newest, self.max_folders
-        )
+        added = self.store.write(changes)
+        return self.store.extended(self.name, added, self._newest, self.max_folders)
 
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Write and publish an upsert."""
@@ -61,7 +66,6 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, [_VERSION]).where(~F.col(_DELETED))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        folded = len(self.store.files(self.name).folders) == 1
-        live = rows.where(~F.col(_DELETED)) if folded else self._newest(rows)
-        return live.drop(_VERSION, _DELETED)
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(_DELETED)).drop(_VERSION, _DELETED)

@@ -23,6 +23,8 @@ from tallyhouse.operators.literals import empty_table
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.filesystem import Folder
 
+MAX_FOLDERS = 16
+
 _SPLIT = "_split"
 
 
@@ -116,7 +118,11 @@ class TableStore:
         return run_concurrently(self.spark, lambda name: self.write(tables[name]), tables)
 
     def extended(
-        self, name: str, added: Files, fold: Callable[[DataFrame], DataFrame], max_folders: int = 16
+        self,
+        name: str,
+        added: Files,
+        fold: Callable[[DataFrame], DataFrame],
+        max_folders: int = MAX_FOLDERS,
     ) -> Files:
         """A table's files plus ``added``; past ``max_folders``, all rewritten through ``fold``."""
         files = self.files(name) + added

@@ -156,7 +156,7 @@ def test_twins_are_matched_but_households_and_namesakes_are_not(spark, tmp_path)
         return chance.choice(names), chance.choice(emails), chance.choice(phones)
 
     people = {user: stranger() for user in range(1000)}
-    archive = [(user, date(2024, 1, 1), str(user), *respelled(*people[user])) for user in range(400)]
+    archive = [(n, date(2024, 1, 1), str(n), *respelled(*people[n])) for n in range(400)]
     twins = {1000 + user: respelled(*people[user]) for user in range(400, 600)}
     housemates = {1000 + user: (stranger()[0], *people[user][1:]) for user in range(600, 800)}
     namesakes = {1000 + user: (people[user][0], *stranger()[1:]) for user in range(800, 1000)}
