@@ -6,6 +6,7 @@ A key has at most one version per load, so windows over a key's versions stay sm
 
 import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,12 +14,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.constraints import repeated_values
+from tallyhouse.operators.diff import INSERT, UNCHANGED, UPDATE, old_name
 from tallyhouse.operators.joins import any_of, lookup_join, salted_lookup_join, union_all
 from tallyhouse.operators.temporal import overlapping
 
 START, END, ACTIVE = "effective_start_date", "effective_end_date", "is_active"
 
 
+@dataclass(frozen=True)
+class HistoryLayout:
+    """The keys of a history and the types of its business columns, the natural key included."""
+
+    surrogate_key: str
+    natural_key: str
+    columns: dict[str, str]
+
+    @property
+    def tracked(self) -> list[str]:
+        """The columns in which a change opens a new version."""
+        return [name for name in self.columns if name != self.natural_key]
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The types of all columns of a version, in order."""
+        validity = {START: "timestamp_ntz", END: "timestamp_ntz", ACTIVE: "boolean"}
+        return {self.surrogate_key: "bigint", **self.columns, **validity}
+
+
 def end_at(time: date | None) -> Column:
     """An end of validity; ``None`` leaves the period open."""
     return F.lit(None).cast("timestamp_ntz") if time is None else moment(time)
@@ -29,6 +51,25 @@ def valid_at(time: Column) -> Column:
     return (F.col(START) <= time) & (F.col(END).isNull() | (time < F.col(END)))
 
 
+def apply_diff(diff: DataFrame, layout: HistoryLayout, run_time: datetime) -> DataFrame:
+    """The versions that follow from a snapshot's diff against the active ones.
+
+    A key's stored version is closed unless it is unchanged. An inserted or updated key gets a new
+    version with no surrogate key yet. Other columns of the diff stay.
+    """
+    change = F.col("change_type")
+    carried = (layout.surrogate_key, *layout.tracked, START)
+    stored = {name: F.col(old_name(name)) for name in carried}
+    stored[END] = F.when(change != UNCHANGED, moment(run_time))
+    opened = {**{name: F.col(name) for name in layout.tracked}, START: moment(run_time)}
+    sides = F.when(change == UPDATE, F.lit([False, True])).otherwise(F.array(change == INSERT))
+    columns = {
+        name: F.when(F.col("_is_new"), opened.get(name)).otherwise(value)
+        for name, value in stored.items()
+    }
+    return diff.withColumn("_is_new", F.explode(sides)).withColumns(columns).drop("_is_new")
+
+
 def snapshot_periods(
     snapshots: DataFrame, times: Sequence[datetime], until: datetime | None = None
 ) -> DataFrame:
@@ -65,24 +106,28 @@ def join_equal_neighbours(periods: DataFrame, key: str, tracked: Sequence[str])
     )
 
 
-def cut_out(
-    versions: DataFrame, surrogate_key: str, start: datetime, end: datetime | None
+def splice(
+    versions: DataFrame,
+    periods: DataFrame,
+    layout: HistoryLayout,
+    start: datetime,
+    end: datetime | None,
 ) -> DataFrame:
-    """What remains of the versions outside ``[start, end)``.
+    """Replace what the versions say from ``start`` up to ``end`` with the given periods.
 
-    A version's surrogate key stays with the piece that keeps its start.
+    A surrogate key stays with the piece that holds its version's start; other pieces have none.
     """
-    before = versions.where(F.col(START) < moment(start))
-    before = before.withColumn(END, F.least(END, moment(start)))
-    if end is None:
-        return before
-    after = versions.where(F.col(END).isNull() | (F.col(END) > moment(end))).withColumns(
-        {
-            surrogate_key: F.when(F.col(START) >= moment(end), F.col(surrogate_key)),
-            START: F.greatest(START, moment(end)),
-        }
+    key, opens, closes = layout.surrogate_key, F.col(START), F.coalesce(END, moment(datetime.max))
+    cut_from, cut_to = moment(start), moment(end or datetime.max)
+    touches_cut = (opens < closes) & (opens <= cut_to) & (closes >= cut_from)
+    touching = versions.where(touches_cut)
+    before = touching.where(opens < cut_from).withColumn(END, cut_from)
+    after = touching.where(closes > cut_to).withColumns(
+        {key: F.when(opens == cut_to, F.col(key)), START: cut_to}
     )
-    return before.unionByName(after)
+    pieces = union_all([before, periods, after] if end else [before, periods])
+    joined = join_equal_neighbours(pieces, layout.natural_key, layout.tracked)
+    return union_all([joined, versions.where(~touches_cut)])
 
 
 def as_of(versions: DataFrame, moments: Sequence[date]) -> DataFrame:

@@ -14,11 +14,11 @@ from tallyhouse.functions.times import DAYS_PER_YEAR, as_datetime, moment
 from tallyhouse.operators import versions
 from tallyhouse.operators.diff import diff_snapshots
 from tallyhouse.operators.ranking import latest_per_key
-from tallyhouse.operators.versions import ACTIVE, END, START
+from tallyhouse.operators.versions import ACTIVE, END, START, HistoryLayout
 from tallyhouse.plans.shop.extract import one_row_per_account
 from tallyhouse.plans.shop.profiles import CONTACT_COLUMNS
 from tallyhouse.session import materialize, scratch_folder
-from tallyhouse.sources.history_table import HistoryLayout, HistoryTable
+from tallyhouse.sources.history_table import HistoryTable
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ACTIVITY, MEMBERSHIPS, TRANSACTIONS, USER_EXTRACTS, USERS
 

@@ -34,6 +34,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files lie at ``<delivery>/<file_name>``, or directly in a folder that is a single delivery.
     A large file may instead be a folder of parts that each have a header, and folders may be
     named as Spark partitions them (``delivery=north``). Large files are read by many tasks.
+    As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
