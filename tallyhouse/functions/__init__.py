@@ -1 +1 @@
-"""Column expressions: text formats, zone-free time arithmetic and money."""
+"""Column expressions: text formats, zone-free times, money, contact keys and sketches."""

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import any_of, lookup_join
+from tallyhouse.operators.joins import any_of, lookup_join, salted_lookup_join
 
 
 @dataclass(frozen=True)
@@ -66,12 +66,11 @@ def delete_cascading(
     pending = [(table, tables[table].where(condition))]
     while pending:
         parent, deleted = pending.pop()
-        for key in foreign_keys:
-            if key.parent == parent:
-                children, gone = surviving[key.child], _keys_of(deleted, key, scope)
-                link = [*scope, key.column]
-                surviving[key.child] = lookup_join(children, gone, link, "left_anti")
-                pending.append((key.child, lookup_join(children, gone, link, "left_semi")))
+        for key in (key for key in foreign_keys if key.parent == parent):
+            gone = _keys_of(deleted, key, scope).withColumn("_gone", F.lit(True))
+            marked = salted_lookup_join(surviving[key.child], gone, [*scope, key.column], "left")
+            surviving[key.child] = marked.where(F.col("_gone").isNull()).drop("_gone")
+            pending.append((key.child, marked.where("_gone")))
     return surviving
 
 

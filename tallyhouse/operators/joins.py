@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sketches import frequent_items
+
 # A key is salted if it holds at least one in this many rows, so there are at most this many.
 MAX_HOT_KEYS = 50
 SALTS_PER_PARTITION = 4
@@ -60,23 +62,23 @@ def salted_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
     how: str = "inner",
     where: Column | None = None,
+    row_id: str | None = None,
 ) -> DataFrame:
     """``lookup_join`` for rows known to have dominant keys, which it spreads from the start.
 
-    One extra pass over ``rows`` finds those keys. Their rows are salted by ``spread_by`` and their
-    lookup rows repeated per salt; all other keys join as usual.
+    One extra pass over ``rows`` finds those keys. Their rows are salted, by ``row_id`` or else by
+    the partition they come from, and their lookup rows repeated per salt. Other keys join as usual.
     """
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    top = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS), F.lit(10 * MAX_HOT_KEYS))
-    frequent, total = rows.agg(top, F.count("*")).first()
+    frequent, total = rows.agg(frequent_items(key, MAX_HOT_KEYS), F.count("*")).first()
     hot = [item for item, count in frequent or [] if count * MAX_HOT_KEYS >= total]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(key.isin(hot), SALTS_PER_PARTITION * partitions).otherwise(1).cast("bigint")
+    origin = F.xxhash64(row_id) if row_id else F.spark_partition_id()
     return lookup_join(
-        rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts)),
+        rows.withColumn("_salt", F.pmod(origin, salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
         [*keys, "_salt"],
         how,

@@ -144,7 +144,7 @@ def with_valid_version(
     facts: DataFrame, versions: DataFrame, key: str, time: str, row_id: str
 ) -> DataFrame:
     """Add to each fact the columns of its key's version at ``time``, or nulls if it had none."""
-    return salted_lookup_join(facts, versions, [key], row_id, "left", valid_at(F.col(time)))
+    return salted_lookup_join(facts, versions, [key], "left", valid_at(F.col(time)), row_id)
 
 
 def change_log(versions: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

@@ -48,7 +48,7 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.struct(score.alias("score"), F.lit(why).alias("why")) for why, score in scores.items())
     )
     return (
-        salted_lookup_join(chained, habits, ["user_id"], "row_pos")
+        salted_lookup_join(chained, habits, ["user_id"], row_id="row_pos")
         .select(
             *payments.columns,
             *(F.round(value, 3).alias(f"{reason}_score") for reason, value in surprises.items()),

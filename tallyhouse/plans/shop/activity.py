@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.sketches import SKETCH_BITS, frequent_items
 from tallyhouse.functions.times import SECONDS_PER_DAY, day_of, month_start, seconds_between
 from tallyhouse.operators.graphs import chance_of_reaching
 from tallyhouse.operators.joins import lookup_join
@@ -23,8 +24,6 @@ FUNNEL_STEPS = {
     PURCHASE: "purchased",
 }
 ACTIVE_USER_SPANS = {"users_1_day": 1, "users_7_days": 7, "users_30_days": 30}
-# HyperLogLog sketches of 2^14 registers estimate with a standard error below 1%.
-SKETCH_BITS = 14
 
 
 def activity_sessions(
@@ -144,11 +143,7 @@ def approx_heavy_users(spark: SparkSession, data_dir: str, *, share: float = 0.0
     Every user with ``share`` of the month is listed, and none with less than half of that. A
     frequent-items sketch per month replaces the shuffle of a count for every user.
     """
-    candidates = round(2 / share)
-    # The sketch errs by less than 3.5 events in as many as it tracks users, so under share / 4.
-    top = F.call_function(
-        "approx_top_k", F.col("user_id"), F.lit(candidates), F.lit(10 * candidates)
-    )
+    top = frequent_items(F.col("user_id"), round(2 / share))
     return (
         ACTIVITY.read_clean(spark, data_dir)
         .groupBy(month_start("activity_date").alias("month_start"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BUSINESS_DATE
 from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.sketches import SKETCH_BITS
 from tallyhouse.functions.times import (
     duration_days,
     first_midnight_from,
@@ -24,8 +25,6 @@ SOLD_TIERS = ("Basic", "Premium", "Trial", "Partner")
 PROJECTED_TIERS = ("Premium", "Basic")
 NO_TIER = "none"
 MAX_OBSERVED_MONTHS = 62
-# Sketches of 2^14 entries estimate with a standard error below 1%.
-SKETCH_BITS = 14
 
 
 def membership_days_by_tier(

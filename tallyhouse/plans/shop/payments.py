@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, or_zero, percent_of
+from tallyhouse.functions.sketches import percentile_columns
 from tallyhouse.functions.times import day_of, month_label, month_start, seconds_between
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.ordered import with_previous
@@ -13,7 +14,6 @@ from tallyhouse.plans.shop.extract import Shop
 from tallyhouse.sources.tables import TRANSACTIONS
 
 AMOUNT_PERCENTILES = (50, 90, 99)
-# The percentiles are off by at most one part in this many of the payments.
 PERCENTILE_ACCURACY = 5_000
 
 
@@ -129,16 +129,12 @@ def duplicate_charges(spark: SparkSession, data_dir: str, *, within_seconds: int
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and extreme payment sizes per month and overall, with a mergeable sketch."""
-    shares = [percentile / 100 for percentile in AMOUNT_PERCENTILES]
-    sizes = F.percentile_approx("transaction_amount", shares, PERCENTILE_ACCURACY)
+    sizes = percentile_columns(F.col("transaction_amount"), AMOUNT_PERCENTILES, PERCENTILE_ACCURACY)
     return (
         TRANSACTIONS.read_clean(spark, data_dir)
         .where(F.col("transaction_amount") > 0)
         .withColumn("sales_month", month_start("transaction_time"))
         .rollup("sales_month")
-        .agg(
-            F.count("*").alias("payments"),
-            *(sizes[place].alias(f"p{rank}") for place, rank in enumerate(AMOUNT_PERCENTILES)),
-        )
+        .agg(F.count("*").alias("payments"), *sizes)
         .withColumn("sales_month", F.coalesce(month_label(F.col("sales_month")), F.lit("all")))
     )

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import or_zero
 from tallyhouse.functions.parsing import USER_ID
-from tallyhouse.operators.joins import lookup_join, union_all
-from tallyhouse.session import materialize_as_parquet, scratch_folder
-from tallyhouse.sources.store import TableStore
+from tallyhouse.operators.joins import salted_lookup_join, union_all
+from tallyhouse.session import materialize_as_parquet, run_concurrently, scratch_folder
+from tallyhouse.sources.store import Files, TableStore
 from tallyhouse.sources.tables import FACT_TABLES, USER_EXTRACTS, USERS
 
 _OWNER = "_owner"
@@ -26,12 +26,12 @@ def deleted_accounts(raw_extracts: DataFrame, raw_users: DataFrame) -> DataFrame
 def erase_users(tables: dict[str, DataFrame], user_ids: DataFrame, store: TableStore) -> DataFrame:
     """Publish the raw tables without the users' rows, and account for every row of each."""
     erased = materialize_as_parquet(user_ids.toDF(_OWNER).dropna().distinct())
-    store.replace(
-        {
-            name: lookup_join(_with_owner(raw), erased, [_OWNER], "left_anti").drop(_OWNER)
-            for name, raw in tables.items()
-        }
-    )
+
+    def write_survivors(name: str) -> Files:
+        rows = salted_lookup_join(_with_owner(tables[name]), erased, [_OWNER], "left_anti")
+        return store.write(rows.drop(_OWNER))
+
+    store.publish(run_concurrently(store.spark, write_survivors, tables))
     return union_all(
         _with_owner(raw)
         .groupBy(_OWNER)

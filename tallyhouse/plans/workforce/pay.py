@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BUSINESS_DATE
 from tallyhouse.functions.numbers import percent_change
+from tallyhouse.functions.sketches import percentile_columns
 from tallyhouse.functions.times import DAYS_PER_YEAR, days_since
 from tallyhouse.operators.dominance import count_dominating
 from tallyhouse.operators.joins import lookup_join, with_group_totals
@@ -16,7 +17,6 @@ from tallyhouse.plans.workforce.records import Workforce
 from tallyhouse.session import materialize
 
 BAND_PERCENTILES = (10, 25, 50, 75, 90)
-# The bands are off by at most one part in this many of a department's salaries.
 BAND_ACCURACY = 1_000
 
 
@@ -43,17 +43,9 @@ def department_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each department's pay bands with a mergeable sketch, without sorting salaries."""
-    shares = [percentile / 100 for percentile in BAND_PERCENTILES]
-    bands = F.percentile_approx("salary", shares, BAND_ACCURACY).cast("array<double>")
-    return (
-        Workforce.read(spark, data_dir)
-        .current_pay()
-        .groupBy("department_id")
-        .agg(
-            F.count("*").alias("paid_employees"),
-            *(bands[place].alias(f"p{band}") for place, band in enumerate(BAND_PERCENTILES)),
-        )
-    )
+    paid = Workforce.read(spark, data_dir).current_pay()
+    bands = percentile_columns(F.col("salary").cast("double"), BAND_PERCENTILES, BAND_ACCURACY)
+    return paid.groupBy("department_id").agg(F.count("*").alias("paid_employees"), *bands)
 
 
 def pay_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:

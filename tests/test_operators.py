@@ -149,15 +149,16 @@ def test_small_and_large_markov_chains_are_solved_alike(spark, direct_solve_move
     )
 
 
-def test_salting_neither_loses_nor_multiplies_rows(spark, chance):
+@pytest.mark.parametrize("row_id", ["place", None])
+def test_salting_neither_loses_nor_multiplies_rows(spark, chance, row_id):
     rows = [(chance.choice([*KEYS, 100 + place]), place) for place in range(500)]
     labels = {1: "hot", 3: "warm", 999: "unused", **dict.fromkeys(range(100, 400), "rare")}
     joined = salted_lookup_join(
-        frame(spark, "key int, place int", rows),
+        frame(spark, "key int, place int", rows).repartition(5),
         frame(spark, "key bigint, label string", list(labels.items())),
         ["key"],
-        "place",
         "left",
+        row_id=row_id,
     )
     assert bag(joined) == bag([(key, place, labels.get(key)) for key, place in rows])
 

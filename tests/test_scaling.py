@@ -39,7 +39,8 @@ def test_an_ordered_pass_spreads_a_hot_key(skewed):
 
 def test_a_salted_join_spreads_a_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
-    assert largest_task_share(salted_lookup_join(skewed, sizes, ["key"], "id")) < 0.35
+    for row_id in ("id", None):
+        assert largest_task_share(salted_lookup_join(skewed, sizes, ["key"], row_id=row_id)) < 0.35
 
 
 def test_spark_can_split_a_join_with_group_totals(spark, skewed):
