@@ -4,3 +4,11 @@ from datetime import date
 
 # The day that reports treat as today. Jobs never read the clock, so a rerun gives the same rows.
 BUSINESS_DATE = date(2025, 4, 4)
+# The last day on which profiles were built from all facts.
+LAST_FULL_RUN = date(2025, 4, 1)
+# The arrival days at which a backfill of the transaction ledger starts a new batch.
+ARRIVAL_CUTS = (date(2025, 1, 1), date(2025, 4, 1))
+# The days for which the contact history is read back.
+AUDIT_DATES = (date(2024, 8, 1), date(2025, 1, 15), BUSINESS_DATE)
+# The site that is being closed.
+CLOSING_SITE = "Orvane"

@@ -13,6 +13,8 @@ from tallyhouse.functions.times import epoch_seconds, seconds_between
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.ordered import SLICE, Running, with_balanced_slices, with_earlier
 
+# The block length for as-of joins, in multiples of the longest wait.
+WAITS_PER_BLOCK = 8
 # Block lengths for period lookups, as powers of two in seconds: 24 days, 4.5 hours, 2 minutes, 1 s.
 BLOCK_BITS = (21, 14, 7, 0)
 
@@ -30,31 +32,34 @@ def with_latest_event(
     ``events`` has the keys, ``time`` and the column ``event``; the greatest ``event`` wins among
     those of one second. Rows gain ``event`` and ``event_time``, both null without a match.
     """
-    times = rows.select(*keys, time, F.lit(True).alias("_asked"))
-    found = F.struct(F.col(time).alias("event_time"), event).alias("_found")
-    # A row sees only its own block and the one before, so an event is also offered to the next
-    # block. Those offers have no time: they sort first, and collapse to one per key and block.
-    block = F.floor(epoch_seconds(F.col(time)) / within_seconds)
-    places = F.array(
-        F.struct(block.alias("_block"), F.col(time)),
-        F.struct((block + 1).alias("_block"), F.lit(None).cast("timestamp_ntz").alias(time)),
+    length, second = WAITS_PER_BLOCK * within_seconds, F.col("_second")
+    block = F.floor(second / length)
+    timed = rows.withColumn("_second", epoch_seconds(F.col(time)))
+    times = timed.select(*keys, second).distinct()
+    times = times.withColumns({"_block": block, "_asked": F.lit(True)})
+
+    # An event near the end of its block is also offered to the next one. There it has no second,
+    # so such offers sort first and collapse to one per key and block.
+    reached = F.explode(F.sequence(block, F.floor((second + within_seconds) / length)))
+    offers = (
+        events.withColumn("_second", epoch_seconds(F.col(time)))
+        .withColumn("_block", reached)
+        .groupBy(*keys, "_block", F.when(F.col("_block") == block, second).alias("_second"))
+        .agg(F.max(F.struct(F.col(time).alias("event_time"), event)).alias("_found"))
     )
-    offers = events.select(*keys, found, F.inline(places))
     earlier = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_first(time))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .orderBy(F.asc_nulls_first("_second"), F.asc_nulls_last("_asked"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     matches = (
-        union_all([offers, times.withColumn("_block", block)])
-        .groupBy(*keys, "_block", time)
-        .agg(F.max("_found").alias("_found"), F.max("_asked").alias("_asked"))
+        union_all([offers, times])
         .withColumn("_found", F.last("_found", ignorenulls=True).over(earlier))
         .where("_asked")
-        .select(*keys, time, "_found.*")
-        .where(seconds_between(F.col("event_time"), F.col(time)) <= within_seconds)
+        .select(*keys, second, "_found.*")
+        .where(second - epoch_seconds(F.col("event_time")) <= within_seconds)
     )
-    return lookup_join(rows, matches, [*keys, time], "left")
+    return lookup_join(timed, matches, [*keys, "_second"], "left").drop("_second")
 
 
 def with_period_in_force(

@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BUSINESS_DATE
+from tallyhouse.defaults import AUDIT_DATES, BUSINESS_DATE
 from tallyhouse.functions.times import DAYS_PER_YEAR, as_datetime, moment
 from tallyhouse.operators import versions
 from tallyhouse.operators.diff import diff_snapshots
@@ -25,7 +25,6 @@ from tallyhouse.sources.tables import ACTIVITY, MEMBERSHIPS, TRANSACTIONS, USER_
 CONTACTS = HistoryLayout(
     "user_sk", "user_id", {"user_id": "bigint", **dict.fromkeys(CONTACT_COLUMNS, "string")}
 )
-AUDIT_DATES = (date(2024, 8, 1), date(2025, 1, 15), BUSINESS_DATE)
 
 
 def snapshot_times(raw_extracts: DataFrame) -> list[datetime]:

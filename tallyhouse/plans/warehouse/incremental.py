@@ -1,11 +1,11 @@
 """Loads whose cost follows the newly arrived rows instead of the whole of the facts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BUSINESS_DATE
+from tallyhouse.defaults import ARRIVAL_CUTS, BUSINESS_DATE, LAST_FULL_RUN
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.diff import DELETE, INSERT, UNCHANGED, diff_snapshots
 from tallyhouse.operators.joins import all_of
@@ -21,9 +21,6 @@ from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import TRANSACTIONS
 
-LAST_FULL_RUN = BUSINESS_DATE - timedelta(days=3)
-ARRIVAL_CUTS = (date(2025, 1, 1), date(2025, 4, 1))
-
 
 class ProfileStore:
     """Stored profiles, and the figures from which new facts alone bring them up to date.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.defaults import CLOSING_SITE
 from tallyhouse.operators.constraints import delete_cascading
 from tallyhouse.plans.workforce.records import FOREIGN_KEYS, Workforce
 from tallyhouse.session import scratch_folder
@@ -22,7 +23,7 @@ def close_site(staff: Workforce, site: str, target: TableStore) -> Workforce:
 
 
 def cascade_delete(
-    spark: SparkSession, data_dir: str, *, site: str = "Orvane", target: str | None = None
+    spark: SparkSession, data_dir: str, *, site: str = CLOSING_SITE, target: str | None = None
 ) -> DataFrame:
     """Delete a site's departments, employees and salaries, and list the rows that remain."""
     store = TableStore(spark, target or scratch_folder(spark, "workforce"))

@@ -36,11 +36,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     named as Spark partitions them (``delivery=north``). Large files are read by many tasks.
     As everywhere in Spark, names that start with a dot or an underscore are hidden.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_offset"),
         F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     # Ids are consecutive within each piece of a file. How files are cut into pieces depends on
     # the size of the cluster at the time, so the ids are stored to keep them fixed.

@@ -169,7 +169,7 @@ def _shop(chance: random.Random) -> dict[str, list[tuple]]:
 
 def _csv_lines(chance: random.Random) -> list[tuple]:
     pick = chance.choice
-    names = ['""', " ", '"Li, Bo"', '"Bo ""B"""', "Zoë", '""""', "NULL"]
+    names = ['""', " ", '"Li, Bo"', '"Bo ""B"""', "Zoë", '""""', "NULL", '"a\rb"']
     dates = ["2019-04-06", "2019-04-07", '"2001-02-03"', "2030-01-01"]
     faults = [(name, line) for name, lines in BAD_LINES.items() for line in lines]
     sound = {"north", "a b/c+d%20=é", "_hidden"}
