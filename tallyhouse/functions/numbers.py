@@ -32,3 +32,8 @@ def percent_of(amount: Column, percentage: Column) -> Column:
 def percent_change(new: Column, old: Column) -> Column:
     """The change between two whole numbers in percent of the old one; null if that is 0."""
     return F.try_divide(new.cast("bigint") - old, old) * 100
+
+
+def to_thousandths(value: Column) -> Column:
+    """A float at three decimals, without the detour through text that Spark's own way takes."""
+    return F.rint(value * 1000) / 1000

@@ -28,7 +28,7 @@ def count_dominating(
     offset = F.col(step).cast("bigint") - lowest
     positions = [
         F.struct(
-            F.lit(shift).alias("_position"),
+            F.lit(shift).alias("_place"),
             F.shiftright(offset, shift + DIGIT_BITS).alias("_leading"),
             (F.shiftright(offset, shift) % RADIX).cast("int").alias("_digit"),
         )
@@ -41,7 +41,7 @@ def count_dominating(
     # Among equal values the greater steps come later, so they are never counted.
     passed = with_running(
         points.select(*keys, step, value, weight, F.inline(F.array(*positions))),
-        [*keys, "_position", "_leading"],
+        [*keys, "_place", "_leading"],
         [F.desc(value), F.asc(step)],
         **above,
     )

@@ -1,7 +1,7 @@
 """Row numbers, running aggregates and medians over groups of any size.
 
-A plain window sorts each group in a single task. These operators cut the order into slices,
-work on the slices in parallel, and hand each slice one summary of everything before it.
+A plain window sorts each group in a single task. These operators sort the table across the
+cluster, cut it into small slices, and hand each slice one summary of what came before it.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,82 +13,90 @@ from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.session import materialize
 
-SLICE = "_slice"
+POSITION = "_position"
+# A slice holds at most 2^16 rows.
+SLICE_BITS = 16
 
 Order = Sequence[Column | str]
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
-Running = tuple[Callable[[str], Column], Column]
+Running = tuple[Callable[[Column | str], Column], Column]
 
 
-def with_balanced_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Number contiguous, similarly sized ranges of ``order`` in the column ``SLICE``.
+def with_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """Add a ``POSITION`` that rises along ``order``, with gaps between partitions.
 
-    Rows that tie stay together, so the order should tell most rows apart. Spark picks new range
-    bounds whenever it plans the shuffle, so the result is stored to keep them fixed.
+    Rows that tie are sorted by one task, so the order should tell most rows apart. Spark picks new
+    range bounds whenever it plans the shuffle, so the result is stored to keep the positions fixed.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
-
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
 
-def with_earlier(
-    sliced: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
-) -> DataFrame:
-    """Add aggregates over the rows of the same key that come earlier; null for a key's first row.
 
-    ``sliced`` needs a ``SLICE`` column that never falls along ``order`` within a key and that
-    bounds the rows per key and slice. Use ``with_balanced_slices``, or a coarser form of the order
-    where that is a bound in itself, such as ranges of row numbers. The only window that spans a
-    whole key, or the whole table if there are no keys, has one row per slice.
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """Number all rows by ``order`` without gaps. Returns them and the next unused number."""
+    placed = with_positions(rows, order)
+    # A position holds its partition's number above a 33-bit count within the partition.
+    partition, place = F.shiftright(POSITION, 33).cast("int"), F.col(POSITION) % 2**33
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = [start]
+    for number in range(max(sizes, default=-1) + 1):
+        starts.append(starts[-1] + sizes.get(number, 0))
+    first_number = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
+    others = [column for column in rows.columns if column != name]
+    return placed.select(*others, (first_number + place).alias(name)), starts[-1]
+
+
+def with_earlier(placed: DataFrame, keys: Sequence[str], **aggregates: Running) -> DataFrame:
+    """Add aggregates over the key's rows with a lower ``POSITION``; null for a key's first row.
+
+    The only window that spans a whole key, or the whole table if there are no keys, has one row
+    per slice.
     """
-    rows = sliced.withColumns({name: value for name, (_, value) in aggregates.items()})
+    values = {name: value for name, (_, value) in aggregates.items()}
+    rows = placed.withColumns({**values, "_slice": _slice_of(F.col(POSITION))})
 
-    def over_earlier(partition: Sequence[str], ordering: Order) -> dict[str, Column]:
-        window = Window.partitionBy(*partition).orderBy(*ordering)
+    def over_earlier(partition: Sequence[str], order: str) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(F.asc_nulls_first(order))
         frame = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: combine(name).over(frame) for name, (combine, _) in aggregates.items()}
 
+    # These rows have no position, so each comes first in its slice.
     carried_in = (
-        rows.groupBy(*keys, SLICE)
+        rows.groupBy(*keys, "_slice")
         .agg(*(combine(name).alias(name) for name, (combine, _) in aggregates.items()))
-        .withColumns(over_earlier(keys, [SLICE]))
+        .withColumns(over_earlier(keys, "_slice"))
         .dropna(how="all", subset=list(aggregates))
     )
     return (
-        union_all([rows.withColumn("_is_row", F.lit(True)), carried_in])
-        .withColumns(over_earlier([*keys, SLICE], [F.asc_nulls_first("_is_row"), *order]))
-        .where("_is_row")
-        .drop("_is_row")
+        union_all([rows, carried_in])
+        .withColumns(over_earlier([*keys, "_slice"], POSITION))
+        .where(F.col(POSITION).isNotNull())
+        .drop("_slice")
     )
 
 
 def with_running(
     rows: DataFrame, keys: Sequence[str], order: Order, **aggregates: Running
 ) -> DataFrame:
-    """``with_earlier`` for rows that are not sliced yet."""
-    sliced = with_balanced_slices(rows, [*keys, *order])
-    return with_earlier(sliced, keys, order, **aggregates).drop(SLICE)
+    """Add aggregates over the key's rows that come earlier in ``order``."""
+    return with_earlier(with_positions(rows, [*keys, *order]), keys, **aggregates).drop(POSITION)
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Order, values: Sequence[str]
 ) -> DataFrame:
-    """Add the struct ``previous``: the ``order`` and ``values`` of the key's preceding row."""
-    return with_running(rows, keys, order, previous=(F.max, F.struct(*order, *values)))
-
-
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> tuple[DataFrame, int]:
-    """Number all rows by ``order`` without gaps. Returns them and the next unused number."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = materialize(
-        ranged.withColumns({SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    """Add the struct ``previous`` with the ``values`` of the key's preceding row, or null."""
+    numbered, _ = number_rows(rows, [*keys, *order], POSITION)
+    own_slice = _slice_of(F.col(POSITION))
+    # The last row of a slice is lent to the next one.
+    slices = F.explode(F.sequence(own_slice, _slice_of(F.col(POSITION) + 1)))
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(POSITION)
+    return (
+        numbered.withColumn("_slice", slices)
+        .withColumn("previous", F.lag(F.struct(*values)).over(in_order))
+        .where(F.col("_slice") == own_slice)
+        .drop("_slice", POSITION)
     )
-    # The ids are consecutive within a partition, so one shift per partition closes the gaps.
-    partitions = sorted(placed.groupBy(SLICE).agg(F.min(name), F.count("*")).collect())
-    shifts = [0] * (partitions[-1][SLICE] + 1 if partitions else 1)
-    for partition, first_id, size in partitions:
-        shifts[partition] = start - first_id
-        start += size
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col(SLICE)]
-    return placed.withColumn(name, F.col(name) + shift).drop(SLICE), start
 
 
 def value_ranks(
@@ -99,16 +107,14 @@ def value_ranks(
     ``rows_before`` counts the key's rows with a strictly earlier value and ``group_rows`` all of
     them. Equal values are counted before anything is sorted, so ties cost nothing.
     """
-    order = [F.desc(value) if descending else F.asc(value)]
-    histogram = with_balanced_slices(
-        rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")), [*keys, *order]
+    histogram = with_positions(
+        rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")),
+        [*keys, F.desc(value) if descending else F.asc(value)],
     )
-    ranks = with_earlier(histogram, keys, order, rows_before=(F.sum, F.col("frequency")))
-    ranks = ranks.withColumn("rows_before", or_zero("rows_before")).drop(SLICE)
+    ranks = with_earlier(histogram, keys, rows_before=(F.sum, F.col("frequency")))
+    ranks = ranks.withColumn("rows_before", or_zero("rows_before")).drop(POSITION)
     sizes = histogram.groupBy(*keys).agg(F.sum("frequency").alias("group_rows"))
-    if keys:
-        return lookup_join(ranks, sizes, keys)
-    return ranks.withColumn("group_rows", sizes.scalar())
+    return lookup_join(ranks, sizes, keys)
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
@@ -120,3 +126,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     before, size = F.col("rows_before"), F.col("group_rows")
     middle = ranks.where((2 * before <= size) & (2 * (before + F.col("frequency")) >= size))
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def _slice_of(position: Column) -> Column:
+    return F.shiftright(position, SLICE_BITS)

@@ -1,7 +1,7 @@
 """Joins and groupings on time that never pair up the rows of a key.
 
-Times are whole seconds. Each operator first reduces a key's rows to one per second or slot, in
-the map tasks, so the size of every window is bounded by the calendar and not by the data.
+Times are whole seconds. The joins and sessions first reduce a key's rows to one per second or
+slot, in the map tasks, so their windows are bounded by the calendar and not by the data.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import epoch_seconds, seconds_between
 from tallyhouse.operators.joins import lookup_join, union_all
-from tallyhouse.operators.ordered import SLICE, Running, with_balanced_slices, with_earlier
+from tallyhouse.operators.ordered import POSITION, Running, with_earlier, with_positions
 
 # The block length for as-of joins, in multiples of the longest wait.
 WAITS_PER_BLOCK = 8
@@ -131,11 +131,10 @@ def with_stretch_start(
     periods: DataFrame, keys: Sequence[str], start: str, end: str, tie_break: str, name: str
 ) -> DataFrame:
     """Add the start of the unbroken stretch of overlapping or touching periods each belongs to."""
-    order = [start, tie_break]
-    sliced = with_balanced_slices(periods, [*keys, *order])
-    reach = with_earlier(sliced, keys, order, _reach=(F.max, F.col(end)))
+    placed = with_positions(periods, [*keys, start, tie_break])
+    reach = with_earlier(placed, keys, _reach=(F.max, F.col(end)))
     opens = F.when(F.col("_reach").isNull() | (F.col("_reach") < F.col(start)), F.col(start))
-    opened = with_earlier(reach, keys, order, _opened=(F.max, opens))
+    opened = with_earlier(reach, keys, _opened=(F.max, opens))
     return opened.select(*periods.columns, F.coalesce(opens, "_opened").alias(name))
 
 
@@ -143,15 +142,10 @@ def overlapping(
     periods: DataFrame, keys: Sequence[str], start: str, end: str, tie_break: str
 ) -> DataFrame:
     """The periods that share a moment with another of their key. Ends are exclusive."""
-    order = [start, tie_break]
-    sliced = with_balanced_slices(periods.where(F.col(start) < F.col(end)), [*keys, *order])
-    looked_back = with_earlier(sliced, keys, order, _reach=(F.max, F.col(end)))
-    looked_ahead = with_earlier(
-        looked_back.withColumn(SLICE, -F.col(SLICE)),
-        keys,
-        [F.desc(name) for name in order],
-        _next=(F.min, F.col(start)),
-    )
+    placed = with_positions(periods.where(F.col(start) < F.col(end)), [*keys, start, tie_break])
+    looked_back = with_earlier(placed, keys, _reach=(F.max, F.col(end)))
+    backwards = looked_back.withColumn(POSITION, -F.col(POSITION))
+    looked_ahead = with_earlier(backwards, keys, _next=(F.min, F.col(start)))
     clashes = (F.col("_reach") > F.col(start)) | (F.col("_next") < F.col(end))
     return looked_ahead.where(clashes).select(*periods.columns)
 

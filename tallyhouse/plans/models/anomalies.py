@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import or_zero
+from tallyhouse.functions.numbers import or_zero, to_thousandths
 from tallyhouse.functions.times import SECONDS_PER_DAY, seconds_between
 from tallyhouse.operators.joins import salted_lookup_join, union_all
 from tallyhouse.operators.learning import DECIMALS
@@ -36,8 +36,8 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("transaction_amount").alias("amount"),
     )
     habits = materialize(_habits(payments, ACTIVITY.read_clean(spark, data_dir)))
-    order = ["transaction_time", "transaction_id", "row_pos"]
-    chained = with_previous(payments, ["user_id"], order)
+    identity = ["transaction_time", "transaction_id"]
+    chained = with_previous(payments, ["user_id"], [*identity, "row_pos"], identity)
     surprises = {
         "amount": _amount_surprise(habits),
         "hour": _hour_surprise(habits),
@@ -51,15 +51,15 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         salted_lookup_join(chained, habits, ["user_id"], row_id="row_pos")
         .select(
             *payments.columns,
-            *(F.round(value, 3).alias(f"{reason}_score") for reason, value in surprises.items()),
+            *(to_thousandths(value).alias(f"{why}_score") for why, value in surprises.items()),
         )
-        .withColumn("anomaly_score", F.round(sum(scores.values()), 3))
+        .withColumn("anomaly_score", to_thousandths(sum(scores.values())))
         .withColumn("main_reason", largest.why)
     )
 
 
 def _size() -> Column:
-    return F.log1p(F.abs("amount"))
+    return F.log1p(F.abs(F.col("amount").cast("double")))
 
 
 def _shift(time: str) -> Column:
@@ -77,7 +77,7 @@ def _habits(payments: DataFrame, activity: DataFrame) -> DataFrame:
     habits = events.groupBy("user_id").agg(
         F.count("amount").alias("payments"),
         F.sum(_size()).alias("sizes"),
-        F.sum(_size() ** 2).alias("squares"),
+        F.sum(_size() * _size()).alias("squares"),
         seconds_between(F.min("transaction_time"), F.max("transaction_time")).alias("span"),
         F.count("*").alias("events"),
         F.array(*(F.count_if(F.col("shift") == shift) for shift in _SHIFTS)).alias("shifts"),
@@ -91,7 +91,7 @@ def _amount_surprise(habits: DataFrame) -> Column:
     usual_size, usual_square = (round(value, DECIMALS) for value in habits.agg(*moments).first())
     others = F.col("payments") - 1 + PRIOR_PAYMENTS
     mean = (F.col("sizes") - _size() + PRIOR_PAYMENTS * usual_size) / others
-    square = (F.col("squares") - _size() ** 2 + PRIOR_PAYMENTS * usual_square) / others
+    square = (F.col("squares") - _size() * _size() + PRIOR_PAYMENTS * usual_square) / others
     variance = F.greatest(square - mean**2, F.lit(0.01))
     return (_size() - mean) ** 2 / variance / (2 * math.log(10))
 

@@ -38,6 +38,8 @@ def behaviour_around(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
             "user_id", day_of("purchase_date").alias("day"), "expiry_date", "membership_type"
         ),
     ]
+    # Multiples of a power of two add up exactly, in whatever order the rows come.
+    log_amount = F.rint(F.log("amount") * 1024) / 1024
     days = (
         union_all(facts)
         .groupBy("user_id", "day")
@@ -45,7 +47,7 @@ def behaviour_around(shop: Shop, cutoffs: Sequence[date]) -> DataFrame:
             F.count_if(F.col("expiry_date").isNull()).alias("events"),
             F.count("amount").alias("payments"),
             F.sum("amount").alias("spend"),
-            F.sum(F.log("amount").cast("decimal(8,6)")).alias("log_amounts"),
+            F.sum(log_amount).alias("log_amounts"),
             F.count("expiry_date").alias("memberships"),
             F.count_if(F.col("membership_type") == "Premium").alias("premiums"),
             F.max("expiry_date").alias("expiry_date"),
@@ -153,7 +155,7 @@ def future_spend_scores(spark: SparkSession, data_dir: str, *, cutoff: date = CU
     )
     frequency = fit_linear_model(examples, _engagement(), F.col("next_payments"), "poisson")
     (usual,) = payers.agg(or_zero(F.sum("log_amounts") / F.sum("payments"))).first()
-    log_amounts = F.col("log_amounts") + PRIOR_PAYMENTS * float(usual)
+    log_amounts = F.col("log_amounts") + PRIOR_PAYMENTS * usual
     typical = F.exp(log_amounts / (F.col("payments") + PRIOR_PAYMENTS))
     ratio = F.try_divide(F.sum("next_spend"), F.sum(typical * F.col("next_payments")))
     (scale,) = examples.agg(F.coalesce(F.round(ratio, DECIMALS), F.lit(1.0))).first()

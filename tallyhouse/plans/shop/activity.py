@@ -99,7 +99,9 @@ def activity_conversion_odds(
     The steps from one event to the next within sessions are read as a first-order Markov chain.
     """
     events = ACTIVITY.read_clean(spark, data_dir).drop("activity_id", "arrived_at")
-    chained = with_previous(events, ["user_id"], ["activity_date", "row_pos"], ["activity_type"])
+    chained = with_previous(
+        events, ["user_id"], ["activity_date", "row_pos"], ["activity_date", "activity_type"]
+    )
     pause = seconds_between(F.col("previous.activity_date"), F.col("activity_date"))
     source = F.when(pause <= pause_seconds, F.col("previous.activity_type"))
     steps = materialize(

@@ -9,7 +9,7 @@ from tallyhouse.defaults import BUSINESS_DATE
 from tallyhouse.functions.numbers import money, money_sum, or_zero
 from tallyhouse.functions.times import day_of, days_since, moment, month_start, months_apart
 from tallyhouse.operators.joins import with_group_totals
-from tallyhouse.operators.ordered import value_ranks, with_balanced_slices, with_earlier
+from tallyhouse.operators.ordered import value_ranks, with_earlier, with_positions
 from tallyhouse.plans.shop.extract import Shop
 from tallyhouse.plans.shop.profiles import account_profiles
 from tallyhouse.plans.shop.tier_summary import spend_per_user
@@ -40,9 +40,8 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all paying users by spend, with the running share of revenue that they account for."""
     spent = F.col("amount")
     payers = spend_per_user(TRANSACTIONS.read_clean(spark, data_dir)).where(spent > 0)
-    order = [spent.desc(), "user_id"]
-    payers = with_balanced_slices(payers.select("user_id", spent), order)
-    ranked = with_earlier(payers, [], order, ahead=(F.sum, F.lit(1)), spent_ahead=(F.sum, spent))
+    payers = with_positions(payers.select("user_id", spent), [spent.desc(), "user_id"])
+    ranked = with_earlier(payers, [], ahead=(F.sum, F.lit(1)), spent_ahead=(F.sum, spent))
     cumulative = money(or_zero("spent_ahead") + spent)
     revenue = payers.agg(F.sum(spent).cast("double")).scalar()
     return ranked.select(

@@ -114,7 +114,10 @@ def duplicate_charges(spark: SparkSession, data_dir: str, *, within_seconds: int
         .where(F.col("amount") > 0)
     )
     chained = with_previous(
-        payments, ["user_id", "amount"], ["transaction_time", "row_pos"], ["transaction_id"]
+        payments,
+        keys=["user_id", "amount"],
+        order=["transaction_time", "row_pos"],
+        values=["transaction_id", "transaction_time"],
     )
     gap = seconds_between(F.col("previous.transaction_time"), F.col("transaction_time"))
     return chained.where(gap <= within_seconds).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BUSINESS_DATE
 from tallyhouse.functions.numbers import or_zero, percent_change
 from tallyhouse.functions.times import first_month_start_from
-from tallyhouse.operators.ordered import SLICE, exact_medians, number_rows, with_earlier
+from tallyhouse.operators.ordered import POSITION, exact_medians, number_rows, with_earlier
 from tallyhouse.plans.workforce.records import Workforce, current_salaries, newest_salaries
 from tallyhouse.session import materialize
 from tallyhouse.sources.tables import SALARIES
@@ -33,11 +33,14 @@ def salary_history_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     # The position in the file breaks ties, which lets many identical rows spread over tasks.
     log = SALARIES.read(spark, data_dir).withColumn("copy", F.col("_metadata.row_index"))
     order = [F.asc_nulls_last("employee_id"), F.desc("effective_date"), F.desc("salary"), "copy"]
-    numbered, _ = number_rows(log, order, "sort_position")
-    sliced = numbered.withColumn(SLICE, F.shiftright("sort_position", 16))
-    ranked = with_earlier(sliced, ["employee_id"], ["sort_position"], newer=(F.sum, F.lit(1)))
-    recency = (or_zero("newer") + 1).alias("recency")
-    return ranked.select("sort_position", "employee_id", "salary", "effective_date", recency)
+    numbered, _ = number_rows(log, order, POSITION)
+    return with_earlier(numbered, ["employee_id"], newer=(F.sum, F.lit(1))).select(
+        F.col(POSITION).alias("sort_position"),
+        "employee_id",
+        "salary",
+        "effective_date",
+        (or_zero("newer") + 1).alias("recency"),
+    )
 
 
 def nth_latest_salary(spark: SparkSession, data_dir: str, *, n: int = 2) -> DataFrame:

@@ -14,6 +14,12 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+@pytest.fixture(autouse=True)
+def tiny_slices(monkeypatch):
+    """Ordered operators work on slices of 16 rows, so that small tables have many seams."""
+    monkeypatch.setattr("tallyhouse.operators.ordered.SLICE_BITS", 4)
+
+
 @pytest.fixture(scope="session")
 def spark():
     return build_session(
