@@ -105,14 +105,18 @@ def _workforce(chance: random.Random) -> dict[str, list[tuple]]:
     dates = [today - timedelta(days=age) for age in ages]
     pay = [-(2**31), -5, 0, 0, 100, 100, 150, 200, 300, 70_000, 2**31 - 1]
     owners = [1] * 25 + [None, None, 999, *range(2, 55)]
-    return {
-        "departments": list(enumerate(["Orvane A", "orvane A", "Orvane", "Kel, Ltd", "Empty"], 1)),
-        "employees": [
-            (number, pick(NAMES), pick([1, 1, 2, 3, 4, 4, 77]), pick(pay), pick(dates))
-            for number in range(1, 61)
-        ],
-        "salaries": [(pick(owners), pick(pay), pick(dates)) for _ in range(200)],
-    }
+    employees = [
+        (number, pick(NAMES), pick([1, 1, 2, 3, 4, 4, 77]), pick(pay), pick(dates))
+        for number in range(1, 61)
+    ]
+    salaries = [(pick(owners), pick(pay), pick(dates)) for _ in range(200)]
+    # One department sits on the limits of tenure, of time without a raise, and of its mean of 20.
+    limits = [(2190, 730, 10), (2189, 730, 10), (2190, 729, 10), (2190, 730, 20), (2190, 730, 50)]
+    for number, (tenure, unchanged, salary) in enumerate(limits, 100):
+        employees.append((number, "Edge", 6, salary, today - timedelta(days=tenure)))
+        salaries.append((number, salary, today - timedelta(days=unchanged)))
+    names = ["Orvane A", "orvane A", "Orvane", "Kel, Ltd", "Empty", "Limits"]
+    return {"departments": list(enumerate(names, 1)), "employees": employees, "salaries": salaries}
 
 
 def _shop(chance: random.Random) -> dict[str, list[tuple]]:

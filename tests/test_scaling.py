@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import temporal
 from tallyhouse.operators.joins import salted_lookup_join, with_group_totals
-from tallyhouse.operators.ordered import with_previous
+from tallyhouse.operators.ordered import with_previous, with_running
 from tallyhouse.plans.shop.tier_summary import transaction_summary
 from tallyhouse.plans.workforce import questions
 from tallyhouse.session import checkpoint_folder
@@ -34,7 +34,8 @@ def largest_task_share(rows) -> float:
 
 
 def test_an_ordered_pass_spreads_a_hot_key(skewed):
-    assert largest_task_share(with_previous(skewed, ["key"], ["id"])) < 0.35
+    assert largest_task_share(with_previous(skewed, ["key"], ["id"], ["id"])) < 0.35
+    assert largest_task_share(with_running(skewed, ["key"], ["id"], n=(F.sum, F.lit(1)))) < 0.35
 
 
 def test_a_salted_join_spreads_a_hot_key(skewed):
