@@ -23,11 +23,14 @@ class ForeignKey:
     parent_key: str = "id"
 
 
-def null_violations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per row and mandatory column that is null, which is named in ``column_name``."""
-    nulls = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in columns)))
-    offending = rows.where(any_of(F.col(name).isNull() for name in columns))
-    return offending.withColumn("column_name", F.explode(nulls))
+def null_violations(rows: DataFrame, mandatory: Mapping[str, Column | bool]) -> DataFrame:
+    """One row per row and mandatory column that is null, which is named in ``column_name``.
+
+    ``mandatory`` says for each column in which rows it needs a value; ``True`` means in all.
+    """
+    lacking = {name: F.col(name).isNull() & applies for name, applies in mandatory.items()}
+    names = F.array_compact(F.array(*(F.when(lacks, name) for name, lacks in lacking.items())))
+    return rows.where(any_of(lacking.values())).withColumn("column_name", F.explode(names))
 
 
 def repeated_values(

@@ -5,7 +5,9 @@ transaction, a delivery loads whole or not at all.
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,41 +41,37 @@ LAYOUTS = {
         "salaries.csv", {"employee_id": BIGINT, "salary": INT, "effective_date": DATE}
     ),
 }
-NULLABLE = {("salaries", "employee_id")}
-UNIQUE = (("departments", "id"), ("departments", "name"), ("employees", "id"))
+NULLABLE = ("employee_id",)
+# The columns that must be unique within a delivery, and the tables in which they must.
+UNIQUE = {"id": ("departments", "employees"), "name": ("departments",)}
 SCOPE = ("delivery",)
 FAULTS = "faults"
 
 
 def missing_values(parsed: DataFrame) -> DataFrame:
     """One row per record and mandatory field that is null."""
-    return union_all(
-        null_violations(
-            records_of(parsed, layout),
-            [column for column in layout.columns if (table, column) not in NULLABLE],
-        )
-        for table, layout in LAYOUTS.items()
-    )
+    mandatory = {
+        column: _is_record_of(table for table in LAYOUTS if column in LAYOUTS[table].columns)
+        for layout in LAYOUTS.values()
+        for column in layout.columns
+        if column not in NULLABLE
+    }
+    return null_violations(parsed, mandatory)
 
 
 def repeated_keys(parsed: DataFrame) -> DataFrame:
     """One row per value that must be unique within its delivery and is not."""
-    return union_all(
-        repeated_values(
-            records_of(parsed, LAYOUTS[table]),
-            column,
-            [*SCOPE, "file_name"],
-            first_line_no=F.min("line_no"),
-        ).select(
-            *SCOPE,
-            "file_name",
-            F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("key_value"),
-            "occurrences",
-            "first_line_no",
-        )
-        for table, column in UNIQUE
+    keys = {
+        column: F.when(_is_record_of(tables), F.col(column).cast("string"))
+        for column, tables in UNIQUE.items()
+    }
+    claims = (
+        parsed.where(_is_record_of(chain(*UNIQUE.values())))
+        .withColumns(keys)
+        .unpivot([*SCOPE, "file_name", "line_no"], list(keys), "column_name", "key_value")
     )
+    within = [*SCOPE, "file_name", "column_name"]
+    return repeated_values(claims, "key_value", within, first_line_no=F.min("line_no"))
 
 
 def missing_parents(parsed: DataFrame) -> DataFrame:
@@ -157,6 +155,11 @@ def report_listing(report: Report) -> DataFrame:
     )
 
 
+def _is_record_of(tables: Iterable[str]) -> Column:
+    file_names = [LAYOUTS[table].file_name for table in tables]
+    return F.col("file_name").isin(file_names) & ~F.col("malformed")
+
+
 def _archived_lines(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     return parse_lines(CSV_LINES.read(spark, data_dir), list(LAYOUTS.values()), strict)
 

@@ -54,7 +54,7 @@ def pay_rank_in_department(spark: SparkSession, data_dir: str) -> DataFrame:
     paid = materialize(paid.select("employee_id", "department_id", "salary"))
     # Every salary is ranked twice in one sort: in its department, and in the null one of all.
     circles = paid.withColumn("department_id", F.explode(F.array("department_id", F.lit(None))))
-    ranks = value_ranks(circles, ["department_id"], "salary", descending=True)
+    ranks = materialize(value_ranks(circles, ["department_id"], "salary", descending=True))
     rank, everyone = F.col("rows_before") + 1, F.col("department_id").isNull()
     in_company = ranks.where(everyone).select("salary", rank.alias("company_rank"))
     levels = ranks.where(~everyone).select("department_id", "salary", rank.alias("department_rank"))
