@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.literals import empty_table, literal_table
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, materialize_as_parquet
 
 # A chain with at most this many moves has a matrix of at most 32 MB, which is solved directly.
 DIRECT_SOLVE_MOVES = 2_000
@@ -43,7 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simple_graph(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return materialize(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    # A checkpoint would keep the estimated size, which every pass cubes until planning stalls.
+    return materialize_as_parquet(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:

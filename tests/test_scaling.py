@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import temporal
+from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import salted_lookup_join, with_group_totals
 from tallyhouse.operators.ordered import with_previous, with_running
 from tallyhouse.plans.shop.tier_summary import transaction_summary
@@ -67,6 +68,12 @@ def test_joins_on_time_do_not_pair_the_rows_of_a_key(spark):
     assert latest.where("found = id - 1").count() == 99_999
 
 
+def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
+    chain = spark.range(50_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    (component,) = connected_components(chain).groupBy("component").count().collect()
+    assert component["count"] == 50_001
+
+
 def test_tenure_filter_and_projection_reach_the_scan(spark, sample_dir):
     plan = plan_of(questions.long_tenure_employees(spark, sample_dir))
     assert "LessThanOrEqual(hire_date,2019-04-06)" in plan
