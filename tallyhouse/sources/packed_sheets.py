@@ -4,6 +4,8 @@ The input has a row per cell: ``cell_id``, ``workbook``, ``sheet_name``, ``row_n
 Row 1 of a sheet is its header. Cells are split at every comma; quotes are plain text.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +108,7 @@ def _judge_sheets(cells: DataFrame) -> DataFrame:
     """One row per sheet with its ``header`` names and its ``refusal``, null if it is sound."""
     header_cell = F.min_by("cell", F.when(F.col("row_no") == 1, F.col("cell_id")))
     sheets = cells.groupBy(*_SHEET).agg(
-        _split(F.lower(header_cell)).alias("header"),
+        _split(_lower(header_cell)).alias("header"),
         F.max(F.size(_split(F.col("cell")))).alias("widest_row"),
     )
     width = F.size("header")
@@ -147,6 +149,12 @@ def _unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumn("_fields", _split(F.col("cell"))).select(*origin, *map(field, columns))
 
 
+def _lower(text: Column) -> Column:
+    """Lower case. Spark takes seconds to load its Unicode case tables, so ASCII goes without."""
+    plain = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), plain).otherwise(F.lower(text))
+
+
 def _split(cell: Column) -> Column:
     return F.split(cell, ",", -1)
 
