@@ -14,7 +14,6 @@ import json
 import math
 import re
 from functools import cached_property
-from pathlib import Path
 
 import ahocorasick
 import numpy as np
@@ -26,7 +25,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.batches import streamed_function, struct_of
 from tallyhouse.llm.columns import text_or_empty, with_fields
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tokens import TOKEN_ID, TOKEN_SLICE_BYTES, WordMemo
+from tallyhouse.llm.tokens import TOKEN_ID, TOKEN_SLICE_BYTES, TextEncoder, WordMemo
 from tallyhouse.llm.words import python_strings
 
 REMEMBERED_PAIRS = 1 << 19
@@ -118,7 +117,7 @@ class BacktrackingEncoder:
         return False
 
 
-class BytePairCodec:
+class BytePairCodec(TextEncoder):
     """A byte-level BPE vocabulary in the file format of ``tokenizers``, with the same results.
 
     Only the split into words is left to that library, so that both agree on what a letter is.
@@ -126,7 +125,7 @@ class BytePairCodec:
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        super().__init__(path)
         if not _is_plain_byte_level(json.loads(self._definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 

@@ -105,6 +105,13 @@ class Vocabulary:
                 odds /= (odds @ _ONES)[:, None]
                 yield batch, rows, odds, (np.arange(len(outcome)), outcome)
 
+    def log_chance_per_count(self, weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """For each token, the log10 of its probability divided by its count plus one."""
+        result = -self.log_output_mass[tokens.rank]
+        for batch, _, probabilities, true in self.decisions(weights, tokens):
+            result[batch] += np.log10(probabilities[true], dtype=np.float64)
+        return result
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -178,7 +185,7 @@ class LanguageModel:
         rare = (
             lookup_join(rare_tokens, self.counts, ["hash"])
             .groupBy("row")
-            .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("log_counts"))
+            .agg(F.count("*").alias("known"), F.expr("sum(log10(count + 1))").alias("log_counts"))
         )
         return scored.join(rare, "row", "left").select(
             *(F.col(f"other_{at}").alias(name) for at, name in enumerate(others)),
@@ -191,16 +198,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _score_texts(vocabulary: Vocabulary, weights: np.ndarray, texts: pa.Array) -> pa.StructArray:
-    """A token's log probability is that of its smoothed count plus a part that the context sets."""
+    """All of each text's score but the counts of its ``rare`` words."""
     tokens = vocabulary.read(texts)
-    context = -vocabulary.log_output_mass[tokens.rank]
-    for batch, _, probabilities, true in vocabulary.decisions(weights, tokens):
-        context[batch] += np.log10(probabilities[true], dtype=np.float64)
     hashes = tokens.hashes._replace(values=tokens.hashes.values.view(np.int64))
     return struct_of(
         n_tokens=hashes.sizes,
         counted=hashes.sums(vocabulary.log_count[tokens.rank], np.float64),
-        context=hashes.sums(context, np.float64),
+        context=hashes.sums(vocabulary.log_chance_per_count(weights, tokens), np.float64),
         rare=hashes.where(tokens.rank < 0).to_lists(),
     )
 

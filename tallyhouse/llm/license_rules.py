@@ -35,8 +35,8 @@ CLAUSES = {
     "BSD_BINARY": "redistributions in binary form must reproduce the",
     "BSD_ADVERTISING": "all advertising materials mentioning features or use of this software",
     "BSD_ENDORSEMENT": "be used to endorse or promote products derived from this software",
-    "ISC_GRANT": "distribute this software for any purpose with or without fee .{0,20}provided that",
-    "ZERO_BSD_GRANT": "distribute this software for any purpose with or without fee is hereby",
+    "ISC_GRANT": "software for any purpose with or without fee .{0,20}provided that",
+    "ZERO_BSD_GRANT": "software for any purpose with or without fee is hereby granted",
     "ZLIB_GRANT": "permission is granted to anyone to use this software for any purpose",
     "ZLIB_ORIGIN": "the origin of this software must not be misrepresented",
     "ZLIB_ALTERED": "altered source versions must be plainly marked as such",
@@ -57,6 +57,8 @@ GRANT = (
     r"(?:\w+ ){0,3}under\b|\bunder the terms of\b|\bspdx license identifier\b|^licensed?\b"
     r"|\b(?:governed by|subject to the terms of) .{0,40}license"
 )
+# A grant in these words is of some licence, even if its name is not known.
+EXPRESS_GRANT = r"\blicensed (?:\w+ ){0,3}under\b|\bunder .{0,80}\blicense\b|\bspdx license\b"
 DENIAL = r"\b(?:not|never|no longer|isn t|cannot) (?:\w+ ){0,2}under\b"
 
 
@@ -112,7 +114,8 @@ def _creative_commons_names() -> dict[str, tuple[str, str]]:
 # Licences that one sentence can grant by name, with their category. Longer names come first.
 NAMES = {
     "MIT-0": (PERMISSIVE, "mit 0|mit no attribution"),
-    "MIT": (PERMISSIVE, "(?:the|an|under|identifier|license|or|and) mit(?! 0| no attr)|mit license"),
+    # On its own, "mit" is a common German word.
+    "MIT": (PERMISSIVE, "(?:the|under|identifier|license|or|and) mit(?! 0| no attr)|mit license"),
     "Apache-2.0": (PERMISSIVE, f"apache (?:software )?(?:license )?{_version('2.0')}"),
     "Apache-1.1": (PERMISSIVE, f"apache (?:software )?(?:license )?{_version('1.1')}"),
     "Apache": (PERMISSIVE, "apache (?:software )?license"),

@@ -17,6 +17,7 @@ from tallyhouse.llm.license_rules import (
     CLAUSES,
     CUES,
     DENIAL,
+    EXPRESS_GRANT,
     GRANT,
     NAMES,
     RULES,
@@ -55,10 +56,11 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = R
 
     def findings(sentences: Column, licenses: Column) -> Column:
         strictest = F.array_max(F.transform(licenses, lambda name: strictness_of[name]))
+        category = F.get(F.lit(list(CATEGORIES)), strictest)
         otherwise = F.when(F.size(sentences) > 0, "unknown").otherwise("none")
         return F.struct(
             licenses.alias("licenses"),
-            F.coalesce(F.lit(list(CATEGORIES))[strictest], otherwise).alias("license_category"),
+            F.coalesce(category, otherwise).alias("license_category"),
             sentences.alias("license_sentences"),
         )
 
@@ -114,9 +116,9 @@ def _identify(sentence: Column) -> Column:
     clauses = F.filter(F.array(clause), lambda name: name.isNotNull())
     patterns = [(name, pattern) for name, (_, pattern) in NAMES.items()]
     named = _matches_by_name(sentence, patterns, before=r"\b", after="(?![^ ])")
+    unknown = F.when(sentence.rlike(EXPRESS_GRANT), F.lit([UNKNOWN_SENTENCE])).otherwise(F.array())
     granted = _let(
-        F.concat(clauses, named),
-        lambda found: F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN_SENTENCE])),
+        F.concat(clauses, named), lambda found: F.when(F.size(found) > 0, found).otherwise(unknown)
     )
     is_grant = sentence.rlike(GRANT) & ~sentence.rlike(DENIAL)
     return F.when(is_grant, granted).otherwise(clauses)

@@ -1,10 +1,10 @@
 """Turn batches of texts into token ids, working out each distinct word only once."""
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
 from pathlib import Path
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,16 @@ REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 1024
 
 
-class TextEncoder(Protocol):
-    """A tokenizer that can be sent to the executors."""
+class TextEncoder(ABC):
+    """A tokenizer made from a file. Executors get the file's content, and need not see the path."""
 
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+
+    def __getstate__(self) -> dict:
+        return {"_definition": self._definition}
+
+    @abstractmethod
     def encode(self, texts: pa.StringArray) -> Ragged:
         """The ids of each text, of the type ``TOKEN_ID``."""
 
@@ -76,14 +83,14 @@ class WordMemo:
         return places
 
 
-class WordTokenizer:
+class WordTokenizer(TextEncoder):
     """A ``tokenizers`` file that drops white space, so that words can be encoded one by one.
 
     The ids are those of the library without added special tokens, truncation or padding.
     """
 
     def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
+        super().__init__(path)
         library = self._load()
         whole, apart = _encode_each(library, [" a\tb \n c "]), _encode_each(library, [*"abc"])
         if not np.array_equal(whole.values, apart.values):
