@@ -13,6 +13,7 @@ gives an empty result, and other columns are kept unless a result column has the
 import json
 import math
 import re
+from collections.abc import Callable
 from functools import cached_property
 
 import ahocorasick
@@ -25,7 +26,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.batches import streamed_function, struct_of
 from tallyhouse.llm.columns import text_or_empty, with_fields
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.tokens import TOKEN_ID, TOKEN_SLICE_BYTES, TextEncoder, WordMemo
+from tallyhouse.llm.tokens import TOKEN_ID, TOKEN_SLICE_BYTES, TextEncoder
 from tallyhouse.llm.words import python_strings
 
 REMEMBERED_PAIRS = 1 << 19
@@ -34,10 +35,6 @@ _NO_TOKEN = -1
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 _SHOWN_TO_BYTE = {0x100 + place: byte for place, byte in enumerate(_HIDDEN_BYTES)}
-# The last two bytes of each white space character beyond ASCII.
-_WIDE_SPACE_ENDS = [
-    int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()
-]
 
 
 class BacktrackingEncoder:
@@ -129,14 +126,6 @@ class BytePairCodec(TextEncoder):
         if not _is_plain_byte_level(json.loads(self._definition)):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
-    def encode(self, texts: pa.StringArray) -> Ragged:
-        """The ids of each text."""
-        data, text_bounds = Ragged.from_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[_starts_of_white_space(data)] = is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        return self._memo.encode(Ragged(data, cuts).to_bytes(), np.searchsorted(cuts, text_bounds))
-
     def decode(self, ids: Ragged) -> pa.StringArray:
         """The text of each list of ids. Unknown ids are skipped, and broken UTF-8 is U+FFFD."""
         unknown = len(self._spellings) - 1
@@ -154,8 +143,7 @@ class BytePairCodec(TextEncoder):
         spellings |= {one["id"]: one["content"].encode() for one in definition["added_tokens"]}
         return pa.array([spellings.get(token, b"") for token in range(max(spellings) + 2)])
 
-    @cached_property
-    def _memo(self) -> WordMemo:
+    def _word_encoder(self) -> Callable[[list[str]], Ragged]:
         definition = json.loads(self._definition)
         model = definition["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
@@ -175,15 +163,7 @@ class BytePairCodec(TextEncoder):
                         ids += encode_word(word)
             return ids
 
-        return WordMemo(lambda chunks: Ragged.of(list(map(encode_chunk, chunks)), TOKEN_ID))
-
-
-def _starts_of_white_space(data: np.ndarray) -> np.ndarray:
-    """Where ASCII white space follows something that is not white space. No token spans there."""
-    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    starts = np.flatnonzero(blank[2:] & ~blank[1:-1]) + 2
-    before = data[starts - 2].astype(np.int32) << 8 | data[starts - 1]
-    return starts[~np.isin(before, _WIDE_SPACE_ENDS)]
+        return lambda chunks: Ragged.of(list(map(encode_chunk, chunks)), TOKEN_ID)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -198,7 +178,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            one["single_word"] or one["lstrip"] or one["rstrip"] or re.search(r"\s", one["content"])
+            one["single_word"] or one["lstrip"] or one["rstrip"]
             for one in definition["added_tokens"]
         )
     )

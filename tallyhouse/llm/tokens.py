@@ -1,6 +1,8 @@
 """Turn batches of texts into token ids, working out each distinct word only once."""
 
+import json
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from functools import cached_property, partial
@@ -18,22 +20,14 @@ from tallyhouse.llm.words import python_strings
 TOKEN_ID = np.dtype("<u4")
 # Each slice of text pays for one pass over the remembered words, so slices are large.
 TOKEN_SLICE_BYTES = 6 << 20
-REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 1024
-
-
-class TextEncoder(ABC):
-    """A tokenizer made from a file. Executors get the file's content, and need not see the path."""
-
-    def __init__(self, path: str):
-        self._definition = Path(path).read_text(encoding="utf-8")
-
-    def __getstate__(self) -> dict:
-        return {"_definition": self._definition}
-
-    @abstractmethod
-    def encode(self, texts: pa.StringArray) -> Ragged:
-        """The ids of each text, of the type ``TOKEN_ID``."""
+REMEMBERED_BYTES = 64 << 20
+# Punctuation that is cut off an ASCII letter, so that a word is the same at the end of a clause.
+CLAUSE_ENDS = ".,"
+_WORDS_PER_CALL, _WORDS_PER_TEXT = 4096, 64
+# The last two bytes of each white space character beyond ASCII.
+_WIDE_SPACE_ENDS = [
+    int.from_bytes(chr(point).encode()[-2:]) for point in range(128, 0x3001) if chr(point).isspace()
+]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -83,8 +77,55 @@ class WordMemo:
         return places
 
 
+class TextEncoder(ABC):
+    """A tokenizer made from a file. Executors get the file's content, and need not see the path.
+
+    No token may reach across a place that ``word_starts`` names.
+    """
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+        added = [token["content"] for token in json.loads(self._definition)["added_tokens"]]
+        if any(re.search(rf"[\s{CLAUSE_ENDS}]", content) for content in added):
+            raise ValueError(f"{path} has added tokens that span words")
+
+    def __getstate__(self) -> dict:
+        return {"_definition": self._definition}
+
+    def encode(self, texts: pa.StringArray) -> Ragged:
+        """The ids of each text, of the type ``TOKEN_ID``."""
+        data, text_bounds = Ragged.from_bytes(texts)
+        is_cut = word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        return self._memo.encode(Ragged(data, cuts).to_bytes(), np.searchsorted(cuts, text_bounds))
+
+    @abstractmethod
+    def _word_encoder(self) -> Callable[[list[str]], Ragged]:
+        """Build the function that gives the ids of words, each with the white space before it."""
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._word_encoder())
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks where ASCII white space follows other text, or one of ``CLAUSE_ENDS`` an ASCII letter.
+
+    There is one entry per byte, and one for the end.
+    """
+    is_start = np.zeros(len(data) + 1, bool)
+    is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    is_start[1:-1] = is_letter & np.any([data[1:] == ord(end) for end in CLAUSE_ENDS], axis=0)
+    blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    starts = np.flatnonzero(blank[2:] & ~blank[1:-1]) + 2
+    before = data[starts - 2].astype(np.int32) << 8 | data[starts - 1]
+    is_start[starts[~np.isin(before, _WIDE_SPACE_ENDS)]] = True
+    return is_start
+
+
 class WordTokenizer(TextEncoder):
-    """A ``tokenizers`` file that drops white space, so that words can be encoded one by one.
+    """A ``tokenizers`` file that drops white space and sets punctuation apart from letters.
 
     The ids are those of the library without added special tokens, truncation or padding.
     """
@@ -92,20 +133,14 @@ class WordTokenizer(TextEncoder):
     def __init__(self, path: str):
         super().__init__(path)
         library = self._load()
-        whole, apart = _encode_each(library, [" a\tb \n c "]), _encode_each(library, [*"abc"])
+        whole, apart = (_encode_each(library, texts) for texts in ([" a,\tb.c \n"], [*"a,b.c"]))
         if not np.array_equal(whole.values, apart.values):
-            raise ValueError(f"{path} encodes white space; use BytePairCodec for such a file")
-
-    def encode(self, texts: pa.StringArray) -> Ragged:
-        """The ids of each text."""
-        words = pc.ascii_split_whitespace(texts)
-        return self._memo.encode(words.flatten(), words.offsets.to_numpy())
+            raise ValueError(f"{path} does not split at white space and punctuation")
 
-    @cached_property
-    def _memo(self) -> WordMemo:
+    def _word_encoder(self) -> Callable[[list[str]], Ragged]:
         # Spark gives a task one core, so the library must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        return WordMemo(partial(_encode_words, self._load()))
+        return partial(_encode_words, self._load())
 
     def _load(self) -> Tokenizer:
         library = Tokenizer.from_str(self._definition)
@@ -115,8 +150,10 @@ class WordTokenizer(TextEncoder):
 
 
 def _encode_words(library: Tokenizer, words: list[str]) -> Ragged:
-    """Encode the words as one text with a marker after each, which takes half the time."""
-    marker, marked = _encode_each(library, ["\0", " \0 ".join(words) + " \0"]).lists()
+    """Encode many words to a text, with a marker after each, which takes half the time."""
+    starts = range(0, len(words), _WORDS_PER_TEXT)
+    texts = [" \0 ".join([*words[start : start + _WORDS_PER_TEXT], ""]) for start in starts]
+    marker, marked = _encode_each(library, ["\0"]).values, _encode_each(library, texts).values
     is_marker = np.isin(marked, marker)
     if len(marker) != 1 or is_marker.sum() != len(words):
         return _encode_each(library, words)
