@@ -29,11 +29,11 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize_as_parquet
 
 # The number of classes, and of output weights within a class.
-WIDTH = 32
+WIDTH = 16
 FREQUENT_WORDS = 1 << 18
-WEIGHT_ROWS = 1 << 16
+WEIGHT_ROWS = 1 << 17
 TRAINING_PHASES = 3
-LEARNING_RATE = 0.3
+LEARNING_RATE = 0.35
 BATCH_TOKENS = 2048
 
 # No word has these hashes, but for a chance of 2^-63.
@@ -215,7 +215,7 @@ def descend(
     """Train ``weights`` in place by AdaGrad. Returns each row's sum of squared gradients."""
     evidence = np.zeros(len(weights))
     # Seen as complex numbers, the weights are added to two at a time.
-    pairs, columns = weights.ravel().view(np.complex64), np.arange(WIDTH // 2)
+    columns = weights.view(np.complex64).T
     for some in texts:
         for _, rows, gradient, true in vocabulary.decisions(weights, vocabulary.read(some)):
             gradient[true] -= 1
@@ -223,10 +223,9 @@ def descend(
             np.add.at(evidence, rows.ravel(), np.tile(gradient**2 @ _ONES, len(rows)).astype(float))
             after = evidence[rows]
             # The second term damps a row that many tokens of one batch all push at once.
-            steps = (-1 / (np.sqrt(1 + after) / rate + after - before)).astype(np.float32)
-            for own_rows, own_steps in zip(rows, steps):
-                changes = (gradient * own_steps[:, None]).ravel().view(np.complex64)
-                np.add.at(pairs, (own_rows[:, None] * len(columns) + columns).ravel(), changes)
+            steps = (-1 / (np.sqrt(1 + after) / rate + after - before)).astype(np.complex64)
+            for column, slopes in zip(columns, gradient.view(np.complex64).T.copy()):
+                np.add.at(column, rows.ravel(), (slopes * steps).ravel())
     return evidence
 
 
