@@ -5,8 +5,9 @@ of their vectors. That lets the model learn what no sum of weights can, such as
 harmless alone and toxic beside the name of a group.
 
 Terms are the words of a text and their first few letters, so that one inflected form teaches the
-others. Spark picks the terms that bear most on the label; the machine is then fitted on a bounded
-sample of labelled rows and applied to any number of documents without a shuffle.
+others. Each gives two inputs: whether a text has it, and how densely. Spark picks the terms that
+bear most on the label; the machine is then fitted on a bounded sample of labelled rows and applied
+to any number of documents without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -30,10 +31,12 @@ MAX_EXAMPLES = 40_000
 MAX_TERMS = 1024
 FACTORS = 8
 STEM_LETTERS = range(3, 8)
-_STEPS, _BATCH = 1200, 256
+# A term is as dense as it can be if it comes once in so many words, plus once.
+DENSE_EVERY = 100
+_STEPS, _BATCH = 800, 256
 _WEIGHT_RATE, _FACTOR_RATE = 1.0, 0.2
 # What a unit of weight, or of a vector's length, must gain in log likelihood to be worth having.
-_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.5, 4.0
+_WEIGHT_PENALTY, _FACTOR_PENALTY = 0.3, 4.0
 
 
 def hashed_terms(texts: pa.StringArray) -> Iterator[Ragged]:
@@ -55,28 +58,34 @@ def hashed_terms(texts: pa.StringArray) -> Iterator[Ragged]:
         yield Ragged(totals[longer + letters - 1] - totals[longer - 1] + 1, bounds)
 
 
-def _presence(terms: pd.Index, texts: pa.StringArray) -> np.ndarray:
-    """Whether each text has each of the terms."""
-    present = np.zeros((len(texts), len(terms)), bool)
-    for hashes in hashed_terms(texts):
+def _densities(terms: pd.Index, texts: pa.StringArray) -> np.ndarray:
+    """A byte per text and term, from 0 if the term is absent to 255 if it is dense."""
+    counts, found_terms = np.zeros((len(texts), len(terms)), np.float32), list(hashed_terms(texts))
+    for hashes in found_terms:
         numbers = terms.get_indexer(hashes.values)
         found = np.flatnonzero(numbers >= 0)
-        present[np.searchsorted(hashes.bounds, found, "right") - 1, numbers[found]] = True
-    return present
+        cells = (np.searchsorted(hashes.bounds, found, "right") - 1) * len(terms) + numbers[found]
+        np.add.at(counts.ravel(), cells, np.float32(1))
+    counts *= 255 / (found_terms[0].sizes[:, None] / DENSE_EVERY + 1)
+    return np.ceil(counts).clip(max=255).astype(np.uint8)
+
+
+def _inputs(densities: np.ndarray) -> np.ndarray:
+    return np.hstack([densities > 0, densities / np.float32(255)])
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """A logistic model of binary inputs with a weight for every pair, kept as ``factors``."""
+    """A logistic model with a weight for every pair of inputs too, kept as ``factors``."""
 
     bias: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, packed: np.ndarray, labels: np.ndarray, inputs: int, factors: int) -> Self:
-        """Fit rows of packed bits by proximal AdaGrad, which leaves useless parameters at zero."""
-        random = np.random.default_rng(0)
+    def fit(cls, densities: np.ndarray, labels: np.ndarray, factors: int) -> Self:
+        """Fit by proximal AdaGrad, which leaves useless parameters at zero."""
+        random, inputs = np.random.default_rng(0), 2 * densities.shape[1]
         odds = (labels.sum() + 0.1) / ((1 - labels).sum() + 0.9)
         machine = cls(
             np.log([[odds]], dtype=np.float32),
@@ -89,8 +98,7 @@ class FactorizationMachine:
         squares = [np.full((len(values), 1), 1e-3, np.float32) for values in parameters]
         order = np.resize(random.permutation(len(labels)), (_STEPS, min(_BATCH, len(labels))))
         for rows in order if len(labels) else ():
-            present = np.unpackbits(packed[rows], axis=1, count=inputs).astype(np.float32)
-            gradients = machine._gradients(present, labels[rows])
+            gradients = machine._gradients(_inputs(densities[rows]), labels[rows])
             for values, gradient, seen, rate, penalty in zip(
                 parameters, gradients, squares, rates, penalties
             ):
@@ -101,17 +109,17 @@ class FactorizationMachine:
                 values *= np.maximum(0, 1 - step * penalty / len(labels) / length)
         return machine
 
-    def probabilities(self, present: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of zeros and ones."""
+    def probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each row of inputs."""
         # Half the square of the vectors' sum holds each pair once, and half of each own square.
         alone = self.weights[:, 0] - np.square(self.factors).sum(axis=1) / 2
-        together = np.square(present @ self.factors).sum(axis=1) / 2
-        return (1 + np.tanh((self.bias[0] + present @ alone + together) / 2)) / 2
+        together = np.square(inputs @ self.factors).sum(axis=1) / 2
+        return (1 + np.tanh((self.bias[0] + inputs @ alone + together) / 2)) / 2
 
-    def _gradients(self, present: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        errors = (self.probabilities(present) - labels)[:, None] / len(labels)
-        by_input = present.T @ errors
-        by_factor = present.T @ (errors * (present @ self.factors)) - by_input * self.factors
+    def _gradients(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        errors = (self.probabilities(inputs) - labels)[:, None] / len(labels)
+        by_input = inputs.T @ errors
+        by_factor = inputs.T @ (errors * (inputs @ self.factors)) - by_input * self.factors
         return errors.sum(keepdims=True), by_input, by_factor
 
 
@@ -136,7 +144,7 @@ class ToxicityModel:
     ) -> Self:
         """Learn from the whole texts of at most ``max_examples`` labelled ids, picked by hash.
 
-        The fit holds ``max_examples * max_terms`` bits in memory, and does not depend on the
+        The fit holds ``max_examples * max_terms`` bytes in memory, and does not depend on the
         partitioning. Null ids, labels other than 0 and 1, and labels without a document are
         ignored. An id with both labels is toxic, and equal texts with one label count once.
         Without any example, every text scores 0.1.
@@ -156,11 +164,10 @@ class ToxicityModel:
             texts.join(F.broadcast(chosen), "doc_id").select("label", "text").distinct()
         )
         terms = _telling_terms(examples, max_terms)
-        width = (len(terms) + 7) // 8
 
         def pack(some: pa.StringArray) -> pa.BinaryArray:
-            bits = np.packbits(_presence(terms, some), axis=1)
-            return Ragged(bits.ravel(), width * np.arange(len(some) + 1)).to_bytes()
+            bounds = len(terms) * np.arange(len(some) + 1)
+            return Ragged(_densities(terms, some).ravel(), bounds).to_bytes()
 
         inputs = text_function(pack, "binary")("text")
         rows = (
@@ -171,16 +178,16 @@ class ToxicityModel:
         )
         packed = np.frombuffer(b"".join(rows["inputs"].to_pylist()), np.uint8)
         outcomes = rows["label"].to_numpy().astype(np.float32)
-        packed = packed.reshape(len(outcomes), width)
-        return cls(terms, FactorizationMachine.fit(packed, outcomes, len(terms), factors))
+        densities = packed.reshape(len(outcomes), len(terms))
+        return cls(terms, FactorizationMachine.fit(densities, outcomes, factors))
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance that each whole text is toxic; a null or empty one has that of no terms."""
 
         def probabilities(texts: pa.StringArray) -> pa.DoubleArray:
-            present = _presence(self.terms, texts)
-            parts = np.split(present, range(_BATCH, len(present), _BATCH))
-            return pa.array(np.hstack([self.machine.probabilities(1.0 * part) for part in parts]))
+            parts = (texts[start : start + _BATCH] for start in range(0, len(texts), _BATCH))
+            inputs = (_inputs(_densities(self.terms, part)).astype(float) for part in parts)
+            return pa.array(np.hstack(list(map(self.machine.probabilities, inputs))).round(12))
 
         return text_function(probabilities, "double")(text)
 

@@ -49,9 +49,9 @@ def test_wrong_labels_do_not_teach_a_language(filters):
 
 
 def test_hits_by_chance_in_crowded_filters_are_taken_off(training):
-    crowded = LanguageFilters.fit(training, cells=1024)
-    assert crowded.false_positive_rates.min() > 0.3
-    assert abs(crowded.known_shares(pa.array([GREEK]))).max() < 0.25
+    crowded = LanguageFilters.fit(training, cells=4096)
+    assert crowded.false_positive_rates.min() > 0.15
+    assert abs(crowded.known_shares(pa.array([GREEK]))).max() < 0.1
     texts = pa.array([prose(500, 50, language) for language in crowded.languages])
     assert crowded.known_shares(texts).argmax(axis=0).tolist() == [0, 1, 2]
 
