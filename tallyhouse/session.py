@@ -1,6 +1,7 @@
 """The Spark session, and the shared storage that jobs use for intermediate results."""
 
-import tempfile
+import os
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 CONCURRENT_JOBS = 8
+SCRATCH_VARIABLE = "TALLYHOUSE_SCRATCH"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,14 +41,17 @@ def build_session(
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out, and name a folder in the environment
+    variable ``TALLYHOUSE_SCRATCH`` instead.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if folder is None and re.fullmatch(r"local(\[.*])?", context.master):
+            folder = os.environ.get(SCRATCH_VARIABLE)
+        if folder is None:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

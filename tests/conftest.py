@@ -1,10 +1,12 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from tallyhouse.session import build_session
+from tallyhouse.sources.database import Database
 from tests.awkward_data import awkward_tables
 from tests.support import write_data_dir
 
@@ -21,12 +23,14 @@ def tiny_slices(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     return build_session(
         "tallyhouse-tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
             "spark.sql.shuffle.partitions": "8",
             # Small tables must still span several partitions, or no seam between them is tested.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512",
@@ -38,14 +42,20 @@ def spark():
     )
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -61,3 +71,11 @@ def awkward_dir(tmp_path_factory, awkward_rows) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An in-memory database inside the Spark process."""
+    quiet = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
+    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)

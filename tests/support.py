@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,6 +22,10 @@ SCHEMAS = {
     "hr_csv_lines": "line_id int64, delivery string, file_name string, line_no int64, line string",
     "sheet_cells": "cell_id int64, workbook string, sheet_name string, row_no int64, cell string",
     "shop_users": f"row_pos int64, {_ACCOUNT}",
+    "app_users": f"row_pos int64, {_ACCOUNT}",
+    "account_reviews": "review_id int64, user_id int64, other_user_id int64, same_person bool, "
+    "reviewed_at timestamp[us]",
+    "fraud_reports": "report_id int64, transaction_id string, reported_at timestamp[us]",
     "user_extracts": f"row_pos int64, extract_date date32, {_ACCOUNT}",
     "shop_transactions": "row_pos int64, transaction_id string, user_id string, "
     "transaction_amount string, transaction_time string, arrived_at timestamp[us]",
@@ -63,6 +67,21 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return literal_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def insert_rows(spark: SparkSession, url: str, table: str, columns: str, rows: list[tuple]) -> None:
+    """Add rows to a database table, which is made if need be. Columns without a type are text."""
+    typed = (f"{column} VARCHAR(9999)".split()[:2] for column in columns.split(", "))
+    definitions = ", ".join(f'"{name}" {kind}' for name, kind in typed)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        if not connection.getMetaData().getTables(None, None, table.upper(), None).next():
+            connection.createStatement().execute(f"CREATE TABLE {table} ({definitions})")
+        for row in rows:
+            places = ", ".join("?" * len(row))
+            statement = connection.prepareStatement(f"INSERT INTO {table} VALUES ({places})")
+            for place, value in enumerate(row, 1):
+                statement.setString(place, None if value is None else str(value))
+            statement.execute()
+
+
 def bag(rows: DataFrame | list[tuple]) -> Counter:
     """Rows without their order."""
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
