@@ -1,15 +1,15 @@
 """Connected components and absorbing Markov chains over tables of edges."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import or_zero
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.literals import empty_table, literal_table
-from tallyhouse.session import materialize, materialize_as_parquet
+from tallyhouse.session import materialize_as_parquet
 
-# A chain with at most this many moves has a matrix of at most 32 MB, which is solved directly.
-DIRECT_SOLVE_MOVES = 2_000
+STEPS_PER_PASS = 8
 TOLERANCE = 1e-12
 
 
@@ -52,50 +52,80 @@ def _relabel(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def chance_of_reaching(
-    moves: DataFrame, goal: str, direct_solve_moves: int = DIRECT_SOLVE_MOVES
-) -> DataFrame:
+def chance_of_reaching(moves: DataFrame, goal: str) -> DataFrame:
     """The ``probability`` that a Markov chain ever gets from a ``state`` to ``goal``.
 
     ``moves`` has one row per ``source``, ``target`` and their ``chance``. What a state's chances
     lack of 1 is its chance to stop, and the chain must stop sooner or later from every state.
     States that cannot reach the goal are left out.
+
+    The chances of arriving in exactly 1, 2, 3... moves are added up until the next add nothing.
+    Each stored pass takes several such steps, and then leaps to the limit that they point to
+    (reduced rank extrapolation), so a chain that lingers needs few passes all the same.
     """
-    moves = moves.where(F.col("source") != goal).select("source", "target", "chance")
-    few = moves.take(direct_solve_moves + 1)
-    known = _solve_directly(few, goal) if len(few) <= direct_solve_moves else {goal: 1.0}
-    rows = [{"state": state, "probability": value} for state, value in known.items()]
-    reached = literal_table(moves.sparkSession, rows, "state string, probability double")
-    return reached if len(few) <= direct_solve_moves else _spread_backwards(moves, reached)
-
-
-def _solve_directly(moves: list[Row], goal: str) -> dict[str, float]:
-    reaching = {goal}
-    while more := {move.source for move in moves if move.target in reaching} - reaching:
-        reaching |= more
-    place = {state: index for index, state in enumerate(sorted(reaching))}
-    system = np.eye(len(place))
-    arrival = system[place[goal]].copy()
-    for source, target, chance in moves:
-        if target in place:
-            system[place[source], place[target]] -= chance
-    solution = np.linalg.solve(system, arrival).clip(0, 1)
-    return {**dict(zip(place, solution.tolist())), goal: 1.0}
-
-
-def _spread_backwards(moves: DataFrame, at_goal: DataFrame) -> DataFrame:
-    """Add up the chances of arriving in exactly 1, 2, 3... moves until the next add nothing."""
-    moves = materialize(moves)
-    totals = at_goal.withColumn("latest", F.col("probability"))
-    while not totals.where(F.col("latest") > TOLERANCE).isEmpty():
-        frontier = totals.select(F.col("state").alias("target"), "latest").dropna()
-        gain = F.col("chance") * F.col("latest")
-        longer = lookup_join(moves, frontier, ["target"]).select(
-            F.col("source").alias("state"), gain.alias("probability"), gain.alias("latest")
-        )
-        totals = materialize(
-            union_all([totals.drop("latest"), longer])
-            .groupBy("state")
-            .agg(F.sum("probability").alias("probability"), F.sum("latest").alias("latest"))
+    moves = materialize_as_parquet(_without_loops(moves, goal))
+    start = [{"state": goal, "probability": 0.0, "gain_0": 1.0}]
+    schema = "state string, probability double, gain_0 double"
+    reached, least_gain = literal_table(moves.sparkSession, start, schema), 1.0
+    gains = [F.col(f"gain_{step}") for step in range(STEPS_PER_PASS + 1)]
+    while True:
+        for step in range(STEPS_PER_PASS):
+            reached = _step_back(moves, reached, step)
+        reached = materialize_as_parquet(reached)
+        products = reached.agg(*(F.sum(one * other) for one in gains for other in gains)).first()
+        weights, gain = _extrapolation(np.reshape(products, (len(gains), -1)), least_gain)
+        # The sum of the first n gains lacks what follows from the next, and so does any blend.
+        added = _blend(gains, 1 - np.cumsum(weights))
+        reached = reached.select("state", F.col("probability") + added, _blend(gains, weights))
+        reached, least_gain = reached.toDF("state", "probability", "gain_0"), min(gain, least_gain)
+        if gain <= TOLERANCE:
+            probability = F.least(F.greatest("probability", F.lit(0.0)), F.lit(1.0))
+            probability = F.when(F.col("state") == goal, 1.0).otherwise(probability)
+            return reached.select("state", probability.alias("probability"))
+
+
+def _without_loops(moves: DataFrame, goal: str) -> DataFrame:
+    """The chances given that a state is left, and for each state a move to itself without any."""
+    moves, stays = moves.where(F.col("source") != goal), F.col("source") == F.col("target")
+    leaving = moves.groupBy("source").agg(
+        (1 - or_zero(F.sum(F.when(stays, F.col("chance"))))).alias("leaving")
+    )
+    onward = lookup_join(moves.where(~stays), leaving, ["source"]).selectExpr(
+        "source", "target", "chance / leaving AS chance"
+    )
+    at_goal = literal_table(moves.sparkSession, [{"source": goal}], "source string")
+    states = leaving.select("source").union(at_goal)
+    return union_all([onward, states.withColumn("target", F.col("source"))])
+
+
+def _step_back(moves: DataFrame, reached: DataFrame, step: int) -> DataFrame:
+    """Add the gain of one more move. A state's move to itself carries its other columns along."""
+    is_own = F.col("chance").isNull()
+    return (
+        lookup_join(moves, reached.withColumnRenamed("state", "target"), ["target"])
+        .groupBy(F.col("source").alias("state"))
+        .agg(
+            *(F.sum(F.when(is_own, F.col(name)).otherwise(0)) for name in reached.columns[1:]),
+            F.sum(or_zero("chance") * F.col(f"gain_{step}")),
         )
-    return totals.drop("latest")
+        .toDF(*reached.columns, f"gain_{step + 1}")
+    )
+
+
+def _extrapolation(products: np.ndarray, least_gain: float) -> tuple[np.ndarray, float]:
+    """Weights of sum 1 that blend the gains into the shortest vector, and a bound on its length.
+
+    Unless that halves the shortest so far, all weight goes to the last gain, which is sure to end.
+    """
+    lengths = np.sqrt(np.diag(products))
+    if lengths[-1] > TOLERANCE:
+        # The ridge covers the rounding errors of the products.
+        cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(len(lengths))
+        weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+        if weights.sum() > (least_gain / 2) ** -2:
+            return weights / weights.sum(), weights.sum() ** -0.5
+    return np.eye(len(lengths))[-1], lengths[-1]
+
+
+def _blend(columns: list[Column], weights: np.ndarray) -> Column:
+    return sum(column * weight for column, weight in zip(columns, weights.tolist()))

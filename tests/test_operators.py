@@ -5,6 +5,7 @@ import statistics
 from datetime import datetime, timedelta
 from itertools import pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,16 +140,28 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, chance):
     assert sorted(map(sorted, components.values())) == [[-1, *range(2000, 2200)], sorted(chain)]
 
 
-@pytest.mark.parametrize("direct_solve_moves", [100, 0])
-def test_small_and_large_markov_chains_are_solved_alike(spark, direct_solve_moves):
-    moves = [("a", "b", 0.1), ("a", "goal", 0.5), ("b", "a", 0.05), ("a", "dead end", 0.2)]
-    table = frame(spark, "source string, target string, chance double", [*moves, ("goal", "a", 1)])
+def test_a_markov_chain_with_a_loop_a_cycle_and_a_dead_end(spark):
+    moves = [("a", "b", 0.1), ("a", "goal", 0.5), ("b", "a", 0.005), ("a", "dead end", 0.2)]
+    moves += [("b", "b", 0.9), ("goal", "a", 1), ("dead end", "further", 1)]
+    table = frame(spark, "source string, target string, chance double", moves)
     from_a = 0.5 / (1 - 0.1 * 0.05)
-    assert dict(chance_of_reaching(table, "goal", direct_solve_moves).collect()) == pytest.approx(
+    assert dict(chance_of_reaching(table, "goal").collect()) == pytest.approx(
         {"goal": 1, "a": from_a, "b": 0.05 * from_a}, abs=1e-11
     )
 
 
+def test_a_lingering_chain_of_thousands_of_moves_equals_the_exact_solution(spark):
+    weights = np.random.default_rng(1).random((60, 60))
+    chances = 0.999 * weights / weights.sum(axis=1, keepdims=True)
+    moves = [(str(source), str(target), one) for (source, target), one in np.ndenumerate(chances)]
+    table = frame(spark, "source string, target string, chance double", moves)
+    chances[0] = 0
+    exact = np.linalg.solve(np.eye(60) - chances, np.eye(60)[0])
+    assert dict(chance_of_reaching(table, "0").collect()) == pytest.approx(
+        {str(state): probability for state, probability in enumerate(exact)}, abs=1e-10
+    )
+
+
 @pytest.mark.parametrize("row_id", ["place", None])
 def test_salting_neither_loses_nor_multiplies_rows(spark, chance, row_id):
     rows = [(chance.choice([*KEYS, 100 + place]), place) for place in range(500)]
