@@ -15,7 +15,6 @@ from tallyhouse.session import materialize
 
 # Pay this many times above or below the department's median is taken for a typing error.
 OUTLIER_FACTOR = 5
-LONGEST_SERVICE_YEARS = 50
 
 
 def expected_salary_model(
@@ -28,8 +27,8 @@ def expected_salary_model(
     """
     paid = Workforce.read(spark, data_dir).current_pay()
     paid = materialize(paid.select("employee_id", "department_id", "hire_date", "salary"))
-    years = days_since(F.col("hire_date"), as_of) / DAYS_PER_YEAR
-    years = F.least(F.greatest(years, F.lit(0.0)), F.lit(LONGEST_SERVICE_YEARS))
+    # Someone who has yet to start has no years of service.
+    years = F.greatest(days_since(F.col("hire_date"), as_of) / DAYS_PER_YEAR, F.lit(0.0))
     log_pay = F.log("salary")
     values = {"log_pay": log_pay, "years": years, "early_years": F.log1p(years)}
 

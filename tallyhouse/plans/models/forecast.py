@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +14,9 @@ from tallyhouse.session import materialize
 from tallyhouse.sources.tables import TRANSACTIONS
 
 FORECAST_DAYS = 28
-# A trend needs this many days of history; from fewer it would be extended wildly.
-MIN_TREND_DAYS = 56
+HALF_LIFE_DAYS = 120
+# The ridge on the trend: days vary by about 10 %, and volume seldom grows by over 0.2 % a day.
+TREND_RIDGE = (0.1 / 0.002) ** 2
 
 
 def daily_transactions_forecast(
@@ -23,30 +25,44 @@ def daily_transactions_forecast(
     *,
     start: date = BUSINESS_DATE - timedelta(days=FORECAST_DAYS),
     days: int = FORECAST_DAYS,
-    history_days: int = 182,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast the transactions on each of the next 28 days, beside what then happened.
 
-    A Poisson regression learns the weekday pattern and the trend from the days before ``start``.
+    A Poisson regression learns the weekday pattern and the trend from all days before ``start``,
+    each counting half as much as one ``half_life_days`` later. The shorter the history, the more
+    the trend is shrunk toward none, so that a few days are not extended wildly.
     """
-    counts = (
+    offset = F.col("offset")
+    counts = materialize(
         TRANSACTIONS.read_clean(spark, data_dir)
-        .groupBy(day_of("transaction_time").alias("sales_date"))
+        .groupBy(F.datediff(day_of("transaction_time"), F.lit(start)).alias("offset"))
         .count()
     )
-    offset = F.col("id").cast("int")
-    calendar = spark.range(-history_days, days, numPartitions=1)
+    (opening,) = counts.agg(F.least(F.min(offset), F.lit(0))).first()
+    calendar = spark.range(opening, days, numPartitions=1).selectExpr("int(id) AS offset")
     series = materialize(
-        calendar.withColumn("sales_date", F.date_add(F.lit(start), offset))
-        .join(counts, "sales_date", "left")
-        .withColumn("actual_transactions", or_zero("count"))
+        calendar.join(counts, "offset", "left").withColumns(
+            {"sales_date": F.date_add(F.lit(start), offset), "actual": or_zero("count")}
+        )
     )
-    (opening,) = series.agg(or_zero(F.min(F.when(F.col("count") > 0, offset)))).first()
-    features = {f"weekday_{day}": (F.weekday("sales_date") == day).cast("int") for day in range(6)}
-    if -opening >= MIN_TREND_DAYS:
-        features["trend"] = offset
-    past = series.where(offset.between(opening, -1))
-    model = fit_linear_model(past, features, F.col("actual_transactions"), "poisson")
+    weekdays = {f"weekday_{day}": (F.weekday("sales_date") == day).cast("int") for day in range(6)}
+    past, weight = series.where(offset < 0), F.pow(2, offset / half_life_days)
+    level, trending = (
+        fit_linear_model(past, features, F.col("actual"), "poisson", weight).prediction
+        for features in (weekdays, {**weekdays, "trend": offset})
+    )
+    trust = _trust_in_trend(-opening, half_life_days)
     return series.where(offset >= 0).select(
-        "sales_date", model.prediction.alias("forecast_transactions"), "actual_transactions"
+        "sales_date",
+        (level ** (1 - trust) * trending**trust).alias("forecast_transactions"),
+        F.col("actual").alias("actual_transactions"),
     )
+
+
+def _trust_in_trend(history_days: int, half_life_days: float) -> float:
+    """The share of a fitted trend that is left under the ridge."""
+    ages = np.arange(max(history_days, 1))
+    weights = 0.5 ** (ages / half_life_days)
+    spread = float(weights @ (ages - np.average(ages, weights=weights)) ** 2)
+    return spread / (spread + TREND_RIDGE)
