@@ -22,19 +22,28 @@ Order = Sequence[Column | str]
 Running = tuple[Callable[[Column | str], Column], Column]
 
 
-def with_positions(rows: DataFrame, order: Order) -> DataFrame:
+def in_order(rows: DataFrame, order: Order) -> DataFrame:
     """Add a ``POSITION`` that rises along ``order``, with gaps between partitions.
 
     Rows that tie are sorted by one task, so the order should tell most rows apart. Spark picks new
-    range bounds whenever it plans the shuffle, so the result is stored to keep the positions fixed.
+    range bounds whenever it plans the shuffle, so the positions hold only once they are stored.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranged.withColumn(POSITION, F.monotonically_increasing_id()))
+    return ranged.withColumn(POSITION, F.monotonically_increasing_id())
+
+
+def with_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """The rows ``in_order``, stored."""
+    return materialize(in_order(rows, order))
 
 
 def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> tuple[DataFrame, int]:
     """Number all rows by ``order`` without gaps. Returns them and the next unused number."""
-    placed = with_positions(rows, order)
+    return close_gaps(with_positions(rows, order), name, start)
+
+
+def close_gaps(placed: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
+    """``number_rows`` for rows stored ``in_order``: all of them, or all up to some row."""
     # A position holds its partition's number above a 33-bit count within the partition.
     partition, place = F.shiftright(POSITION, 33).cast("int"), F.col(POSITION) % 2**33
     sizes = dict(placed.groupBy(partition).count().collect())
@@ -42,7 +51,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> tup
     for number in range(max(sizes, default=-1) + 1):
         starts.append(starts[-1] + sizes.get(number, 0))
     first_number = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
-    others = [column for column in rows.columns if column != name]
+    others = [column for column in placed.columns if column != name]
     return placed.select(*others, (first_number + place).alias(name)), starts[-1]
 
 
@@ -90,10 +99,10 @@ def with_previous(
     own_slice = _slice_of(F.col(POSITION))
     # The last row of a slice is lent to the next one.
     slices = F.explode(F.sequence(own_slice, _slice_of(F.col(POSITION) + 1)))
-    in_order = Window.partitionBy(*keys, "_slice").orderBy(POSITION)
+    by_position = Window.partitionBy(*keys, "_slice").orderBy(POSITION)
     return (
         numbered.withColumn("_slice", slices)
-        .withColumn("previous", F.lag(F.struct(*values)).over(in_order))
+        .withColumn("previous", F.lag(F.struct(*values)).over(by_position))
         .where(F.col("_slice") == own_slice)
         .drop("_slice", POSITION)
     )
