@@ -12,6 +12,7 @@ from tallyhouse.functions.sketches import frequent_items
 # A key is salted if it holds at least one in this many rows, so there are at most this many.
 MAX_HOT_KEYS = 50
 SALTS_PER_PARTITION = 4
+LOOKUP_RANGES = 32
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -58,6 +59,22 @@ def matching_rows(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup_join(rows, other.select(*keys).distinct(), keys, "left_semi")
 
 
+def in_ranges_of(rows: DataFrame, column: str) -> Column:
+    """A filter that passes every value that the stored ``rows`` have in a number or text column.
+
+    It lists at most ``LOOKUP_RANGES`` ranges, with gaps between them. Parquet can test those
+    against its statistics, and so skips most of a table that is sorted by the column.
+    """
+    ranges = (
+        rows.select(column)
+        .dropna()
+        .repartitionByRange(LOOKUP_RANGES, column)
+        .groupBy(F.spark_partition_id())
+        .agg(F.min(column), F.max(column))
+    )
+    return any_of(F.col(column).between(lowest, highest) for _, lowest, highest in ranges.collect())
+
+
 def salted_lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import matching_rows
+from tallyhouse.operators.joins import in_ranges_of, matching_rows
 from tallyhouse.operators.ranking import latest_per_key
+from tallyhouse.session import materialize
 from tallyhouse.sources.store import MAX_FOLDERS, Files, TableStore
 
 _VERSION, _DELETED = "_version", "_deleted"
@@ -17,7 +18,8 @@ _VERSION, _DELETED = "_version", "_deleted"
 class KeyedTable:
     """Each upsert adds a folder of changed rows, and a reader takes the newest row of each key.
 
-    An upsert that makes them more than ``max_folders`` folds all into one. Keys are never null.
+    Past ``max_folders``, the small ones are folded together. Files are sorted by the first key, a
+    number or text, so that a lookup reads only the parts near its keys. Keys are never null.
     """
 
     store: TableStore
@@ -30,22 +32,32 @@ class KeyedTable:
         """Whether anything has been published yet."""
         return self.name in self.store.tables
 
-    def read(self) -> DataFrame:
-        """The current rows. While the later folders are small, the first one is not shuffled."""
-        files = self.store.files(self.name)
+    def read(self, files: Files | None = None) -> DataFrame:
+        """The current rows, or those as of a ``write`` that is not published yet.
+
+        While the later folders are small, the first one is not shuffled.
+        """
+        if files is None and not self.exists:
+            raise LookupError(f"No table {self.name} has been published under {self.store.root}")
+        files = files or self.store.files(self.name)
         if len(files.folders) <= 1:
-            return _live(self.store.read(self.name))
+            return _live(self.store.scan(files))
         first = self.store.scan(Files(files.folders[:1], files.schema))
         later = self.store.scan(Files(files.folders[1:], files.schema))
         untouched = first.join(later, list(self.keys), "left_anti")
         return _live(self._newest(later).unionByName(untouched))
 
+    def lookup(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The current rows that agree with any of the stored ``rows`` on some leading ``keys``."""
+        nearby = self.store.read(self.name).where(in_ranges_of(rows, self.keys[0]))
+        return _live(self._newest(matching_rows(nearby, rows, keys)))
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
-        """``rows``, which are read twice, together with the stored rows of the same keys."""
+        """``rows`` together with the stored rows of the same keys."""
         if not self.exists:
             return rows
-        wanted = matching_rows(self.store.read(self.name), rows, self.keys)
-        return rows.unionByName(_live(self._newest(wanted)))
+        rows = materialize(rows)
+        return rows.unionByName(self.lookup(rows, self.keys))
 
     def write(self, rows: DataFrame, deleted: str | None = None) -> Files:
         """The table's files after upserting ``rows``, one per key, ready to be published.
@@ -56,15 +68,20 @@ class KeyedTable:
         changes = rows.withColumns({_VERSION: version, _DELETED: F.lit(False)})
         if deleted:
             changes = changes.withColumn(_DELETED, F.col(deleted)).drop(deleted)
-        added = self.store.write(changes)
-        return self.store.extended(self.name, added, self._newest, self.max_folders)
+        added = self.store.write(changes.sortWithinPartitions(*self.keys))
+        return self.store.extended(self.name, added, self._folded, self.max_folders)
 
     def upsert(self, rows: DataFrame, deleted: str | None = None) -> None:
         """Write and publish an upsert."""
         self.store.publish({self.name: self.write(rows, deleted)})
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, [_VERSION]).where(~F.col(_DELETED))
+        return latest_per_key(rows, self.keys, [_VERSION])
+
+    def _folded(self, rows: DataFrame, is_whole: bool) -> DataFrame:
+        """A deletion must stay on record as long as an older folder may hold its key."""
+        newest = self._newest(rows).where(~(F.col(_DELETED) & is_whole))
+        return newest.orderBy(*self.keys)
 
 
 def _live(rows: DataFrame) -> DataFrame:

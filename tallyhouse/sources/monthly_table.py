@@ -1,13 +1,19 @@
-"""An append-only table kept month by month, so that a lookup opens only the months it needs."""
+"""An append-only table kept month by month, so that a lookup reads only the times it needs."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, month_label
+from tallyhouse.functions.times import day_of, epoch_seconds, month_label
+from tallyhouse.operators.joins import any_of, union_all
 from tallyhouse.sources.store import Files, TableStore
 
+# Spark passes no filter on a time without a zone to Parquet, so the time is stored as a number too.
+_SECOND = "_second"
+
 
 @dataclass(frozen=True)
 class MonthlyTable:
@@ -24,18 +30,29 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(name for name in self.store.tables if name.startswith(self._prefix))
+        months = [name for name in self.store.tables if name.startswith(self._prefix)]
+        return self._scan(months).drop(_SECOND)
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the first to the last time that ``rows`` have on each of their days.
 
-    def months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months in which the times of ``rows`` fall."""
-        months = rows.select(self._month()).distinct().collect()
-        return self._scan(self._prefix + month for (month,) in months)
+        Files are sorted by time, so Parquet skips the rest of each month.
+        """
+        second, spans = epoch_seconds(F.col(self.time)), defaultdict(list)
+        days = rows.groupBy(self._month(), day_of(self.time)).agg(F.min(second), F.max(second))
+        for month, _, first, last in days.collect():
+            if self._prefix + month in self.store.tables:
+                spans[self._prefix + month].append(F.col(_SECOND).between(first, last))
+        months = [self._scan([name]).where(any_of(within)) for name, within in spans.items()]
+        return union_all([self._scan([]), *months]).drop(_SECOND)
 
     def write(self, rows: DataFrame) -> dict[str, Files]:
         """The changes to publish in order to append ``rows``."""
+        rows = rows.withColumn(_SECOND, epoch_seconds(F.col(self.time)))
         changes = {self.name: Files(schema=rows.schema)}
-        for month, files in self.store.write_split(rows, self._month()).items():
-            changes[self._prefix + month] = self.store.files(self._prefix + month) + files
+        for month, files in self.store.write_split(rows, self._month(), order=[_SECOND]).items():
+            name = self._prefix + month
+            changes[name] = self.store.extended(name, files, lambda some, _: some.orderBy(_SECOND))
         return changes
 
     @property

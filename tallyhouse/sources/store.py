@@ -8,17 +8,14 @@ running reader keeps its files.
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.literals import empty_table
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.filesystem import Folder
@@ -91,11 +88,20 @@ class TableStore:
         return Files((folder,), rows.schema)
 
     def write_split(
-        self, rows: DataFrame, label: Column, columns: Iterable[str] = ("*",)
+        self,
+        rows: DataFrame,
+        label: Column,
+        columns: Iterable[str] = ("*",),
+        order: Sequence[str] = (),
     ) -> dict[str, Files]:
-        """Write ``columns`` in one pass, apart by the few non-empty text values of ``label``."""
+        """Write ``columns`` in one pass, apart by the few non-empty text values of ``label``.
+
+        Each file is sorted by ``order``, if one is given.
+        """
         folder = f"data/{uuid.uuid4().hex}"
         labelled = rows.select(*columns, label.alias(_SPLIT))
+        if order:
+            labelled = labelled.sortWithinPartitions(_SPLIT, *order)
         labelled.write.partitionBy(_SPLIT).parquet(f"{self.root}/{folder}")
         schema = labelled.schema[:-1]
         return {
@@ -104,15 +110,6 @@ class TableStore:
             if name.startswith(f"{_SPLIT}=")
         }
 
-    def count_rows(self, written: Mapping[str, Files]) -> Counter[str]:
-        """The rows of each set of files, in one job that reads no column."""
-        if not written:
-            return Counter()
-        labelled = union_all(
-            self.scan(files).select(F.lit(name).alias("name")) for name, files in written.items()
-        )
-        return Counter(dict(labelled.groupBy("name").count().collect()))
-
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Files]:
         """Write several tables side by side without making them visible."""
         return run_concurrently(self.spark, lambda name: self.write(tables[name]), tables)
@@ -121,12 +118,23 @@ class TableStore:
         self,
         name: str,
         added: Files,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Callable[[DataFrame, bool], DataFrame] = lambda rows, is_whole: rows,
         max_folders: int = MAX_FOLDERS,
     ) -> Files:
-        """A table's files plus ``added``; past ``max_folders``, all rewritten through ``fold``."""
+        """A table's files plus ``added``, in at most ``max_folders`` folders.
+
+        Past that, the newest folders are rewritten as one through ``fold``, which is told whether
+        they are the whole table. A folder joins them only once they have grown to its own size, so
+        small batches leave a large table's files alone.
+        """
         files = self.files(name) + added
-        return files if len(files.folders) <= max_folders else self.write(fold(self.scan(files)))
+        if len(files.folders) <= max_folders:
+            return files
+        sizes = [self._folder.size(folder) for folder in files.folders]
+        outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        kept = min([*outgrown, max_folders - 1])
+        newest = self.scan(Files(files.folders[kept:], files.schema))
+        return Files(files.folders[:kept]) + self.write(fold(newest, kept == 0))
 
     def publish(self, changes: Mapping[str, Files], **properties: Any) -> None:
         """Point tables at new files and set properties, in one step. All else stays as it is."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, percent_change
 from tallyhouse.functions.times import hour_start
-from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.joins import in_ranges_of, matching_rows, union_all
 from tallyhouse.plans.shop.profiles import as_profile_columns, figures_per_fact, merge_figures
 from tallyhouse.plans.shop.tier_summary import price_sales, sales_per_tier
 from tallyhouse.plans.workforce.records import last_two_salaries
@@ -83,7 +83,7 @@ class SalaryChanges(UpsertJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> Mapping[str, Files]:
         # The newest two of all rows are among the newest two stored and the newest two arriving.
-        contenders = self.table(store).with_stored(materialize(last_two_salaries(batch)))
+        contenders = self.table(store).with_stored(last_two_salaries(batch))
         as_rows = F.stack(
             F.lit(2), "current_salary", "effective_date", "previous_salary", "previous_date"
         )
@@ -99,7 +99,7 @@ class TierSummary(StreamJob):
     """Keep the tier summary current while both transactions and memberships arrive.
 
     A batch adds the matches of its transactions with all memberships so far, and those of its
-    memberships with earlier transactions. Both come from stored per-user totals.
+    memberships with earlier transactions. Both come from the stored totals of its own users.
     """
 
     def stream(self) -> DataFrame:
@@ -110,8 +110,11 @@ class TierSummary(StreamJob):
         return union_all([transactions, memberships]).withColumn("rows", F.lit(1))
 
     def apply(self, batch: DataFrame, store: TableStore) -> Mapping[str, Files]:
-        added = store.write(_user_totals(batch))
+        added = store.write(_user_totals(batch).sortWithinPartitions("user_id"))
         new, old = store.scan(added), store.read("user_totals", added.schema)
+        if "user_totals" in store.tables:
+            nearby = old.where(in_ranges_of(new, "user_id"))
+            old = materialize(matching_rows(nearby, new, ["user_id"]))
         gained = _sales(new, old.union(new)).union(_sales(old, new))
         sales = store.write(
             gained.union(store.read("sales", gained.schema))
@@ -120,7 +123,9 @@ class TierSummary(StreamJob):
         )
         rates = RATES.read_clean(self.spark, self.data_dir or self.inbox)
         return {
-            "user_totals": store.extended("user_totals", added, _user_totals),
+            "user_totals": store.extended(
+                "user_totals", added, lambda totals, _: _user_totals(totals).orderBy("user_id")
+            ),
             "sales": sales,
             "summary": store.write(price_sales(store.scan(sales), rates)),
         }

@@ -54,8 +54,8 @@ class AbandonedCheckouts(StreamJob):
 
         checkouts, evidence = new_checkouts.withColumn("listed", F.lit(False)), new_slots
         if unpaid.exists:
-            affected = matching_rows(unpaid.read(), new_slots, _SLOT)
-            earlier_slots = matching_rows(slots.months_of(new_checkouts), new_checkouts, _SLOT)
+            affected = unpaid.lookup(_numbered(new_slots), unpaid.keys[:2]).drop("slot_start")
+            earlier_slots = matching_rows(slots.around(new_checkouts), new_checkouts, _SLOT)
             checkouts = checkouts.unionByName(affected.withColumn("listed", F.lit(True)))
             evidence = _slot_totals(new_slots.unionByName(earlier_slots))
 
@@ -65,17 +65,20 @@ class AbandonedCheckouts(StreamJob):
         changes = lookup_join(checkouts, evidence, _SLOT, "left").where(
             F.coalesce(settled, F.lit(False)) == F.col("listed")
         )
-        return {
-            unpaid.name: unpaid.write(changes.select(*checkouts.columns), deleted="listed"),
-            **slots.write(new_slots),
-        }
+        changes = _numbered(changes.select(*checkouts.columns))
+        return {unpaid.name: unpaid.write(changes, deleted="listed"), **slots.write(new_slots)}
 
     def result(self) -> DataFrame:
         return _unpaid(self.store()).read().select(*CHECKOUT_COLUMNS)
 
 
 def _unpaid(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "unpaid_checkouts", ["row_pos"])
+    return KeyedTable(store, "unpaid_checkouts", ["slot_start", "user_id", "row_pos"])
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add the slot as a number, by which the unpaid checkouts are sorted and looked up."""
+    return rows.withColumn("slot_start", epoch_seconds(F.col("slot")))
 
 
 def _seconds(count: Column) -> Column:

@@ -24,7 +24,7 @@ class TransactionIngest(StreamJob):
 
     def apply(self, batch: DataFrame, store: TableStore) -> Mapping[str, Files]:
         written = write_judged(TRANSACTIONS, batch, store)
-        return {name: store.files(name) + files for name, files in written.items()}
+        return {name: store.extended(name, files) for name, files in written.items()}
 
     def result(self) -> DataFrame:
         """Every received row with its verdict, and its typed values if it is clean."""
@@ -44,7 +44,7 @@ class ActivityDedup(StreamJob):
     """Store each activity event once, however much later it is sent again.
 
     The stored events are the record of what has been seen. A repeat has the time of its original,
-    so a batch is compared only with the months that it touches.
+    so a batch is compared only with the stretches of time that it touches.
     """
 
     def stream(self) -> DataFrame:
@@ -56,7 +56,7 @@ class ActivityDedup(StreamJob):
             return stored.write(batch.distinct())
         events = materialize(batch.distinct())
         # Spark can broadcast a small batch for a semi-join, but not for the anti-join directly.
-        seen = stored.months_of(events).join(events, events.columns, "left_semi")
+        seen = stored.around(events).join(events, events.columns, "left_semi")
         return stored.write(events.join(seen, events.columns, "left_anti"))
 
     def result(self) -> DataFrame:

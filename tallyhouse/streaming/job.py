@@ -2,7 +2,7 @@
 
 Source rows can arrive weeks late and must still count, so no job sets a watermark. Spark's state
 store holds only what is bounded by users or hours; anything that grows with the events is kept
-in stored tables, of which a batch reads just the part it needs.
+in stored tables, sorted so that a batch reads only the stretches that hold its keys or times.
 """
 
 from abc import ABC, abstractmethod
@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.sources.store import Files, TableStore
 from tallyhouse.sources.tables import Table, TextTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -61,7 +64,12 @@ class StreamJob(ABC):
         return table.clean(self.arriving(table))
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume where the last run stopped; poll at an interval, or stop when caught up."""
+        """Resume where the last run stopped; poll at an interval, or stop when caught up.
+
+        State is kept in RocksDB, off the executors' heap, unless the session names another store.
+        """
+        if self.spark.conf.get(_STATE_STORE, None) is None:
+            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)

@@ -1,7 +1,7 @@
 """Publishing tables, upserts and reports."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -12,7 +12,7 @@ from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.monthly_table import MonthlyTable
 from tallyhouse.sources.reports import Report
 from tallyhouse.sources.store import ConcurrentWriteError, TableStore
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 @pytest.fixture
@@ -73,13 +73,31 @@ def test_upserts_and_deletes_survive_folding(spark, open_store):
         assert len(table.store.files("t").folders) <= 3
 
 
-def test_a_monthly_lookup_opens_only_the_months_asked_for(spark, open_store):
-    table = MonthlyTable(open_store(), "t", "day")
-    for days in (["2024-01-31", "2024-02-01"], [], ["2024-02-29", "2024-03-01"]):
-        table.store.publish(table.write(frame(spark, "day date", [(day,) for day in days])))
-    february = table.months_of(frame(spark, "day date", [("2024-02-10",), ("1970-01-01",)]))
-    assert bag(february) == bag([(date(2024, 2, 1),), (date(2024, 2, 29),)])
-    assert (len(february.inputFiles()), table.read().count()) == (2, 4)
+def test_small_upserts_are_folded_without_rewriting_a_large_table(spark, open_store):
+    table = KeyedTable(open_store(), "t", ["id"], max_folders=3)
+    table.upsert(spark.range(100_000))
+    (large,) = table.store.files("t").folders
+    for key in range(5):
+        table.upsert(frame(spark, "id bigint, gone boolean", [(key, True)]), "gone")
+        assert table.store.files("t").folders[0] == large
+        assert len(table.store.files("t").folders) <= 3
+    assert table.read().agg(F.min("id"), F.count("*")).first() == (5, 99_995)
+    wanted = frame(spark, "id bigint", [(4,), (5,), (99_999,), (100_000,)])
+    assert bag(table.lookup(wanted, ["id"])) == bag([(5,), (99_999,)])
+    assert "GreaterThanOrEqual(id,99999)" in plan_of(table.lookup(wanted, ["id"]))
+
+
+def test_a_lookup_by_time_reads_only_the_stretches_asked_for(spark, open_store):
+    def times(*texts: str):
+        return frame(spark, "time timestamp_ntz", [(f"{text}:00:00",) for text in texts])
+
+    table = MonthlyTable(open_store(), "t", "time")
+    for batch in ["2024-01-31T10", "2024-02-01T09", "2024-02-01T11"], [], ["2024-02-29T10"]:
+        table.store.publish(table.write(times(*batch)))
+    found = table.around(times("2024-02-01T10", "2024-02-01T12", "1970-01-01T00"))
+    assert found.collect() == [(datetime(2024, 2, 1, 11),)]
+    assert "GreaterThanOrEqual(_second," in plan_of(found)
+    assert (len(found.inputFiles()), table.read().count()) == (2, 4)
 
 
 def test_writing_a_section_again_leaves_other_sections_and_dates(spark, tmp_path):

@@ -67,6 +67,7 @@ def test_stream_survives_stops_before_and_after_publishing(
             monkeypatch.undo()
         job.catch_up()
     assert assert_matches_sql(job.result(), definition(sql), awkward_dir)
+    assert "RocksDB" in (tmp_path / "target/checkpoint/offsets/0").read_text()
 
 
 def test_a_late_payment_in_the_next_month_clears_a_listed_checkout(spark, tmp_path):
