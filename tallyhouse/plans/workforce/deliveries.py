@@ -18,7 +18,13 @@ from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.plans.workforce.questions import all_answers
 from tallyhouse.plans.workforce.records import FOREIGN_KEYS, Workforce, in_listing_columns
 from tallyhouse.session import materialize_as_parquet
-from tallyhouse.sources.csv_files import CsvLayout, parse_lines, read_lines, records_of
+from tallyhouse.sources.csv_files import (
+    CsvLayout,
+    StoredLines,
+    parse_lines,
+    records_of,
+    scan_lines,
+)
 from tallyhouse.sources.reports import Report
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import CSV_LINES
@@ -47,6 +53,8 @@ UNIQUE = {"id": ("departments", "employees"), "name": ("departments",)}
 SCOPE = ("delivery",)
 FAULTS = "faults"
 
+_LINE = ("file_name", "line_id", "line_no")
+
 
 def missing_values(parsed: DataFrame) -> DataFrame:
     """One row per record and mandatory field that is null."""
@@ -59,7 +67,7 @@ def missing_values(parsed: DataFrame) -> DataFrame:
     return null_violations(parsed, mandatory)
 
 
-def repeated_keys(parsed: DataFrame) -> DataFrame:
+def repeated_keys(parsed: DataFrame, **details: Column) -> DataFrame:
     """One row per value that must be unique within its delivery and is not."""
     keys = {
         column: F.when(_is_record_of(tables), F.col(column).cast("string"))
@@ -68,10 +76,10 @@ def repeated_keys(parsed: DataFrame) -> DataFrame:
     claims = (
         parsed.where(_is_record_of(chain(*UNIQUE.values())))
         .withColumns(keys)
-        .unpivot([*SCOPE, "file_name", "line_no"], list(keys), "column_name", "key_value")
+        .unpivot([*SCOPE, *_LINE], list(keys), "column_name", "key_value")
     )
     within = [*SCOPE, "file_name", "column_name"]
-    return repeated_values(claims, "key_value", within, first_line_no=F.min("line_no"))
+    return repeated_values(claims, "key_value", within, first_line_no=F.min("line_no"), **details)
 
 
 def missing_parents(parsed: DataFrame) -> DataFrame:
@@ -87,14 +95,15 @@ def missing_parents(parsed: DataFrame) -> DataFrame:
 
 def find_faults(parsed: DataFrame) -> DataFrame:
     """Everything that fails a delivery, with the file, line and column to fix."""
+    repeated = repeated_keys(parsed, line_id=F.min_by("line_id", "line_no"))
     findings = {
         "malformed_line": parsed.where("malformed").withColumn("column_name", F.lit(None)),
         "missing_value": missing_values(parsed),
-        "repeated_key": repeated_keys(parsed).withColumnRenamed("first_line_no", "line_no"),
+        "repeated_key": repeated.withColumnRenamed("first_line_no", "line_no"),
         "missing_parent": missing_parents(parsed),
     }
     return union_all(
-        rows.select(*SCOPE, "file_name", "line_no", "column_name", F.lit(fault).alias("fault"))
+        rows.select(*SCOPE, *_LINE, "column_name", F.lit(fault).alias("fault"))
         for fault, rows in findings.items()
     )
 
@@ -105,10 +114,9 @@ def load_deliveries(spark: SparkSession, input_folder: str, target_folder: str)
     The tables replace those of an earlier load. They are published together with the table
     ``faults``, which says why each of the other deliveries was refused.
     """
-    lines = read_lines(spark, input_folder)
-    parsed = materialize_as_parquet(parse_lines(lines, list(LAYOUTS.values())))
-    store = TableStore(spark, target_folder)
-    faults = store.write(find_faults(parsed))
+    stored = StoredLines(parse_lines(scan_lines(spark, input_folder), list(LAYOUTS.values())))
+    parsed, store = stored.without_headers(), TableStore(spark, target_folder)
+    faults = store.write(stored.numbered(find_faults(parsed)).drop("line_id"))
     refused = store.scan(faults).select(*SCOPE).distinct()
     accepted = lookup_join(parsed, refused, SCOPE, "left_anti")
     tables = {

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.parsing import TextFormat
 from tallyhouse.operators.joins import all_of, lookup_join
-from tallyhouse.session import materialize, materialize_as_parquet
+from tallyhouse.session import materialize_as_parquet
 from tallyhouse.sources.filesystem import Folder
 
 # A wholly quoted field or one without quotes, directly after the last field, and then a comma.
 _FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# Spark counts the rows of task n from n times this.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -28,41 +30,76 @@ class CsvLayout:
     columns: Mapping[str, TextFormat | None]
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under a folder, with its ``delivery``, ``file_name``, ``path`` and ``line_no``.
+def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` under a folder, with its ``delivery``, ``file_name`` and ``path``.
 
     Files lie at ``<delivery>/<file_name>``, or directly in a folder that is a single delivery.
     A large file may instead be a folder of parts that each have a header, and folders may be
-    named as Spark partitions them (``delivery=north``). Large files are read by many tasks.
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
+    named as Spark partitions them (``delivery=north``). As everywhere in Spark, names that start
+    with a dot or an underscore are hidden.
+
+    Large files are read by many tasks, none of which knows how many lines come before its piece.
+    So ``line_no`` only rises within a file, and is never 1; ``StoredLines`` has the true numbers.
     """
+    path, line_id = F.col("_metadata.file_path"), F.col("line_id")
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
+        path.alias("path"),
+        F.split(F.regexp_replace(path, "^[^/]*:(//[^/]*)?/", ""), "/").alias("_names"),
         F.col("_metadata.file_block_start").alias("_offset"),
-        F.monotonically_increasing_id().alias("_id"),
+        F.monotonically_increasing_id().alias("line_id"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    # Ids are consecutive within each piece of a file. How files are cut into pieces depends on
-    # the size of the cluster at the time, so the ids are stored to keep them fixed.
-    lines = materialize(lines)
-    lines_so_far = F.sum("_lines").over(Window.partitionBy("path").orderBy("_offset"))
-    names = F.array_remove(F.split(F.regexp_replace("path", "^[^/]*:(//[^/]*)?", ""), "/"), "")
-    depth = Folder(spark, folder).depth()
-    place = F.least(F.lit(depth), F.size(names) - 2)
-    splits = (
-        lines.groupBy("path", "_offset")
-        .agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-        .select(
-            "path",
-            "_offset",
-            _plain_name(F.get(names, place), "delivery").alias("delivery"),
-            _plain_name(F.get(names, place + 1), "file_name").alias("file_name"),
-            (lines_so_far - F.col("_last_id")).alias("_shift"),
+    place = F.least(F.lit(Folder(spark, folder).depth()), F.size("_names") - 2)
+    return lines.withColumns(
+        {
+            "delivery": _plain_name(F.get("_names", place), "delivery"),
+            "file_name": _plain_name(F.get("_names", place + 1), "file_name"),
+            "line_no": F.col("_offset") + line_id % _IDS_PER_TASK + 2,
+        }
+    ).drop("_names")
+
+
+class StoredLines:
+    """One stored copy of the rows of ``scan_lines``, parsed or not, and the count of each piece.
+
+    Ids are consecutive within each piece of a file. How files are cut into pieces depends on the
+    size of the cluster at the time, so the ids hold only once they are stored.
+    """
+
+    def __init__(self, lines: DataFrame):
+        self.lines = materialize_as_parquet(lines)
+        lines_so_far = F.sum("_lines").over(Window.partitionBy("path").orderBy("_offset"))
+        self._pieces = materialize_as_parquet(
+            self.lines.groupBy("path", "_offset")
+            .agg(F.count("*").alias("_lines"), F.max("line_id").alias("_last_id"))
+            .select(
+                (F.col("_last_id") - F.col("_lines") + 1).alias("_first_id"),
+                "_last_id",
+                (lines_so_far - F.col("_last_id")).alias("_shift"),
+            )
         )
-    )
-    line_no = (F.col("_id") + F.col("_shift")).alias("line_no")
-    numbered = lookup_join(lines, materialize_as_parquet(splits), ["path", "_offset"])
-    return numbered.select("delivery", "file_name", "path", line_no, "line")
+
+    def without_headers(self) -> DataFrame:
+        """All lines but the first of each file."""
+        headers = self._pieces.where("_first_id + _shift = 1").selectExpr("_first_id AS line_id")
+        return self.lines.join(headers, "line_id", "left_anti")
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Give rows that have a ``line_id`` the true ``line_no``."""
+        line_id, first_id = F.col("line_id"), F.col("_first_id")
+        in_piece = lookup_join(
+            rows.withColumn("_task", line_id - line_id % _IDS_PER_TASK),
+            self._pieces.withColumn("_task", first_id - first_id % _IDS_PER_TASK),
+            ["_task"],
+            where=line_id.between(first_id, F.col("_last_id")),
+        )
+        return in_piece.withColumn("line_no", line_id + F.col("_shift")).select(rows.columns)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``scan_lines``, each with its true ``line_no``."""
+    stored = StoredLines(scan_lines(spark, folder))
+    return stored.numbered(stored.lines).select("delivery", "file_name", "path", "line_no", "line")
 
 
 def parse_lines(lines: DataFrame, layouts: Sequence[CsvLayout], strict: bool = False) -> DataFrame:
@@ -129,6 +166,9 @@ def _plain_name(component: Column, label: str) -> Column:
     def unescape(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    name = unescape(component)
-    value = unescape(F.regexp_replace(name, f"^{label}=(__HIVE_DEFAULT_PARTITION__$)?", ""))
-    return F.when(name.startswith(f"{label}="), value).otherwise(name)
+    value = F.regexp_replace(component, f"^{label}=(__HIVE_DEFAULT_PARTITION__$)?", "")
+    return (
+        F.when(~component.contains("%"), value)
+        .when(component.startswith(f"{label}="), unescape(unescape(value)))
+        .otherwise(unescape(value))
+    )
