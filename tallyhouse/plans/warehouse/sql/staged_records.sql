@@ -10,7 +10,7 @@ SELECT
     fields[list_position(names, 'transaction_id')] AS transaction_id,
     fields[list_position(names, 'transaction_amount')] AS transaction_amount,
     coalesce(
-        fields[list_position(names, 'transaction_time')], fields[list_position(names, 'timestamp')]
+        fields[list_position(names, 'timestamp')], fields[list_position(names, 'transaction_time')]
     ) AS transaction_time,
     fields[list_position(names, 'membership_id')] AS membership_id,
     fields[list_position(names, 'membership_type')] AS membership_type,

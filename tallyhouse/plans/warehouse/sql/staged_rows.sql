@@ -3,7 +3,7 @@ WITH sheets AS (
         workbook,
         sheet_name,
         string_split(lower(first(cell ORDER BY cell_id) FILTER (row_no = 1)), ',') AS names,
-        max(len(string_split(cell, ','))) AS widest
+        coalesce(max(len(string_split(cell, ','))) FILTER (row_no <> 1), 0) AS widest
     FROM sheet_cells
     GROUP BY workbook, sheet_name
 )

@@ -4,6 +4,7 @@ The input has a row per cell: ``cell_id``, ``workbook``, ``sheet_name``, ``row_n
 Row 1 of a sheet is its header. Cells are split at every comma; quotes are plain text.
 """
 
+import json
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,11 @@ from tallyhouse.functions.parsing import exact_column
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.literals import empty_table
 from tallyhouse.operators.ordered import number_rows
+from tallyhouse.session import run_concurrently
 from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.store import Files, TableStore
 
 CELL_ID, WORKBOOK = "_cell_id", "_workbook"
-# Headers become schemas, so a workbook with data where its headers belong must fail early.
-MAX_COLUMNS = 10_000
 
 _SHEET = ["workbook", "sheet_name"]
 _FIELD_SCHEMA = (
@@ -48,18 +48,26 @@ class StagingArea:
 
         Columns take their lower-cased names from each sheet's own header, in whatever order it
         has them. Short rows are padded with nulls. A sheet is refused whole if its header is
-        missing or repeats a name, or if a row has more fields than the header.
+        absent, null or repeats a name, or if a row has more fields than the header. The cells
+        are read twice, however many sheet names there are: to judge them, and to set them apart.
         """
         store = self._store
-        verdicts = store.write(_judge_sheets(cells))
+        verdicts = store.write(judge_sheets(cells))
         sheets = store.scan(verdicts)
-        accepted = sheets.where(F.col("refusal").isNull())
+        accepted = sheets.where(F.col("reason").isNull()).select(*_SHEET, "header")
         rows = lookup_join(cells.where(F.col("row_no") != 1), accepted, _SHEET)
-        tables = {
-            _table_name(sheet_name): _unpack(rows.where(F.col("sheet_name") == sheet_name), columns)
-            for sheet_name, columns in _columns_by_sheet_name(sheets).items()
-        }
-        written = store.write_all(tables)
+        # A sheet name may be empty or too long to name a folder.
+        label = F.md5("sheet_name")
+        apart = store.write_split(rows, label)
+        labels = dict(sheets.select("sheet_name", label).distinct().collect())
+
+        def write_table(sheet_name: str) -> Files:
+            columns = _header_names(accepted.where(F.col("sheet_name") == sheet_name))
+            own_rows = store.scan(apart.get(labels[sheet_name], Files(schema=rows.schema)))
+            return store.write(_unpack(own_rows, columns))
+
+        tables = run_concurrently(store.spark, write_table, sorted(labels))
+        written = {_table_name(sheet_name): files for sheet_name, files in tables.items()}
         store.publish({"sheets": verdicts + self._earlier_verdicts(written), **written})
 
     def sheet_names(self) -> list[str]:
@@ -72,28 +80,21 @@ class StagingArea:
         return self._store.read(_table_name(sheet_name), f"{CELL_ID} bigint, {WORKBOOK} string")
 
     def refused_sheets(self) -> DataFrame:
-        """The workbook, name and ``refusal`` of each sheet that was not staged."""
-        return self._store.read("sheets").where(F.col("refusal").isNotNull()).drop("header")
+        """The ``refusals`` among the sheets behind the staged tables."""
+        return refusals(self._store.read("sheets"))
 
     def fields(self) -> DataFrame:
         """All staged values in long form: a row per staged row and field of its sheet's header."""
-        headers = self._store.read("sheets")
+        headers = self._store.read("sheets").select(*_SHEET, "header")
         long_forms = [empty_table(self._store.spark, _FIELD_SCHEMA)]
         for sheet_name in self.sheet_names():
             table = self.table(sheet_name)
-            pairs = [
-                F.struct(
-                    F.lit(stored.removesuffix(",")).alias("column_name"),
-                    exact_column(stored).alias("field_value"),
-                )
-                for stored in table.columns
-                if stored not in (CELL_ID, WORKBOOK)
-            ]
-            if pairs:
-                origin = F.col(CELL_ID).alias("cell_id"), F.col(WORKBOOK).alias("workbook")
-                sheet = F.lit(sheet_name).alias("sheet_name")
-                long_forms.append(table.select(*origin, sheet, F.inline(F.array(*pairs))))
-        values = lookup_join(union_all(long_forms), headers.drop("refusal"), _SHEET)
+            if stored := [name for name in table.columns if name not in (CELL_ID, WORKBOOK)]:
+                names = F.lit([name.removesuffix(",") for name in stored])
+                pairs = F.inline(F.arrays_zip(names, F.array(*map(exact_column, stored))))
+                long_form = table.select(CELL_ID, WORKBOOK, F.lit(sheet_name), pairs)
+                long_forms.append(long_form.toDF(*long_forms[0].columns))
+        values = lookup_join(union_all(long_forms), headers, _SHEET)
         return values.where(F.array_contains("header", F.col("column_name"))).drop("header")
 
     def _earlier_verdicts(self, replaced: dict[str, Files]) -> Files:
@@ -104,49 +105,75 @@ class StagingArea:
         return self._store.write(self._store.read("sheets").where(F.col("sheet_name").isin(kept)))
 
 
-def _judge_sheets(cells: DataFrame) -> DataFrame:
-    """One row per sheet with its ``header`` names and its ``refusal``, null if it is sound."""
-    header_cell = F.min_by("cell", F.when(F.col("row_no") == 1, F.col("cell_id")))
-    sheets = cells.groupBy(*_SHEET).agg(
-        _split(_lower(header_cell)).alias("header"),
-        F.max(F.size(_split(F.col("cell")))).alias("widest_row"),
+def judge_sheets(cells: DataFrame) -> DataFrame:
+    """One row per sheet with its ``header`` names and the ``reason`` to refuse it, if any.
+
+    ``data_rows`` counts the rows below the header, and ``long_rows`` those with more fields than
+    it, if that is the reason. ``first_row_no`` is the first row to fix. Rows are first counted by
+    their number of fields, so that one pass does without knowing the header.
+    """
+    is_header, fields = F.col("row_no") == 1, F.size(_split(F.col("cell")))
+    # Ordinary rows have no header to tell them apart, so they are counted together.
+    header = F.when(is_header, F.struct("cell_id", "cell"))
+    widths = cells.groupBy(*_SHEET, header.alias("header"), fields.alias("fields")).agg(
+        F.count_if(~is_header).alias("rows"), F.min("row_no").alias("first_row_no")
+    )
+    of_data = F.when(F.col("header").isNull(), F.struct("fields", "rows", "first_row_no"))
+    sheets = widths.groupBy(*_SHEET).agg(
+        F.count("header").alias("headers"),
+        _split(_lower(F.min("header")["cell"])).alias("header"),
+        F.sum("rows").alias("data_rows"),
+        F.collect_list(of_data).alias("widths"),
     )
-    width = F.size("header")
-    refusal = (
-        F.when(F.col("header").isNull(), "no_header")
-        .when(F.size(F.array_distinct("header")) < width, "repeated_header_name")
-        .when(F.col("widest_row") > width, "row_wider_than_header")
+    too_long = F.filter("widths", lambda width: width["fields"] > F.size("header"))
+    reason = (
+        F.when(F.col("headers") == 0, "no_header")
+        .when(F.col("header").isNull(), "null_header")
+        .when(F.size(F.array_distinct("header")) < F.size("header"), "repeated_name")
+        .when(F.size(too_long) > 0, "long_row")
     )
-    return sheets.select(*_SHEET, "header", refusal.alias("refusal"))
+    has_long_row = F.col("reason") == "long_row"
+    long_rows = F.aggregate(too_long["rows"], F.lit(0).cast("bigint"), lambda a, b: a + b)
+    first_row_no = F.when(has_long_row, F.array_min(too_long["first_row_no"])).otherwise(1)
+    return sheets.withColumn("reason", reason).select(
+        *_SHEET,
+        "header",
+        "reason",
+        "data_rows",
+        F.when(has_long_row, long_rows).alias("long_rows"),
+        first_row_no.alias("first_row_no"),
+    )
+
 
+def refusals(judged_sheets: DataFrame) -> DataFrame:
+    """The report on the sheets that ``judge_sheets`` refuses."""
+    return judged_sheets.where(F.col("reason").isNotNull()).drop("header")
 
-def _columns_by_sheet_name(sheets: DataFrame) -> dict[str, list[str]]:
-    """The schema of each staging table: all names in the accepted headers of its sheets."""
-    names = F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("header")))
-    found = (
-        sheets.select("sheet_name", names.alias("position", "name"))
-        .groupBy("sheet_name", "name")
+
+def _header_names(sheets: DataFrame) -> list[str]:
+    """The schema of one staging table: all names in its sheets' headers, in their usual order."""
+    names = (
+        sheets.select(F.posexplode("header").alias("position", "name"))
+        .groupBy("name")
         .agg(F.mode("position", deterministic=True).alias("position"))
-        .orderBy("sheet_name", "position", "name")
-        .take(MAX_COLUMNS + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The sheet headers name more than {MAX_COLUMNS} columns")
-    columns: dict[str, list[str]] = {row.sheet_name: [] for row in found}
-    for row in found:
-        if row.name is not None:
-            columns[row.sheet_name].append(row.name)
-    return columns
+    return [name for _, name in sorted(names.select("position", "name").collect())]
 
 
 def _unpack(rows: DataFrame, columns: list[str]) -> DataFrame:
-    def field(name: str) -> Column:
-        # No header name holds a comma, so one sets a name apart from the bookkeeping columns.
-        stored = f"{name}," if name in (CELL_ID, WORKBOOK, "") else name
-        return F.get("_fields", F.array_position("header", name).cast("int") - 1).alias(stored)
-
-    origin = F.col("cell_id").alias(CELL_ID), F.col("workbook").alias(WORKBOOK)
-    return rows.withColumn("_fields", _split(F.col("cell"))).select(*origin, *map(field, columns))
+    def field(name: Column) -> Column:
+        return F.get("fields", F.array_position("header", name).cast("int") - 1)
+
+    names = F.from_json(F.lit(json.dumps(columns)), "array<string>")
+    # No header name holds a comma, so one sets a name apart from the bookkeeping columns.
+    stored = (f"{name}," if name in (CELL_ID, WORKBOOK, "") else name for name in columns)
+    return (
+        # The one-row generator keeps Spark from splitting the cell again for every name.
+        rows.withColumn("fields", F.explode(F.array(_split(F.col("cell")))))
+        .withColumn("values", F.transform(names, field))
+        .selectExpr("cell_id", "workbook", *(f"`values`[{place}]" for place in range(len(columns))))
+        .toDF(CELL_ID, WORKBOOK, *stored)
+    )
 
 
 def _lower(text: Column) -> Column:
