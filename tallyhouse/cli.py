@@ -1,12 +1,13 @@
-"""Run the daily refresh, the delivery report, a query or a stream."""
+"""Run the daily refresh, the delivery report, a query or a stream. Dates default to today (UTC)."""
 
 import argparse
 import inspect
 import logging
+import os
 import types
 import typing
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ from tallyhouse.plans.warehouse.daily import ATTEMPTS, PAUSE_SECONDS, Warehouse,
 from tallyhouse.plans.warehouse.workbooks import stage_workbooks, staged_shop
 from tallyhouse.plans.workforce.deliveries import report_on_deliveries
 from tallyhouse.session import build_session
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, Split
 from tallyhouse.sources.packed_sheets import read_exported_cells
 
 logger = logging.getLogger(__name__)
@@ -35,9 +36,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def now() -> datetime:
+    """The time in UTC, without a zone. Only the command line reads the clock."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    today = now().date()
 
     def command(name: str, run: typing.Callable) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -45,27 +52,29 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     refresh = command("refresh", _refresh)
-    refresh.add_argument("--date", type=date.fromisoformat, required=True, help="names the report")
+    refresh.add_argument("--date", type=date.fromisoformat, default=today, help="of the report")
     refresh.add_argument("--warehouse", required=True, help="folder of histories and reports")
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="folder of Parquet source tables")
     source.add_argument("--jdbc-url", help="database with the source tables")
     source.add_argument("--workbooks", help="folder of packed sheets saved as text")
-    refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: 00:00 of --date")
+    refresh.add_argument("--run-time", type=datetime.fromisoformat, help="default: when it runs")
+    refresh.add_argument("--strict", action="store_true", help="fail on a bad amount or time")
     refresh.add_argument("--attempts", type=int, default=ATTEMPTS)
     refresh.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between them")
     refresh.add_argument("--csv", help="new folder for a CSV copy of the report")
+    _add_database_arguments(refresh)
 
     deliveries = command("deliveries", _deliveries)
     deliveries.add_argument("--input", required=True, help="folder of CSV deliveries")
     deliveries.add_argument("--reports", required=True, help="folder of reports and loaded tables")
-    deliveries.add_argument("--as-of", type=date.fromisoformat, required=True)
+    deliveries.add_argument("--as-of", type=date.fromisoformat, default=today)
     deliveries.add_argument("--csv", help="new folder for a CSV copy of the report")
 
     query = command("query", _query)
     query.add_argument("name", choices=find_queries(), metavar="name")
     query.add_argument("--data-dir", required=True, help="folder of Parquet source tables")
-    query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
+    query.add_argument("--set", action="append", default=[], type=_pair, metavar="PARAMETER=VALUE")
     query.add_argument("--output", help="new Parquet folder; without it, the first rows are shown")
 
     stream = command("stream", _stream)
@@ -80,14 +89,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_database_arguments(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("with --jdbc-url")
+    repeatable = {
+        "--jdbc-option": ("OPTION=VALUE", "such as user=etl"),
+        "--jdbc-option-env": ("OPTION=VARIABLE", "taken from the environment, as for a password"),
+        "--table": ("TABLE=NAME", "the database's name for a table, such as shop_users=users"),
+        "--split": (
+            "TABLE=COLUMN[:CUT,...]",
+            "read in ranges of a whole number, or of any column at the cuts, or in one task if no "
+            "column is given; default: row_pos",
+        ),
+    }
+    for flag, (form, text) in repeatable.items():
+        group.add_argument(flag, action="append", default=[], type=_pair, metavar=form, help=text)
+    group.add_argument("--connections", type=int, default=Database.connections)
+    group.add_argument("--quote", default=Database.quote, help="the mark around identifiers")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Load today's profiles and tier summary into the warehouse, and write the dated report."""
     warehouse = Warehouse(_session(), arguments.warehouse)
-    with_retries(
-        lambda: warehouse.refresh(_shop(arguments), arguments.date, arguments.run_time),
-        arguments.attempts,
-        arguments.pause,
-    )
+
+    def attempt() -> None:
+        # The sources may have changed since the last attempt, so each has a time of its own.
+        run_time = arguments.run_time or now()
+        warehouse.refresh(_shop(arguments), arguments.date, run_time, arguments.strict)
+
+    with_retries(attempt, arguments.attempts, arguments.pause)
     if arguments.csv:
         warehouse.report(arguments.date).export_csv(arguments.csv)
 
@@ -133,21 +167,32 @@ def _session() -> SparkSession:
 def _shop(arguments: argparse.Namespace) -> Shop:
     spark = _session()
     if arguments.jdbc_url:
-        return Shop.from_database(spark, Database(arguments.jdbc_url))
+        options = {name: os.environ[variable] for name, variable in arguments.jdbc_option_env}
+        options |= arguments.jdbc_option
+        database = Database(arguments.jdbc_url, options, arguments.connections, arguments.quote)
+        splits = {table: _split(text) for table, text in arguments.split}
+        return Shop.from_database(spark, database, dict(arguments.table), splits)
     if arguments.workbooks:
         cells = read_exported_cells(spark, arguments.workbooks)
         return staged_shop(stage_workbooks(cells, f"{arguments.warehouse}/staging"))
     return Shop.read(spark, arguments.data_dir)
 
 
-def _parameters(query: Query, settings: Sequence[str]) -> dict[str, object]:
-    """Read ``name=value`` settings by the types of the query's keyword parameters."""
+def _split(text: str) -> Split:
+    column, _, cuts = text.partition(":")
+    return Split(column or None, tuple(cuts.split(",")) if cuts else ())
+
+
+def _parameters(query: Query, settings: Sequence[tuple[str, str]]) -> dict[str, object]:
+    """Read settings by the types of the query's keyword parameters."""
     declared = {
         name: parameter.annotation
         for name, parameter in inspect.signature(query).parameters.items()
         if parameter.kind is parameter.KEYWORD_ONLY
     }
-    given = {name: text for name, _, text in (setting.partition("=") for setting in settings)}
+    given = dict(settings)
+    if "as_of" in declared:
+        given.setdefault("as_of", now().date().isoformat())
     if unknown := given.keys() - declared.keys():
         raise ValueError(f"Unknown parameters {sorted(unknown)}; the query takes {list(declared)}")
     return {name: _value(text, declared[name]) for name, text in given.items()}

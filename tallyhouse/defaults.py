@@ -2,7 +2,8 @@
 
 from datetime import date
 
-# The day that reports treat as today. Jobs never read the clock, so a rerun gives the same rows.
+# The day that a job called from Python treats as today. Jobs never read the clock, so a rerun gives
+# the same rows; the command line passes the real date.
 BUSINESS_DATE = date(2025, 4, 4)
 # The last day on which profiles were built from all facts.
 LAST_FULL_RUN = date(2025, 4, 1)

@@ -1,51 +1,106 @@
 """Get from the shop's raw text tables to the clean, typed rows that all other jobs use."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import moment
-from tallyhouse.operators.cleaning import conform_types
+from tallyhouse.operators.cleaning import conform_types, lowercase_columns
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ranking import latest_per_key
 from tallyhouse.session import materialize, run_concurrently, scratch_folder
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, Split
 from tallyhouse.sources.store import Files, TableStore
 from tallyhouse.sources.tables import (
+    ACTIVITY,
     CLEAN,
+    FACT_TABLES,
     MALFORMED,
+    MEMBERSHIPS,
     MISSING,
     OPERATIONAL_TABLES,
+    RATES,
     TRANSACTIONS,
     USER_EXTRACTS,
+    USERS,
     TextTable,
 )
 
 QUARANTINE = "quarantine"
+# Where exports name a column differently. Of several names, the first with a value counts.
+OTHER_NAMES = {"transaction_time": ["timestamp", "transaction_time"]}
+BY_POSITION = Split("row_pos")
 
 
 @dataclass(frozen=True)
 class Shop:
-    """The clean rows of the five operational tables."""
+    """The five operational tables: their ``raw`` rows by table name, and the clean ones."""
 
-    users: DataFrame
-    transactions: DataFrame
-    memberships: DataFrame
-    activity: DataFrame
-    rates: DataFrame
+    raw: Mapping[str, DataFrame]
+
+    @cached_property
+    def users(self) -> DataFrame:
+        """The clean account rows."""
+        return USERS.clean(self.raw[USERS.name])
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        """The clean payments."""
+        return TRANSACTIONS.clean(self.raw[TRANSACTIONS.name])
+
+    @cached_property
+    def memberships(self) -> DataFrame:
+        """The clean membership purchases."""
+        return MEMBERSHIPS.clean(self.raw[MEMBERSHIPS.name])
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The clean activity events."""
+        return ACTIVITY.clean(self.raw[ACTIVITY.name])
+
+    @cached_property
+    def rates(self) -> DataFrame:
+        """The clean discount rates."""
+        return RATES.clean(self.raw[RATES.name])
 
     @classmethod
     def from_raw(cls, read_raw: Callable[[TextTable], DataFrame]) -> "Shop":
-        """Clean the raw rows that ``read_raw`` gets for each table, from wherever they are kept."""
-        return cls(*(table.clean(read_raw(table)) for table in OPERATIONAL_TABLES))
+        """The shop of the rows that ``read_raw`` gets for each table, wherever they are kept."""
+        return cls({table.name: read_raw(table) for table in OPERATIONAL_TABLES})
 
     @classmethod
-    def from_database(cls, spark: SparkSession, database: Database) -> "Shop":
-        """The shop in its live database. Each table is fetched once, so all jobs see the same."""
-        return cls.from_raw(lambda table: materialize(database.read(spark, table.name, "row_pos")))
+    def from_database(
+        cls,
+        spark: SparkSession,
+        database: Database,
+        names: Mapping[str, str] | None = None,
+        splits: Mapping[str, Split] | None = None,
+    ) -> "Shop":
+        """The shop in its live database. Each table is fetched once, so all jobs see the same.
+
+        ``names`` gives the tables that the database calls otherwise, and ``splits`` how to divide
+        the reads of those without a ``row_pos``. In such a table a hash of each row stands in for
+        its position, so that ties are settled the same way in every run.
+        """
+        names, splits = names or {}, splits or {}
+        if unknown := {*names, *splits} - {table.name for table in OPERATIONAL_TABLES}:
+            raise ValueError(f"The shop has no tables {sorted(unknown)}")
+
+        def read_raw(table: TextTable) -> DataFrame:
+            name = names.get(table.name, table.name)
+            split = splits.get(table.name, BY_POSITION)
+            rows = lowercase_columns(database.read(spark, name, split))
+            texts = texts_by_any_name(table, rows.columns)
+            if lacking := [column for column in table.required if column not in texts]:
+                raise ValueError(f"The table {name} lacks the columns {lacking}")
+            position = "row_pos" if "row_pos" in rows.columns else F.xxhash64(*texts.values())
+            return materialize(as_raw_table(table, rows, position))
+
+        return cls.from_raw(read_raw)
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Shop":
@@ -55,14 +110,30 @@ class Shop:
     @classmethod
     def read_as_of(cls, spark: SparkSession, data_dir: str, day: date) -> "Shop":
         """The shop at a past midnight: that day's account extract, and the facts it had by then."""
-        extract = USER_EXTRACTS.read_clean(spark, data_dir).where(F.col("extract_date") == day)
+        extract = USER_EXTRACTS.read(spark, data_dir).where(F.col("extract_date") == day)
         shop = cls.read(spark, data_dir).facts_where(F.col("arrived_at") < moment(day))
-        return replace(shop, users=extract.drop("extract_date"))
+        return cls({**shop.raw, USERS.name: extract.drop("extract_date")})
 
     def facts_where(self, condition: Column) -> "Shop":
-        """The shop with only the transactions, memberships and activity that meet a condition."""
-        facts = ("transactions", "memberships", "activity")
-        return replace(self, **{name: getattr(self, name).where(condition) for name in facts})
+        """The shop with only the facts whose raw rows meet a condition."""
+        facts = {table.name: self.raw[table.name].where(condition) for table in FACT_TABLES}
+        return Shop({**self.raw, **facts})
+
+
+def texts_by_any_name(table: TextTable, columns: Sequence[str]) -> dict[str, Column]:
+    """Those of a table's text columns that are among the lower-case ``columns`` of an export."""
+    present = {
+        name: [other for other in OTHER_NAMES.get(name, [name]) if other in columns]
+        for name in table.texts
+    }
+    return {name: F.coalesce(*found).cast("string") for name, found in present.items() if found}
+
+
+def as_raw_table(table: TextTable, export: DataFrame, position: Column | str) -> DataFrame:
+    """An export's rows under the table's own column names; a column that it lacks is null."""
+    texts = texts_by_any_name(table, export.columns)
+    values = (texts.get(name, F.lit(None).cast("string")) for name in table.texts)
+    return export.select(position, *values).toDF("row_pos", *table.texts)
 
 
 def one_row_per_account(users: DataFrame) -> DataFrame:
@@ -81,10 +152,7 @@ def write_judged(table: TextTable, raw: DataFrame, store: TableStore) -> dict[st
     A quarantined row has its ``verdict`` and, in the struct ``raw``, its text as it came.
     """
     is_clean = F.col("verdict") == CLEAN
-    typed = {name: F.when(is_clean, value) for name, value in table.typed_values().items()}
-    rows = raw.withColumn("verdict", table.verdict()).withColumns(
-        {**typed, "raw": F.when(~is_clean, F.struct(*table.texts))}
-    )
+    rows = table.judged(raw)
     written = store.write_split(rows, F.when(is_clean, CLEAN).otherwise(QUARANTINE))
 
     def seen_as(split: str, view: DataFrame) -> Files:

@@ -36,7 +36,8 @@ _MERGE_RULES = {
     "first_transaction_date": F.min,
     "last_transaction_date": F.max,
     "total_transactions": F.sum,
-    "total_spent": F.sum,
+    # The widest decimal, so that figures have one type however often they were merged.
+    "total_spent": lambda name: F.sum(name).cast("decimal(38,3)"),
     "latest_membership": F.max,
     **dict.fromkeys(TIER_DAYS.values(), F.sum),
     "latest_activity": F.max,
@@ -44,7 +45,7 @@ _MERGE_RULES = {
 
 
 def figures_per_fact(
-    transactions: DataFrame, memberships: DataFrame, activity: DataFrame
+    transactions: DataFrame, memberships: DataFrame, activity: DataFrame, keep_columns: bool = False
 ) -> list[DataFrame]:
     """Each clean fact restated as the figures of a user with only that fact."""
 
@@ -53,32 +54,33 @@ def figures_per_fact(
         return F.struct(F.col(time).alias("time"), tie_break, F.col(kind).alias("kind"))
 
     days = duration_days(F.col("purchase_date"), F.col("expiry_date"))
-    tier = F.col("membership_type")
+    tier, kept = F.col("membership_type"), "*" if keep_columns else "user_id"
     return [
         transactions.select(
-            "user_id",
+            kept,
             F.col("transaction_time").alias("first_transaction_date"),
             F.col("transaction_time").alias("last_transaction_date"),
             F.lit(1).alias("total_transactions"),
             F.col("transaction_amount").alias("total_spent"),
         ),
         memberships.select(
-            "user_id",
+            kept,
             candidate("expiry_date", "membership_type").alias("latest_membership"),
             *(F.when(tier == name, days).alias(column) for name, column in TIER_DAYS.items()),
         ),
-        activity.select(
-            "user_id", candidate("activity_date", "activity_type").alias("latest_activity")
-        ),
+        activity.select(kept, candidate("activity_date", "activity_type").alias("latest_activity")),
     ]
 
 
+def merged_figures(figures: DataFrame) -> list[Column]:
+    """The aggregates that merge those of the figures that a table has."""
+    present = set(figures.columns)
+    return [merge(name).alias(name) for name, merge in _MERGE_RULES.items() if name in present]
+
+
 def merge_figures(figures: DataFrame) -> DataFrame:
     """Merge each user's rows of figures into one."""
-    present = set(figures.columns)
-    return figures.groupBy("user_id").agg(
-        *(merge(name).alias(name) for name, merge in _MERGE_RULES.items() if name in present)
-    )
+    return figures.groupBy("user_id").agg(*merged_figures(figures))
 
 
 def figures_per_table(shop: Shop) -> list[DataFrame]:

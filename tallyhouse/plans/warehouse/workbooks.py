@@ -3,29 +3,27 @@
 import logging
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import BUSINESS_DATE
-from tallyhouse.plans.shop.extract import Shop
+from tallyhouse.plans.shop.extract import Shop, as_raw_table
 from tallyhouse.plans.warehouse.daily import PROFILES, Warehouse
 from tallyhouse.session import scratch_folder
-from tallyhouse.sources.packed_sheets import CELL_ID, StagingArea
+from tallyhouse.sources.packed_sheets import CELL_ID, StagingArea, judge_sheets, refusals
 from tallyhouse.sources.tables import SHEET_CELLS, TRANSACTIONS, USERS, TextTable
 
 logger = logging.getLogger(__name__)
 
-# Where workbooks name a table or a column differently from the operational database.
+# Where workbooks name a table differently from the operational database.
 SHEET_NAMES = {USERS.name: "users", TRANSACTIONS.name: "transactions"}
-OTHER_HEADERS = {"transaction_time": ["timestamp"]}
 
 
 def stage_workbooks(cells: DataFrame, folder: str) -> StagingArea:
     """Stage the sheets under a folder, and warn if any are refused."""
     staging = StagingArea(cells.sparkSession, folder)
     staging.stage(cells)
-    if refusals := staging.refused_sheets().count():
-        logger.warning("Refused %d sheets; the staging area in %s lists them", refusals, folder)
+    if refused := staging.refused_sheets().count():
+        logger.warning("Refused %d sheets; the staging area in %s lists them", refused, folder)
     return staging
 
 
@@ -34,13 +32,7 @@ def staged_shop(staging: StagingArea) -> Shop:
 
     def read_raw(table: TextTable) -> DataFrame:
         staged = staging.table(SHEET_NAMES.get(table.name, table.name))
-
-        def field(name: str) -> Column:
-            headers = [name, *OTHER_HEADERS.get(name, [])]
-            present = [header for header in headers if header in staged.columns]
-            return F.coalesce(*present, F.lit(None).cast("string")).alias(name)
-
-        return staged.select(F.col(CELL_ID).alias("row_pos"), *map(field, table.texts))
+        return as_raw_table(table, staged, CELL_ID)
 
     return Shop.from_raw(read_raw)
 
@@ -53,6 +45,11 @@ def stage_packed_sheets(
     return stage_workbooks(SHEET_CELLS.read(spark, data_dir), folder).fields()
 
 
+def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each sheet that staging would refuse, with the reason and the first row to fix."""
+    return refusals(judge_sheets(SHEET_CELLS.read(spark, data_dir)))
+
+
 def workbook_to_report(
     spark: SparkSession, data_dir: str, *, as_of: date = BUSINESS_DATE, target: str | None = None
 ) -> DataFrame:

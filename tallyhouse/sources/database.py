@@ -8,6 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.cleaning import blank_to_null, drop_missing_required
 
 
+@dataclass(frozen=True)
+class Split:
+    """How a read is divided among tasks.
+
+    A whole-number ``column`` is cut into equal ranges. A column of any other type needs the values
+    at which to cut it. Without a column one task reads everything, which suits only small tables.
+    """
+
+    column: str | None
+    cuts: tuple[str, ...] = ()
+
+
+ONE_TASK = Split(None)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection that every executor can open.
@@ -21,8 +36,8 @@ class Database:
     connections: int = 8
     quote: str = '"'
 
-    def read(self, spark: SparkSession, table: str, split_column: str | None = None) -> DataFrame:
-        """Every row and column of a table, read in parallel ranges of a whole-number column.
+    def read(self, spark: SparkSession, table: str, split: Split) -> DataFrame:
+        """Every row and column of a table, read in parallel ranges.
 
         The outer ranges are open-ended and one takes the nulls, so each row is read exactly once.
         """
@@ -32,14 +47,20 @@ class Database:
         def load(**source: object) -> DataFrame:
             return spark.read.format("jdbc").options(url=self.url, **options, **source).load()
 
-        if split_column is None:
+        if split.column is None:
             return load(dbtable=table)
-        quoted = self.quote + split_column.replace(self.quote, self.quote * 2) + self.quote
+        quoted = self.quote + split.column.replace(self.quote, self.quote * 2) + self.quote
+        if split.cuts:
+            ranges = _ranges(quoted, split.cuts)
+            rows = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
+            return rows.coalesce(self.connections)
         bounds = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}"
         lowest, highest = load(query=bounds).first()
+        if isinstance(lowest, str):
+            raise ValueError(f"{table}.{split.column} is text; name the values at which to cut it")
         return load(
             dbtable=table,
-            partitionColumn=split_column,
+            partitionColumn=split.column,
             lowerBound=int(lowest or 0),
             upperBound=int(highest or 0),
             numPartitions=self.connections,
@@ -47,11 +68,17 @@ class Database:
 
 
 def extract_table(
-    spark: SparkSession,
-    database: Database,
-    table: str,
-    required: Sequence[str] = (),
-    split_column: str | None = None,
+    spark: SparkSession, database: Database, table: str, required: Sequence[str], split: Split
 ) -> DataFrame:
     """A table with blanks turned into nulls, without the rows that lack a required value."""
-    return drop_missing_required(blank_to_null(database.read(spark, table, split_column)), required)
+    return drop_missing_required(blank_to_null(database.read(spark, table, split)), required)
+
+
+def _ranges(column: str, cuts: Sequence[str]) -> list[str]:
+    """Conditions of which each row meets just one, in whatever order the database puts the cuts."""
+    ranges, passed = [], []
+    for cut in cuts:
+        literal = "'" + cut.replace("'", "''") + "'"
+        ranges.append(" AND ".join([*passed, f"{column} < {literal}"]))
+        passed.append(f"{column} >= {literal}")
+    return [*ranges, f"({' AND '.join(passed)}) OR {column} IS NULL"]

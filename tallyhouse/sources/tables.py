@@ -77,6 +77,33 @@ class TextTable:
         missing = any_of(is_blank(F.col(name)) for name in self.required)
         return F.when(missing, MISSING).when(self._well_formed(), CLEAN).otherwise(MALFORMED)
 
+    def judged(self, raw: DataFrame) -> DataFrame:
+        """Every row with its ``verdict``: typed if clean, and else whole in the struct ``raw``.
+
+        The text columns of a row that is not clean are null.
+        """
+        is_clean = F.col("verdict") == CLEAN
+        typed = {name: F.when(is_clean, value) for name, value in self.typed_values().items()}
+        whole = F.when(~is_clean, F.struct(*raw.columns))
+        return raw.withColumn("verdict", self.verdict()).withColumns({**typed, "raw": whole})
+
+    def faults(self, raw: DataFrame) -> DataFrame:
+        """One row per raw row and faulty value: ``column_name``, ``problem`` and ``raw_value``."""
+
+        def fault(name: str) -> Column:
+            text, form = F.col(name), self.texts[name]
+            problem = F.when(is_blank(text), MISSING)
+            if form:
+                problem = problem.when(~form.accepts(text), MALFORMED)
+            return F.struct(
+                F.lit(name).alias("column_name"),
+                problem.alias("problem"),
+                F.nullif(text, F.lit("")).alias("raw_value"),
+            )
+
+        values = raw.select("row_pos", F.inline(F.array(*map(fault, self.required))))
+        return values.where(F.col("problem").isNotNull())
+
     def _well_formed(self) -> Column:
         return all_of(form.accepts(F.col(name)) for name, form in self.texts.items() if form)
 
@@ -92,12 +119,18 @@ CSV_LINES = Table(
 SHEET_CELLS = Table(
     "sheet_cells", "cell_id bigint, workbook string, sheet_name string, row_no bigint, cell string"
 )
+ACCOUNT_REVIEWS = Table(
+    "account_reviews",
+    "review_id bigint, user_id bigint, other_user_id bigint, same_person boolean, "
+    "reviewed_at timestamp_ntz",
+)
 
 _POSITION = {"row_pos": "bigint"}
 _ARRIVAL = {**_POSITION, "arrived_at": "timestamp_ntz"}
 _ACCOUNT = {"user_id": USER_ID, "name": None, "email": None, "phone": None}
 
 USERS = TextTable("shop_users", _POSITION, _ACCOUNT, optional=("phone",))
+APP_USERS = TextTable("app_users", _POSITION, _ACCOUNT, optional=("phone",))
 USER_EXTRACTS = TextTable(
     "user_extracts", {**_POSITION, "extract_date": "date"}, _ACCOUNT, optional=("phone",)
 )

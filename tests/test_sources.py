@@ -1,6 +1,5 @@
 """CSV files, packed sheets and databases. Broken lines and all names are made up for the tests."""
 
-import uuid
 from datetime import date
 from pathlib import Path
 
@@ -16,11 +15,11 @@ from tallyhouse.plans.workforce.deliveries import (
     report_on_deliveries,
 )
 from tallyhouse.sources.csv_files import parse_lines, read_lines
-from tallyhouse.sources.database import Database, extract_table
+from tallyhouse.sources.database import ONE_TASK, Split, extract_table
 from tallyhouse.sources.packed_sheets import StagingArea, read_exported_cells
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import OPERATIONAL_TABLES, RATES
-from tests.support import bag, frame, spark_settings, write_files
+from tallyhouse.sources.tables import OPERATIONAL_TABLES, RATES, SHEET_CELLS
+from tests.support import bag, frame, insert_rows, spark_settings, write_files
 
 DELIVERY = {
     "departments.csv": 'Id,Name\r\n1,"Tax, Audit"\r\n2,""\r\n',
@@ -36,14 +35,6 @@ def delivery(name: str, **extra_lines: str) -> dict[str, str]:
     }
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    """An in-memory database inside the Spark process."""
-    quiet = "java.io.OutputStream.nullOutputStream"
-    spark._jvm.System.setProperty("derby.stream.error.method", quiet)
-    return Database(f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true", connections=3)
-
-
 def test_lines_keep_their_numbers_when_a_file_is_read_in_pieces(spark, tmp_path):
     text = "".join(f"{number}\n" if number % 7 else "\n" for number in range(1, 2001))
     names = ["a b+c%20/x.csv", "delivery=d%2Fe/file_name=y.csv/part-0"]
@@ -105,6 +96,28 @@ def test_a_folder_of_three_files_is_one_delivery(spark, tmp_path):
     }
 
 
+def test_a_fault_deep_in_a_file_read_in_pieces_has_its_line_number(spark, tmp_path):
+    more = "".join(f"{number},Unit {number}\n" for number in range(3, 300)) + "150,Other\n"
+    files = {**delivery("big", departments=more), "big/salaries.csv": "1,2,2020-01-01\n"}
+    folder, target = write_files(tmp_path / "in", files), str(tmp_path / "out")
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        load_deliveries(spark, folder, target)
+    faults = TableStore(spark, target).read(FAULTS)
+    assert faults.collect() == [("big", "departments.csv", 151, "id", "repeated_key")]
+
+
+def test_two_deliveries_with_the_same_ids_are_reported_apart(spark, tmp_path):
+    files = {**delivery("east"), **delivery("west", salaries="2,1000,2024-06-01\n")}
+    folder, as_of = write_files(tmp_path / "in", files), date(2025, 1, 1)
+    report = report_on_deliveries(spark, folder, str(tmp_path / "reports"), as_of)
+    assert sorted(report.read("departments_above_average").collect()) == [
+        ("east", 1, "Tax, Audit", 15.0),
+        ("west", 2, "", 1000.0),
+    ]
+    increases = report.read("salary_increase_pct").drop("name")
+    assert sorted(increases.collect()) == [("east", 1, 50), ("west", 1, 50), ("west", 2, 19_900)]
+
+
 def test_staging_again_replaces_only_the_sheets_offered(spark, tmp_path):
     def stage(folder: str, files: dict[str, str]) -> StagingArea:
         staging = StagingArea(spark, str(tmp_path / "staging"))
@@ -126,19 +139,28 @@ def test_staging_again_replaces_only_the_sheets_offered(spark, tmp_path):
     assert bag(people) == bag([("a", "", ""), ('"a', None, None), ("1", "2", "3")])
     assert staging.fields().where("sheet_name = 'rates'").first()[3:] == ("rate", "2.5")
     assert sorted(staging.refused_sheets().collect()) == [
-        ("w3", "people", "row_wider_than_header"),
-        ("w4", "people", "repeated_header_name"),
-        ("w5", "people", "no_header"),
+        ("w3", "people", "long_row", 2, 1, 3),
+        ("w4", "people", "repeated_name", 1, None, 1),
+        ("w5", "people", "null_header", 1, None, 1),
     ]
 
 
-@pytest.mark.parametrize("split_column", [None, "n"])
-def test_database_rows_are_read_once_however_the_read_is_divided(spark, database, split_column):
+def test_a_very_wide_sheet_is_staged_like_any_other(spark, tmp_path):
+    names = ",".join(f"c{number}" for number in range(10_001))
+    cells = [(1, "w1", "wide", 1, names), (2, "w2", "users", 1, "Id"), (3, "w2", "users", 2, "7")]
+    staging = StagingArea(spark, str(tmp_path))
+    staging.stage(frame(spark, SHEET_CELLS.schema, cells))
+    assert staging.table("users").collect() == [(3, "w2", "7")]
+    assert staging.table("wide").columns[2:] == names.split(",")
+
+
+@pytest.mark.parametrize("split", [ONE_TASK, Split("n"), Split("a", ("x", "0", "it's", ""))])
+def test_database_rows_are_read_once_however_the_read_is_divided(spark, database, split):
     rows = [(None, "x"), (-5, " "), (0, ""), (0, None), *[(7, "007")] * 2, (10**12, "é\n" * 999)]
-    frame(spark, "n bigint, a string", rows).write.jdbc(database.url, "things")
-    everything = extract_table(spark, database, "things", [], split_column)
+    insert_rows(spark, database.url, "things", "n BIGINT, a", rows)
+    everything = extract_table(spark, database, "things", [], split)
     assert bag(everything) == bag([(n, text or None) for n, text in rows])
-    filled = extract_table(spark, database, "things", ["a"], split_column)
+    filled = extract_table(spark, database, "things", ["a"], split)
     assert bag(filled) == bag([row for row in rows if row[1]])
 
 
@@ -154,6 +176,7 @@ def test_landed_rows_are_typed_and_rejected_ones_keep_their_text(spark, tmp_path
     land_sources(lambda table: table.read(spark, awkward_dir), store)
     for table in OPERATIONAL_TABLES:
         assert bag(store.read(table.name)) == bag(table.read_clean(spark, awkward_dir))
-    assert bag(store.read(quarantine_name(RATES)).select("verdict", "raw.*")) == bag(
+    rejected = store.read(quarantine_name(RATES))
+    assert bag(rejected.select("verdict", "raw.membership_type", "raw.mdr_percentage")) == bag(
         [("missing", "Trial", ""), ("missing", "", "1"), ("malformed", "Basic ", "tbd")]
     )
