@@ -1,14 +1,14 @@
-"""Loads whose cost follows the newly arrived rows instead of the whole of the facts."""
+"""Loads that read only the newly arrived facts, and write only the rows that those change."""
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import ARRIVAL_CUTS, BUSINESS_DATE, LAST_FULL_RUN
 from tallyhouse.functions.times import moment
 from tallyhouse.operators.diff import DELETE, INSERT, UNCHANGED, diff_snapshots
-from tallyhouse.operators.joins import all_of
+from tallyhouse.operators.joins import all_of, union_all
 from tallyhouse.plans.shop.extract import Shop, one_row_per_account
 from tallyhouse.plans.shop.profiles import (
     PROFILE_TYPES,
@@ -19,30 +19,36 @@ from tallyhouse.plans.shop.profiles import (
 from tallyhouse.session import scratch_folder
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import TRANSACTIONS
+from tallyhouse.sources.tables import FACT_TABLES, TRANSACTIONS
+
+# When a fact arrived, as text, and its position in its table.
+Arrival = tuple[str, int]
 
 
 class ProfileStore:
     """Stored profiles, and the figures from which new facts alone bring them up to date.
 
-    Figures are also kept for ids without an account, which may get one later.
+    Figures are also kept for ids without an account, which may get one later. The arrival of the
+    last fact that they hold is published with them, so no fact is ever counted twice.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self._store = TableStore(spark, root)
         self._profiles = KeyedTable(self._store, "profiles", ["user_id"])
+        self._figures = KeyedTable(self._store, "figures", ["user_id"])
 
     def refresh(self, shop: Shop, run_date: date) -> None:
-        """Apply all of today's accounts and only the facts that no earlier run has seen.
+        """Apply all of the shop's accounts, and those of its facts that no earlier run has seen.
 
-        A run that is not later than the last one changes nothing, so a retry counts nothing twice.
+        Facts must become visible in the order of their ``arrived_at`` and ``row_pos``. Accounts
+        come whole, so all are compared. A run that is not later than the last changes nothing.
         """
         store, run = self._store, run_date.isoformat()
         if run <= store.properties.get("last_run", ""):
             return
-        figures = user_figures(shop)
-        stored = store.write(merge_figures(figures.union(store.read("figures", figures.schema))))
-        profiles = build_profiles(one_row_per_account(shop.users), store.scan(stored))
+        unseen, marks = _unseen_facts(shop, store.properties.get("last_arrivals", {}))
+        stored = self._figures.write(merge_figures(self._figures.with_stored(user_figures(unseen))))
+        profiles = build_profiles(one_row_per_account(shop.users), self._figures.read(stored))
         if self._profiles.exists:
             changes = diff_snapshots(profiles, self._profiles.read(), ["user_id"])
         else:
@@ -52,7 +58,8 @@ class ProfileStore:
             *PROFILE_TYPES, change, F.lit(run).alias("changed_in"), (change == DELETE).alias("gone")
         )
         files = self._profiles.write(changes, deleted="gone")
-        store.publish({"figures": stored, self._profiles.name: files}, last_run=run)
+        tables = {self._figures.name: stored, self._profiles.name: files}
+        store.publish(tables, last_run=run, last_arrivals=marks)
 
     def profiles(self) -> DataFrame:
         """The current profiles, with the ``change_type`` that the last run gave each."""
@@ -61,6 +68,33 @@ class ProfileStore:
         return self._profiles.read().select(*PROFILE_TYPES, change.alias("change_type"))
 
 
+def _unseen_facts(shop: Shop, seen: dict[str, Arrival]) -> tuple[Shop, dict[str, Arrival]]:
+    """The shop with the facts after those ``seen``, and the last arrival of each table so far.
+
+    Facts that arrive while the run is under way are left for the next.
+    """
+    later = {
+        table.name: shop.raw[table.name].where(_arrived_after(seen.get(table.name)))
+        for table in FACT_TABLES
+    }
+    newest = union_all(
+        rows.orderBy(F.desc("arrived_at"), F.desc("row_pos"))
+        .limit(1)
+        .select(F.lit(name).alias("name"), F.col("arrived_at").cast("string"), "row_pos")
+        for name, rows in later.items()
+    )
+    marks = seen | {name: (time, position) for name, time, position in newest.collect()}
+    facts = {name: rows.where(~_arrived_after(marks.get(name))) for name, rows in later.items()}
+    return Shop({**shop.raw, **facts}), marks
+
+
+def _arrived_after(mark: Arrival | None) -> Column:
+    if mark is None:
+        return F.lit(True)
+    arrival, time = F.col("arrived_at"), moment(datetime.fromisoformat(mark[0]))
+    return (arrival > time) | ((arrival == time) & (F.col("row_pos") > mark[1]))
+
+
 def transaction_ledger(store: TableStore) -> KeyedTable:
     """The table with one row per transaction id."""
     return KeyedTable(store, "transactions", ["transaction_id"])

@@ -1,7 +1,7 @@
 """Reruns, restarts and the command line."""
 
 import logging
-from datetime import date
+from datetime import date, datetime, timedelta
 from itertools import product
 
 import pytest
@@ -11,12 +11,21 @@ from tallyhouse import cli
 from tallyhouse.catalog import STREAMS, find_queries
 from tallyhouse.definitions import definition
 from tallyhouse.plans.shop.extract import Shop
+from tallyhouse.plans.shop.profiles import account_profiles
 from tallyhouse.plans.warehouse import incremental
 from tallyhouse.plans.warehouse.daily import MARTS, PROFILES, SUMMARY, Warehouse, with_retries
+from tallyhouse.plans.warehouse.quarantine import MalformedValueError
 from tallyhouse.session import run_concurrently
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import TRANSACTIONS
-from tests.support import assert_matches_sql, bag, write_files, write_table
+from tallyhouse.sources.tables import ACTIVITY, MEMBERSHIPS, RATES, TRANSACTIONS
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    insert_rows,
+    write_data_dir,
+    write_files,
+    write_table,
+)
 
 YESTERDAY, TODAY = date(2025, 4, 3), date(2025, 4, 4)
 
@@ -67,6 +76,47 @@ def test_repeating_an_incremental_run_counts_nothing_twice(spark, tmp_path, awkw
     assert_matches_sql(profiles, definition("incremental_profile_refresh"), awkward_dir)
 
 
+def test_incremental_runs_on_successive_dates_equal_a_full_recompute(spark, tmp_path, sample_dir):
+    profiles = incremental.ProfileStore(spark, str(tmp_path))
+    for day in YESTERDAY - timedelta(days=1), YESTERDAY:
+        profiles.refresh(Shop.read_as_of(spark, sample_dir, day), day)
+    for day in TODAY, TODAY + timedelta(days=1):
+        profiles.refresh(Shop.read(spark, sample_dir), day)
+    full = account_profiles(Shop.read(spark, sample_dir))
+    assert bag(profiles.profiles().drop("change_type")) == bag(full)
+    folders = TableStore(spark, str(tmp_path)).files("figures").folders
+    first, *daily, last = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in folders)
+    assert all(0 < users < first / 2 for users in daily) and last == 0
+
+
+def test_bad_rows_are_quarantined_by_date_or_fail_a_strict_run(spark, tmp_path):
+    def shop(name: str, *payments: tuple) -> Shop:
+        rows = [(place, *row, datetime(2024, 1, 1)) for place, row in enumerate(payments)]
+        return Shop.read(spark, write_data_dir(tmp_path / name, shop_transactions=rows))
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    sound, bad_amount = ("T", "1", "5", "2024-01-01"), ("T", "1", " 5", "2024-01-01")
+    dirty = shop("dirty", sound, bad_amount, bad_amount)
+    with pytest.raises(MalformedValueError, match="transaction_amount holds ' 5'"):
+        warehouse.refresh(dirty, TODAY, strict=True)
+    assert not list((tmp_path / "warehouse").rglob("manifests"))
+
+    for day in YESTERDAY, TODAY:
+        warehouse.quarantine(day).screen(dirty)
+    tolerable = shop("tolerable", sound, ("T", "guest", "5", "2024-01-01"), ("", "1", "n/a", None))
+    warehouse.quarantine(TODAY).screen(tolerable, strict=True)
+    assert warehouse.quarantine(YESTERDAY).counts()[TRANSACTIONS.name] == (3, 0, 2, 1)
+    assert warehouse.quarantine(TODAY).counts()[TRANSACTIONS.name] == (3, 1, 1, 1)
+    assert sorted(row[2:] for row in warehouse.quarantine(TODAY).faults().collect()) == [
+        (1, "user_id", "malformed", "guest"),
+        (2, "transaction_amount", "malformed", "n/a"),
+        (2, "transaction_id", "missing", None),
+        (2, "transaction_time", "missing", None),
+    ]
+    kept = warehouse.quarantine(YESTERDAY).rows().select("raw.*").select(*TRANSACTIONS.texts)
+    assert kept.collect() == [bad_amount] * 2
+
+
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, tmp_path, awkward_dir):
     ledger = incremental.transaction_ledger(TableStore(spark, str(tmp_path)))
     transactions = TRANSACTIONS.read_clean(spark, awkward_dir)
@@ -93,11 +143,48 @@ def test_refresh_command_loads_workbooks_and_can_be_rerun(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "csv").iterdir()) == sorted(MARTS)
 
 
-def test_refresh_command_needs_a_date_and_reports_failure(spark, tmp_path):
-    command = ["refresh", "--warehouse", str(tmp_path), "--data-dir", str(tmp_path), "--pause", "0"]
+def test_refresh_command_reads_a_plain_database_twice_on_one_day(
+    spark, tmp_path, database, monkeypatch
+):
+    # The account and the database login are made up for the test.
+    def insert(table: str, columns: str, *rows: tuple) -> None:
+        insert_rows(spark, f"{database.url};user=etl", table, columns.replace(" ", ", "), rows)
+
+    payment = "Transaction_ID User_ID Transaction_Amount Timestamp"
+    insert("people", "User_ID Name Email", ("1", "Ana", "a@x.test"))
+    insert("payments", payment, *[("T", "1", "5", "2024-01-01")] * 2, ("T", None, "5", ""))
+    for table in MEMBERSHIPS, ACTIVITY, RATES:
+        insert(table.name, " ".join(table.texts))
+    monkeypatch.setenv("SHOP_USER", "etl")
+    command = ["refresh", "--warehouse", str(tmp_path), "--jdbc-url", database.url]
+    command += """--attempts 1 --connections 2 --quote " --jdbc-option fetchsize=5
+        --jdbc-option-env user=SHOP_USER
+        --table shop_users=people --table shop_transactions=payments
+        --split shop_users=User_ID:5 --split shop_transactions=User_ID:1,2,3
+        --split membership_purchases= --split user_activity= --split mdr_data=""".split()
+    assert cli.main(command) == 0
+    insert("payments", payment, ("U", "1", "7", "2024-01-02"))
+    assert cli.main([*command, "--strict"]) == 0
+    warehouse = Warehouse(spark, str(tmp_path))
+    first, second = sorted(warehouse.history(PROFILES).versions().collect())
+    assert (first.total_spent, second.total_spent) == (10, 17)
+    assert first.effective_start_date < first.effective_end_date == second.effective_start_date
+    assert cli.main([*command, "--split", "shop_users=User_ID"]) == 1
+
+
+def test_refresh_command_needs_a_source_and_reports_failure(spark, tmp_path):
+    command = ["refresh", "--warehouse", str(tmp_path), "--pause", "0"]
     with pytest.raises(SystemExit, match="2"):
         cli.main(command)
-    assert cli.main([*command, "--date", str(TODAY)]) == 1
+    assert cli.main([*command, "--data-dir", str(tmp_path)]) == 1
+
+
+def test_query_command_reports_as_of_today(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "now", lambda: datetime(2040, 6, 1, 12))
+    data_dir = write_data_dir(tmp_path, employees=[(1, "E1", 1, 1, date(2030, 1, 1))])
+    command = ["query", "long_tenure_employees", "--data-dir", data_dir]
+    assert cli.main([*command, "--output", f"{tmp_path}/out"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [("E1", 10)]
 
 
 def test_query_command_passes_typed_parameters(spark, tmp_path, awkward_dir):
