@@ -8,9 +8,20 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.plans.shop.activity import purchase_funnel
+from tallyhouse.plans.shop.customers import rfm_scores
+from tallyhouse.plans.shop.extract import Shop
+from tallyhouse.plans.shop.memberships import daily_members_by_tier, tier_mix_projection
+from tallyhouse.plans.shop.payments import transaction_tier_at_time
 from tallyhouse.plans.shop.profiles import user_profile
 from tallyhouse.plans.shop.tier_summary import mdr_revenue_own_rate, transaction_summary
+from tallyhouse.plans.warehouse import contacts
+from tallyhouse.plans.warehouse.daily import Warehouse
+from tallyhouse.plans.warehouse.workbooks import refused_sheets
 from tallyhouse.plans.workforce import questions
+from tallyhouse.plans.workforce.salary_log import monthly_payroll
+from tallyhouse.sources.history_table import HistoryTable
+from tallyhouse.sources.tables import USER_EXTRACTS
 from tests.support import bag, write_data_dir
 
 DAY = date(2020, 1, 1)
@@ -25,6 +36,16 @@ def numbered(text: str, *more: object) -> list[tuple]:
     return [(place, *row.strip().split(","), *more) for place, row in enumerate(text.split(";"))]
 
 
+def extracts(*months: dict[int, str]) -> list[tuple]:
+    """One extract per month from January 2024, giving each user's "name,email,phone"."""
+    rows = [
+        (date(2024, month, 1), str(user), *details.split(","))
+        for month, users in enumerate(months, 1)
+        for user, details in users.items()
+    ]
+    return [(place, *row) for place, row in enumerate(rows)]
+
+
 @pytest.fixture(scope="module")
 def shop_dir(tmp_path_factory) -> str:
     return write_data_dir(
@@ -113,3 +134,174 @@ def test_latest_salary_counts_and_ties_are_settled(spark, tmp_path):
     assert questions.top_paid_employees(spark, data_dir, count=1).collect() == [(2, "E2", "A", 100)]
     increases = questions.salary_increase_pct(spark, data_dir)
     assert bag(increases) == bag([("E1", 1, -90.0), ("E2", 2, 25.0), ("E4", 4, None)])
+
+
+def test_a_payment_belongs_to_the_latest_membership_in_force(spark, tmp_path):
+    data_dir = write_data_dir(
+        tmp_path,
+        membership_purchases=numbered(
+            """year,1,Basic,2024-01-01,2025-01-01; first,1,Premium,2024-03-01,2024-04-01;
+            tied,1,Trial,2024-03-01,2024-05-01""",
+            ARRIVED,
+        ),
+        shop_transactions=numbered(
+            """T,1,100,2023-12-31 23:59:59; T,1,100,2024-01-01; T,1,-0.1,2024-03-01;
+            T,1,100,2024-04-01; T,1,0.02,2024-05-01; T,1,100,2025-01-01; T,2,100,2024-03-01""",
+            ARRIVED,
+        ),
+        mdr_data=numbered("Basic,2.5; Premium,1.5; Basic,9"),
+    )
+    rows = sorted(transaction_tier_at_time(spark, data_dir).collect())
+    assert [(row.membership_id, row.mdr_fee) for row in rows] == [
+        (None, None),
+        ("year", Decimal("2.5")),
+        ("first", Decimal("-0.002")),
+        ("tied", None),
+        ("year", Decimal("0.001")),
+        (None, None),
+        (None, None),
+    ]
+
+
+def test_payroll_counts_from_the_first_of_a_month_with_both_a_hiring_and_a_salary(spark, tmp_path):
+    def day(month: int, number: int) -> date:
+        return date(2025, month, number)
+
+    first = [(1, 10, day(1, 1)), (1, 30, day(2, 1)), (1, 20, day(2, 1)), (1, 99, day(4, 2))]
+    others = [(2, 100, DAY), (2, 100, DAY), (3, 0, day(2, 2)), (None, 999, DAY)]
+    data_dir = write_data_dir(
+        tmp_path,
+        employees=[employee(1, 1, day(1, 1)), employee(2, 1, day(1, 2)), employee(3), employee(4)],
+        salaries=[*first, *others],
+    )
+    assert sorted(monthly_payroll(spark, data_dir).collect()) == [
+        (1, day(1, 1), 1, 10),
+        (1, day(2, 1), 2, 130),
+        (1, day(3, 1), 3, 130),
+        (1, day(4, 1), 3, 130),
+    ]
+
+
+def test_members_are_counted_at_midnight_once_per_tier(spark, tmp_path):
+    terms = numbered(
+        """M,1,Basic,2025-04-01,2025-04-03; M,1,Basic,2025-04-02,2025-04-03;
+        M,1,Premium,2025-04-02,2025-04-02 00:00:01; M,2,Basic,2025-04-01 12:00:00,2099-01-01;
+        M,3,Basic,2025-04-02,2025-04-02; M,4,Basic,2025-04-03,2025-04-01""",
+        ARRIVED,
+    )
+    members = daily_members_by_tier(spark, write_data_dir(tmp_path, membership_purchases=terms))
+    assert [(row[0].day, *row[1:]) for row in sorted(members.collect())] == [
+        (1, "Basic", 1),
+        (2, "Basic", 2),
+        (2, "Premium", 1),
+        (3, "Basic", 1),
+        (4, "Basic", 1),
+    ]
+
+
+def test_tiers_are_projected_from_the_pooled_monthly_moves(spark, tmp_path):
+    # From Basic, one move stays, one goes up and one lapses. Premium and none have no moves.
+    terms = numbered(
+        """M,1,Basic,2025-02-01,2025-05-01; M,1,Premium,2025-03-15,2025-05-01;
+        M,2,Basic,2025-02-01 00:00:01,2025-04-01; M,3,Basic,2025-04-01,2025-05-01;
+        M,4,Basic,2025-04-02,2025-05-01""",
+        ARRIVED,
+    )
+    rows = tier_mix_projection(spark, write_data_dir(tmp_path, membership_purchases=terms))
+    expected = {(ahead, "Basic"): 3**-ahead for ahead in range(13)}
+    for tier in "Premium", "none":
+        expected |= {(ahead, tier): 1.5 - 3**-ahead / 2 for ahead in range(13)}
+    assert {row[:2]: row[2] for row in rows.collect()} == pytest.approx(expected)
+
+
+def test_scores_count_the_strictly_worse_payers_with_an_account(spark, tmp_path):
+    data_dir = write_data_dir(
+        tmp_path,
+        shop_users=numbered("1,A,a,; 2,B,b,; 02,B,b,; 3,C,c,; 4,D,d,"),
+        shop_transactions=numbered(
+            """T,1,5,2025-04-03 23:59:59; T,2,5,2025-04-03; T,2,5,2025-04-03;
+            T,3,9,2025-03-01; T,3,-8,2025-04-01; T,9,1,2024-01-01""",
+            ARRIVED,
+        ),
+    )
+    assert sorted(rfm_scores(spark, data_dir).collect()) == [
+        (1, 1, 1, 5, 2, 1, 2),
+        (2, 1, 2, 10, 2, 2, 4),
+        (3, 3, 2, 1, 1, 2, 1),
+    ]
+
+
+def test_funnel_steps_count_in_order_within_one_day(spark, tmp_path):
+    steps = "view_item", "add_to_cart", "checkout", "purchase"
+    hours = {
+        1: ([9], [9], [9], [9]),
+        2: ([9], [8], [10], [11]),
+        3: ([9, 15], [8, 10], [11], [10]),
+        4: ([22], [23], [24], [25]),
+    }
+    events = [
+        ("A", str(user), step, str(datetime(2024, 1, 1) + timedelta(hours=hour)), ARRIVED)
+        for user, per_step in hours.items()
+        for step, times in zip(steps, per_step)
+        for hour in times
+    ]
+    rows = [(place, *event) for place, event in enumerate(reversed(events))]
+    funnel = purchase_funnel(spark, write_data_dir(tmp_path, user_activity=rows))
+    assert funnel.collect() == [(date(2024, 1, 1), 4, 3, 2, 1)]
+
+
+def test_change_log_names_each_column_but_nothing_across_a_gap(spark, tmp_path):
+    archive = extracts({1: "Ana,a,", 2: "Ben,b,1"}, {1: "Anna,a,07"}, {1: "Anna,a,07", 2: "Bo,b,1"})
+    log = contacts.history_change_log(spark, write_data_dir(tmp_path, user_extracts=archive))
+    assert [(row[0], row[1].month, *row[2:]) for row in sorted(log.collect())] == [
+        (1, 1, "created", None, None),
+        (1, 2, "name", "Ana", "Anna"),
+        (1, 2, "phone", None, "07"),
+        (2, 1, "created", None, None),
+        (2, 2, "deleted", None, None),
+        (2, 3, "restored", None, None),
+    ]
+
+
+def test_a_late_extract_keeps_shortens_and_splits_versions(spark, tmp_path):
+    old, new = "Old,a,", "New,a,"
+    archive = extracts({1: old, 2: old, 3: old}, {1: old, 2: new}, {1: old, 2: new, 3: old})
+    raw = USER_EXTRACTS.read(spark, write_data_dir(tmp_path, user_extracts=archive))
+    history = HistoryTable(spark, str(tmp_path / "history"), contacts.CONTACTS)
+    contacts.load_extracts(history, raw.where("month(extract_date) != 2"))
+    repaired = contacts.repair_with_late_extract(history, raw.where("month(extract_date) = 2"))
+    months = "month(effective_start_date)", "month(effective_end_date)"
+    assert sorted(repaired.selectExpr("user_id", *months, "repair_action").collect()) == [
+        (1, 1, None, "kept"),
+        (2, 1, 2, "end_changed"),
+        (2, 2, None, "new_start"),
+        (3, 1, 2, "end_changed"),
+        (3, 3, None, "new_start"),
+    ]
+
+
+def test_control_totals_of_a_first_load(spark, tmp_path, shop_dir):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.refresh(Shop.read(spark, shop_dir), ARRIVED.date())
+    assert sorted(warehouse.load_totals().collect()) == [
+        ("transaction_summary", ARRIVED, 2, 2, 2, Decimal("740.8")),
+        ("user_profiling", ARRIVED, 3, 3, 3, Decimal("350.4")),
+    ]
+
+
+def test_a_sheet_is_refused_for_the_first_reason_that_applies(spark, tmp_path):
+    sheets = {
+        "headless": [(0, "a"), (2, None)],
+        "null": [(1, None), (1, "a")],
+        "repeats": [(1, "a,A"), (2, "1,2,3")],
+        "long": [(1, "a,b"), (5, "1,2,"), (5, "1,2,"), (3, '"1,2",3,4'), (2, None), (4, "1")],
+        "sound": [(1, "a,b"), (1, "a,b,c"), (2, ",")],
+    }
+    cells = [("w", name, *cell) for name, own in sheets.items() for cell in own]
+    data_dir = write_data_dir(tmp_path, sheet_cells=[(n, *cell) for n, cell in enumerate(cells)])
+    assert sorted(row[1:] for row in refused_sheets(spark, data_dir).collect()) == [
+        ("headless", "no_header", 2, None, 1),
+        ("long", "long_row", 5, 3, 3),
+        ("null", "null_header", 0, None, 1),
+        ("repeats", "repeated_name", 1, None, 1),
+    ]
