@@ -63,13 +63,19 @@ def test_fees_take_halves_away_from_zero_at_any_size(spark):
 
 
 def test_a_name_sounds_the_same_in_any_spelling_script_or_order(spark):
-    spellings = ["Marina Tanaka", " TANAKA, marina", "Márínà Tanakka", 'Marina "Mimi" Tanaka-Berg']
+    spellings = ["Marina Tanaka", " TANAKA, marina", "Márínà Tanakka", 'Marina "Mimi" Tanaka']
     keys = evaluate(spark, contacts.name_key, [*spellings, "Марина Танака", "タナカ マリナ"])
     assert len(set(keys)) == 1
     other, han, nothing = evaluate(spark, contacts.name_key, ["Marina Sato", "田中", " ? "])
     assert (other != keys[0], han, nothing) == (True, "田中", None)
 
 
+def test_both_halves_of_a_hyphenated_name_count(spark):
+    names = ["Al-Rashid", "Al-Farsi", "Al Farsi"]
+    rashid, farsi, spaced = evaluate(spark, contacts.name_key, names)
+    assert rashid != farsi == spaced
+
+
 def test_contact_placeholders_have_no_key(spark):
     phones = evaluate(spark, contacts.phone_key, ["+0 (55) 50-123", "000000000", "123456", None])
     assert phones == ["05550123", None, None, None]

@@ -104,6 +104,24 @@ def test_forecast_is_nearly_as_close_as_chance_allows(spark, large_sample_dir):
     assert error <= 1.25 * math.sqrt(days.actual_transactions.mean())
 
 
+def test_the_oldest_day_reaches_the_forecast(spark, tmp_path):
+    def forecast(on_oldest_day: int) -> float:
+        first = datetime(2024, 1, 1)
+        times = [first + timedelta(days=day) for day in range(431)] + [first] * on_oldest_day
+        rows = [(place, "T", "1", "1", str(time), time) for place, time in enumerate(times)]
+        data_dir = write_data_dir(tmp_path / str(on_oldest_day), shop_transactions=rows)
+        return table(daily_transactions_forecast(spark, data_dir)).forecast_transactions.sum()
+
+    assert forecast(0) == pytest.approx(28) != forecast(50)
+
+
+def test_reported_fraud_scores_higher_than_other_payments(spark, large_sample_dir):
+    reports = run_sql("SELECT transaction_id FROM fraud_reports", large_sample_dir).df()
+    scores = table(payment_anomaly_scores(spark, large_sample_dir))
+    is_fraud = scores.transaction_id.isin(reports.transaction_id)
+    assert area_under_curve(scores.anomaly_score, is_fraud) >= 0.75
+
+
 def test_expected_pay_depends_on_department_and_hire_date_alone(spark, sample_dir):
     pay = table(expected_salary_model(spark, sample_dir))
     assert pay.groupby(["department_id", "hire_date"]).expected_salary.nunique().max() == 1
@@ -157,7 +175,10 @@ def test_twins_are_matched_but_households_and_namesakes_are_not(spark, tmp_path)
 
     people = {user: stranger() for user in range(1000)}
     archive = [(n, date(2024, 1, 1), str(n), *respelled(*people[n])) for n in range(400)]
+    # One of the twins has had three other names.
+    archive += [(400 + n, date(2023, 1, n), "400", word(), *people[400][1:]) for n in (1, 2, 3)]
     twins = {1000 + user: respelled(*people[user]) for user in range(400, 600)}
+    twins[1400] = people[400]
     housemates = {1000 + user: (stranger()[0], *people[user][1:]) for user in range(600, 800)}
     namesakes = {1000 + user: (people[user][0], *stranger()[1:]) for user in range(800, 1000)}
     accounts = {**people, **twins, **housemates, **namesakes}
@@ -170,5 +191,25 @@ def test_twins_are_matched_but_households_and_namesakes_are_not(spark, tmp_path)
     merged = result[result.person_id != result.index]
     assert set(merged.index) <= set(twins) and (merged.person_id == merged.index - 1000).all()
     # One twin in nine shares nothing but the name, and remains a candidate.
-    assert len(merged) >= 0.8 * len(twins)
+    assert len(merged) >= 0.8 * len(twins) and 1400 in merged.index
     assert all(result.candidate_id[twin] == twin - 1000 for twin in twins)
+
+
+def test_matches_agree_with_reviews_that_were_held_out(spark, tmp_path, large_sample_dir):
+    def rows(source: str) -> list[tuple]:
+        return run_sql(f"FROM {source}", large_sample_dir).fetchall()
+
+    tables = {name: rows(name) for name in ("shop_users", "app_users", "user_extracts")}
+    known = rows("account_reviews WHERE (user_id + other_user_id) % 3 = 0")
+    data_dir = write_data_dir(tmp_path, account_reviews=known, **tables)
+    person = dict(fuzzy_account_matching(spark, data_dir).select("user_id", "person_id").collect())
+    outcomes = bag(
+        [
+            (verdict, person[one] == person[other])
+            for _, one, other, verdict, _ in rows("account_reviews")
+            if (one + other) % 3 and {one, other} <= person.keys()
+        ]
+    )
+    found = outcomes[True, True]
+    precision, recall = (found / (found + outcomes[true, not true]) for true in (False, True))
+    assert precision >= 0.9 and recall >= 0.7, outcomes
