@@ -23,7 +23,9 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of rows with at most ``slice_bytes`` of text before the last row. No text is cut."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.flatnonzero(run_starts(starts // slice_bytes)).tolist()
-    return map(slice, firsts, [*firsts[1:], len(texts)])
+    yield from map(slice, firsts, [*firsts[1:], len(texts)])
+    # Spark reuses its Python workers, which would otherwise each keep their peak of memory.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Compute, result_type: str) -> Callable[[Column | str], Column]:
