@@ -35,6 +35,8 @@ from tallyhouse.session import materialize_as_parquet, releasing_shuffles
 MIN_SIMILARITY_PERCENT = 75
 # One side of a tile holds about this many sets, or this many shingles, whichever fills first.
 PART_SETS, PART_SHINGLES = 1024, 1 << 19
+# A counting task holds about this many shingles at most, whatever the session's settings.
+BUCKET_SHINGLES = 1 << 22
 # So many of the most frequent shingles are spread over all tasks instead of meeting in one.
 HOT_SHINGLES = 1 << 17
 _HOT_IN_SLICE = 4
@@ -74,7 +76,7 @@ def jaccard_join(
         )
     )
     with releasing_shuffles(docs.sparkSession):
-        shared = _shared_shingles(texts, _hot_shingles(members), shingle_words)
+        shared = _shared_shingles(texts, members, shingle_words)
         nodes = materialize_as_parquet(_linkable_sets(shared, members, min_percent))
     seats, find_links = _seats(nodes, min_percent), partial(_find_links, min_percent=min_percent)
     linked = link_in_tiles(nodes, seats, ["block", "band"], find_links)
@@ -97,7 +99,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component, with all its columns.
 
-    Of rows that share that id one stays, the one with the first text. Rows without an id go.
+    Of rows that share that id one stays, the one with the first text. Rows without an id cannot be
+    told apart, and all stay.
     """
     groups = jaccard_join(docs, min_percent, shingle_words, doc_id, text)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
@@ -107,10 +110,12 @@ def drop_near_duplicates(
         .groupBy("doc_id")
         .agg(F.min_by("document", text_or_empty(F.col("document")[text])).alias("document"))
         .select("document.*")
+        .union(docs.where(F.col(doc_id).isNull()))
     )
 
 
 def _copies(members: DataFrame) -> DataFrame:
+    """One row per distinct set that is not empty, with its ``first_id`` and its ``copies``."""
     return (
         members.where(F.col("n_shingles") > 0)
         .groupBy(*_SET)
@@ -157,12 +162,13 @@ def _hot_shingles(members: DataFrame) -> Broadcast:
     return members.sparkSession.sparkContext.broadcast(hot.to_pandas().set_index("shingle"))
 
 
-def _shared_shingles(texts: DataFrame, hot: Broadcast, width: int) -> DataFrame:
+def _shared_shingles(texts: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """For each distinct set, the shingles that other sets have too, with their count and block.
 
     Shingles travel in arrays, since a row for each would double the shuffle.
     """
-    buckets = shuffle_partitions(texts)
+    hot, (total,) = _hot_shingles(members), members.agg(F.sum("n_shingles")).first()
+    buckets = max(shuffle_partitions(texts), (total or 0) // BUCKET_SHINGLES + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, _SLICE_BYTES):
@@ -193,6 +199,10 @@ def _shared_shingles(texts: DataFrame, hot: Broadcast, width: int) -> DataFrame:
 
 
 def _count_shared(received: list[list[np.ndarray]], hot: pd.DataFrame) -> pa.Table:
+    """Of one bucket's (shingle, digest, size) arrays, the distinct rows of the shared shingles.
+
+    A hot shingle is spread over all buckets, so its count and block come from the ``hot`` table.
+    """
     ordered = np.concatenate([shingle for shingle, _, _ in received])
     ordered.sort()
     repeated = pd.Index(np.union1d(ordered[~run_starts(ordered)], hot.index))
@@ -256,6 +266,7 @@ def _band(min_percent: int) -> Column:
 
 
 def _find_links(tile: Tile, min_percent: int) -> Iterator[Pairs]:
+    """The tile's linked pairs. Overlap and union both follow from how many shingles differ."""
     members = tile.members
     sizes = members["n_shingles"].to_numpy().astype(np.int64)
     shared = Ragged.from_lists(members["shingles"])

@@ -153,7 +153,12 @@ class LanguageFilters:
     def keep_recognised(
         self, docs: DataFrame, text: str = "text", min_score: float = MIN_SCORE
     ) -> DataFrame:
-        """The rows whose text is in a learned language, with just the columns they came with."""
+        """The rows whose text is in a learned language, with just the columns they came with.
+
+        If none was learned, no text can be called foreign, and only those without a letter go.
+        """
+        if not self.languages:
+            return docs.where(F.col(text).rlike(r"\p{L}"))
         rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
         recognised = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
         return self.predict(rows).where(recognised).select("document.*")

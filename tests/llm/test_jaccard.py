@@ -50,6 +50,7 @@ def test_bitmaps_never_overstate_a_difference_and_intersections_are_exact(sets):
 @pytest.mark.parametrize(("percent", "width", "hot_shingles"), [(75, 5, 40), (40, 2, 10_000)])
 def test_join_equals_trying_every_pair(spark, monkeypatch, percent, width, hot_shingles):
     monkeypatch.setattr(jaccard, "PART_SETS", 8)
+    monkeypatch.setattr(jaccard, "BUCKET_SHINGLES", 15_000)
     monkeypatch.setattr(jaccard, "HOT_SHINGLES", hot_shingles)
     original, boilerplate, long_text = prose(1, 150), prose(2, 60), prose(3, 60_000)
     texts = [

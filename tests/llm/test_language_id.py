@@ -8,7 +8,7 @@ from tallyhouse.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
 from tests.support import bag
 
-GREEK = " ".join(chr(0x3B1 + n % 23) + chr(0x3B1 + n % 19) + chr(0x3B1 + n % 17) for n in range(999))
+GREEK = " ".join("".join(chr(0x3B1 + n % cycle) for cycle in (23, 19, 17)) for n in range(999))
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +75,7 @@ def test_without_training_rows_nothing_is_determined(spark):
     filters = LanguageFilters.fit(nothing)
     assert filters.predict(nothing).isEmpty()
     assert filters.predict(documents(spark, ["words"])).first()[2:] == ("und", 0)
+    assert filters.keep_recognised(documents(spark, ["42", "words"])).collect() == [(1, "words")]
 
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):

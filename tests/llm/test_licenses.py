@@ -78,7 +78,8 @@ def test_notices_get_their_licences(spark):
 
 
 def test_odd_rows_have_no_licence(spark):
-    docs = with_clashes(documents(spark, ODD_TEXTS * 2, [None] * 2 * len(ODD_TEXTS)), "licenses", "x")
+    docs = documents(spark, ODD_TEXTS * 2, [None] * 2 * len(ODD_TEXTS))
+    docs = with_clashes(docs, "licenses", "x")
     rows = scan_licenses(docs).select("licenses", "license_category", "license_sentences", "x")
     assert rows.collect() == [([], "none", [], "mine")] * 2 * len(ODD_TEXTS)
     assert scan_licenses(documents(spark, [])).isEmpty()

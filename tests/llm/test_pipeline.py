@@ -36,15 +36,16 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     copies = {310: texts[1].upper().lower(), 311: edited(texts[3], 1, 1)}
     secret = f"{prose(320, 60)} password=hunter2"
     texts |= {**unreadable, **copies, 320: secret, 321: f"{prose(321, 30)} " * 2_000}
+    texts[None] = prose(999, 60)
     language_of = dict(enumerate(languages))
     rows = [(number, text, language_of.get(number)) for number, text in texts.items()]
     labels = [(number, int(number in toxic)) for number in range(200)] + [(None, 1), (201, None)]
-    folder = write_corpus(tmp_path, [*rows, rows[2], (None, prose(999, 60), None)], labels)
+    folder = write_corpus(tmp_path, [*rows, rows[2]], labels)
 
     docs = with_clashes(DOCUMENTS.read(spark, folder), "score", "component_id", "secrets", "label")
     *filters, (_, pack) = corpus_pipeline.STAGES
-    left = {None, *texts}
-    for (_, stage), dropped in zip(filters, [unreadable, toxic, [None, *copies], []], strict=True):
+    left = set(texts)
+    for (_, stage), dropped in zip(filters, [unreadable, toxic, copies, []], strict=True):
         result = materialize_as_parquet(stage(spark, docs, folder))
         left -= set(dropped)
         assert result.dtypes == docs.dtypes

@@ -54,8 +54,9 @@ def test_odd_rows_and_the_last_word_of_a_long_text(spark):
     labels = labels_of(spark, ids, [*(int(seed % 4 == 0) for seed in range(400)), 0, 0, 1, 1, None])
     model = ToxicityModel.fit(with_clashes(docs, "toxic", "label"), with_clashes(labels, "text"))
     long_text = prose(7, 80_000, "south")
-    scored = [*ODD_TEXTS, long_text, f"{long_text} “{INSULT.upper()}!”", f"{INSULT}es", INSULT, INSULT]
-    rows = by_id(model.predict(with_clashes(documents(spark, scored), "score", "predicted", "note")))
+    toxic = [f"{long_text} “{INSULT.upper()}!”", f"{INSULT}es", INSULT, INSULT]
+    scored = documents(spark, [*ODD_TEXTS, long_text, *toxic])
+    rows = by_id(model.predict(with_clashes(scored, "score", "predicted", "note")))
     assert [row.predicted for row in rows] == [0] * (len(ODD_TEXTS) + 1) + [1] * 4
     assert 0 < rows[0].score == rows[1].score < 0.3 and rows[-1].score == rows[-2].score <= 1
     assert {row.note for row in rows} == {"mine"}
