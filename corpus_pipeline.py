@@ -2,8 +2,14 @@
 
 Each stage takes the documents that the one before kept. All but the last return them with the same
 columns, and every result is stored on shared storage before the next stage reads it.
+
+Null and empty texts go in the first stage, and repeated rows become one in the third. A null
+language or label only keeps a row out of training. Texts count whole, however long. Extra columns
+pass unchanged up to the packing, whatever their names, and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,7 @@ from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.tables import DOCUMENTS, LABELS
 from tallyhouse.llm.tokens import WordTokenizer, tokenizer_file
 from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel
-from tallyhouse.session import materialize_as_parquet
+from tallyhouse.session import build_session, materialize_as_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_parquet(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed sequences.")
+    parser.add_argument("data_dir", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.data_dir).write.parquet(arguments.output)
