@@ -42,8 +42,11 @@ _CUE = (
     r"|key|private|signature|session|cookie|salt\b|webhook)|://[^\s:/@]+:"
 )
 _CUE_REACH = 40
+# How the tokens of well-known services begin. Such a string is sensitive wherever it stands.
+_TOKEN_START = re.compile(r"\b(?:gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abps]-|hf_|AIza|eyJ)")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_!#$%*~^-]{12,}={0,2}")
 # One word, or words joined in a usual style, is language rather than a key, whatever the language.
+# It is a candidate only in quotes.
 _WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[^A-Za-z0-9])++[0-9]{0,4}\W*")
 # Words that identifiers and sample values are commonly made of.
 IDENTIFIER_WORDS = (
@@ -123,20 +126,24 @@ def scan(text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS) -> list[
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long strings just after a cue, and those on the lines of a private key block."""
+    """The long strings that follow a cue, begin like a token, or lie in a private key block."""
     sensitive = np.zeros(len(text), bool)
     for cue in re.finditer(f"(?:{_CUE})(?=([^\\n]{{0,{_CUE_REACH}}}))", text, re.ASCII):
         sensitive[slice(*cue.span(1))] = True
     for block in re.finditer(r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]*)", text):
         sensitive[slice(*block.span(1))] = True
     for match in _CANDIDATE.finditer(text):
-        if sensitive[match.start()] and not _WORDS.fullmatch(match[0]):
-            yield match.span()
+        start, end = match.span()
+        if sensitive[start] or _TOKEN_START.match(match[0]):
+            is_quoted = text[start - 1 : start] + text[end : end + 1] in ('""', "''")
+            if is_quoted or not _WORDS.fullmatch(match[0]):
+                yield start, end
 
 
 def _suspects(texts: pa.StringArray) -> Iterator[tuple[int, str]]:
     """The rows and texts in which any pattern or cue occurs. The others stay out of Python."""
-    anything = "|".join([*(pattern for pattern, _ in _PATTERNS.values()), _CUE])
+    formats = (pattern for pattern, _ in _PATTERNS.values())
+    anything = "|".join([*formats, _CUE, _TOKEN_START.pattern])
     rows = pc.indices_nonzero(pc.match_substring_regex(texts.cast(pa.binary()), anything))
     return zip(rows.to_pylist(), python_strings(texts.take(rows)))
 
