@@ -51,7 +51,7 @@ def close_gaps(placed: DataFrame, name: str, start: int) -> tuple[DataFrame, int
     for number in range(max(sizes, default=-1) + 1):
         starts.append(starts[-1] + sizes.get(number, 0))
     first_number = F.from_json(F.lit(str(starts)), "array<bigint>")[partition]
-    others = [column for column in placed.columns if column != name]
+    others = [column for column in placed.columns if column not in (name, POSITION)]
     return placed.select(*others, (first_number + place).alias(name)), starts[-1]
 
 
