@@ -12,6 +12,7 @@ from tallyhouse.functions.times import duration_days
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.ranking import lowest_wins
 from tallyhouse.plans.shop.extract import Shop, one_row_per_account
+from tallyhouse.sources.tables import ACTIVITY, FACT_TABLES, MEMBERSHIPS, TextTable
 
 CONTACT_COLUMNS = ("name", "email", "phone")
 # The tiers whose days are added up, and the profile column of each.
@@ -44,34 +45,38 @@ _MERGE_RULES = {
 }
 
 
-def figures_per_fact(
-    transactions: DataFrame, memberships: DataFrame, activity: DataFrame, keep_columns: bool = False
-) -> list[DataFrame]:
-    """Each clean fact restated as the figures of a user with only that fact."""
+def figures_of_facts(table: TextTable) -> list[Column]:
+    """The figures of a user who has only one clean row of a fact table."""
 
     def candidate(time: str, kind: str) -> Column:
         tie_break = lowest_wins("row_pos").alias("tie_break")
         return F.struct(F.col(time).alias("time"), tie_break, F.col(kind).alias("kind"))
 
-    days = duration_days(F.col("purchase_date"), F.col("expiry_date"))
-    tier, kept = F.col("membership_type"), "*" if keep_columns else "user_id"
-    return [
-        transactions.select(
-            kept,
-            F.col("transaction_time").alias("first_transaction_date"),
-            F.col("transaction_time").alias("last_transaction_date"),
-            F.lit(1).alias("total_transactions"),
-            F.col("transaction_amount").alias("total_spent"),
-        ),
-        memberships.select(
-            kept,
+    if table is ACTIVITY:
+        return [candidate("activity_date", "activity_type").alias("latest_activity")]
+    if table is MEMBERSHIPS:
+        days = duration_days(F.col("purchase_date"), F.col("expiry_date"))
+        tier = F.col("membership_type")
+        return [
             candidate("expiry_date", "membership_type").alias("latest_membership"),
             *(F.when(tier == name, days).alias(column) for name, column in TIER_DAYS.items()),
-        ),
-        activity.select(kept, candidate("activity_date", "activity_type").alias("latest_activity")),
+        ]
+    return [
+        F.col("transaction_time").alias("first_transaction_date"),
+        F.col("transaction_time").alias("last_transaction_date"),
+        F.lit(1).alias("total_transactions"),
+        F.col("transaction_amount").alias("total_spent"),
     ]
 
 
+def figures_per_fact(
+    transactions: DataFrame, memberships: DataFrame, activity: DataFrame
+) -> list[DataFrame]:
+    """Each clean fact restated as the figures of a user with only that fact."""
+    facts = zip(FACT_TABLES, (transactions, memberships, activity))
+    return [rows.select("user_id", *figures_of_facts(table)) for table, rows in facts]
+
+
 def merged_figures(figures: DataFrame) -> list[Column]:
     """The aggregates that merge those of the figures that a table has."""
     present = set(figures.columns)

@@ -17,7 +17,7 @@ from tallyhouse.operators.constraints import null_violations, orphans, repeated_
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.plans.workforce.questions import all_answers
 from tallyhouse.plans.workforce.records import FOREIGN_KEYS, Workforce, in_listing_columns
-from tallyhouse.session import materialize_as_parquet
+from tallyhouse.session import materialize_as_parquet, run_concurrently
 from tallyhouse.sources.csv_files import (
     CsvLayout,
     StoredLines,
@@ -123,8 +123,10 @@ def load_deliveries(spark: SparkSession, input_folder: str, target_folder: str)
         table: records_of(accepted, layout).select(*SCOPE, *layout.columns)
         for table, layout in LAYOUTS.items()
     }
-    store.publish({**store.write_all(tables), FAULTS: faults})
-    if refusals := refused.count():
+    steps = [lambda: store.write_all(tables), lambda: refused.count()]
+    written, refusals = run_concurrently(spark, lambda step: step(), steps).values()
+    store.publish({**written, FAULTS: faults})
+    if refusals:
         logger.warning("Refused %d deliveries; see table %s in %s", refusals, FAULTS, target_folder)
     return Workforce.published(store, SCOPE)
 

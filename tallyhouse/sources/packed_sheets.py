@@ -58,16 +58,15 @@ class StagingArea:
         rows = lookup_join(cells.where(F.col("row_no") != 1), accepted, _SHEET)
         # A sheet name may be empty or too long to name a folder.
         label = F.md5("sheet_name")
-        apart = store.write_split(rows, label)
-        labels = dict(sheets.select("sheet_name", label).distinct().collect())
-
-        def write_table(sheet_name: str) -> Files:
-            columns = _header_names(accepted.where(F.col("sheet_name") == sheet_name))
-            own_rows = store.scan(apart.get(labels[sheet_name], Files(schema=rows.schema)))
-            return store.write(_unpack(own_rows, columns))
-
-        tables = run_concurrently(store.spark, write_table, sorted(labels))
-        written = {_table_name(sheet_name): files for sheet_name, files in tables.items()}
+        steps = [lambda: store.write_split(rows, label), lambda: _header_names(sheets, label)]
+        apart, columns = run_concurrently(store.spark, lambda step: step(), steps).values()
+        no_rows = Files(schema=rows.schema)
+        written = store.write_all(
+            {
+                _table_name(sheet_name): _unpack(store.scan(apart.get(own_label, no_rows)), names)
+                for (sheet_name, own_label), names in columns.items()
+            }
+        )
         store.publish({"sheets": verdicts + self._earlier_verdicts(written), **written})
 
     def sheet_names(self) -> list[str]:
@@ -150,14 +149,20 @@ def refusals(judged_sheets: DataFrame) -> DataFrame:
     return judged_sheets.where(F.col("reason").isNotNull()).drop("header")
 
 
-def _header_names(sheets: DataFrame) -> list[str]:
-    """The schema of one staging table: all names in its sheets' headers, in their usual order."""
-    names = (
-        sheets.select(F.posexplode("header").alias("position", "name"))
-        .groupBy("name")
+def _header_names(sheets: DataFrame, label: Column) -> dict[tuple[str, str], list[str]]:
+    """For each sheet name and its label, all names in its accepted headers in their usual order."""
+    names = F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("header")))
+    schemas = (
+        sheets.select("sheet_name", names.alias("position", "name"))
+        .groupBy("sheet_name", "name")
         .agg(F.mode("position", deterministic=True).alias("position"))
+        .groupBy("sheet_name", label)
+        .agg(F.sort_array(F.collect_list(F.struct("position", "name")))["name"])
     )
-    return [name for _, name in sorted(names.select("position", "name").collect())]
+    return {
+        (sheet_name, own_label): [name for name in found if name is not None]
+        for sheet_name, own_label, found in sorted(schemas.toLocalIterator())
+    }
 
 
 def _unpack(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -113,8 +113,8 @@ def test_bad_rows_are_quarantined_by_date_or_fail_a_strict_run(spark, tmp_path):
         (2, "transaction_id", "missing", None),
         (2, "transaction_time", "missing", None),
     ]
-    kept = warehouse.quarantine(YESTERDAY).rows().select("raw.*").select(*TRANSACTIONS.texts)
-    assert kept.collect() == [bad_amount] * 2
+    kept = warehouse.quarantine(YESTERDAY).rows(TRANSACTIONS.name).select("raw.*")
+    assert kept.select(*TRANSACTIONS.texts).collect() == [bad_amount] * 2
 
 
 def test_upserts_do_not_depend_on_the_order_or_repetition_of_batches(spark, tmp_path, awkward_dir):
