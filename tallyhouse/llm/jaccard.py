@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import shuffle_partitions, sliced_batches, slices
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.ragged import Ragged, bounds_of, run_starts
-from tallyhouse.llm.tiles import Pairs, Tile, link_in_tiles
+from tallyhouse.llm.tiles import Pairs, Tile, connect_in_tiles, link_in_tiles
 from tallyhouse.llm.words import SHINGLE_WORDS, mix, shingle_sets
 from tallyhouse.operators.joins import salted_lookup_join
 from tallyhouse.session import materialize_as_parquet, releasing_shuffles
@@ -55,6 +55,7 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     doc_id: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have at least ``min_percent`` of their union in common.
 
@@ -62,6 +63,10 @@ def jaccard_join(
     smallest id that links lead to (``component_id``), and the number of other rows that it links
     with directly (``n_links``). Other columns are ignored.
 
+    Counting links compares all distinct near copies of a text with each other. Without
+    ``count_links`` the components are the same, ``n_links`` is left out, and such a group costs
+    work in proportion to its size.
+
     Whole texts count, however long. A null text or one without words has an empty set and no
     links. Repeated rows are copies of each other. A row with a null id links as any other, but
     never names its component.
@@ -79,14 +84,16 @@ def jaccard_join(
         shared = _shared_shingles(texts, members, shingle_words)
         nodes = materialize_as_parquet(_linkable_sets(shared, members, min_percent))
     seats, find_links = _seats(nodes, min_percent), partial(_find_links, min_percent=min_percent)
-    linked = link_in_tiles(nodes, seats, ["block", "band"], find_links)
+    search = link_in_tiles if count_links else connect_in_tiles
+    linked = search(nodes, seats, ["block", "band"], find_links)
 
     sets = _copies(members).join(linked.join(nodes.select("node", *_SET), "node"), _SET, "left")
+    n_links = F.expr("coalesce(copies - 1, 0) + coalesce(n_links, 0)").alias("n_links")
     return salted_lookup_join(members.drop("frequent"), sets, _SET, "left", row_id="doc_id").select(
         "doc_id",
         F.col("n_shingles").cast("bigint"),
         F.coalesce("component_id", "first_id", "doc_id").alias("component_id"),
-        F.expr("coalesce(copies - 1, 0) + coalesce(n_links, 0)").alias("n_links"),
+        *([n_links] if count_links else []),
     )
 
 
@@ -102,7 +109,7 @@ def drop_near_duplicates(
     Of rows that share that id one stays, the one with the first text. Rows without an id cannot be
     told apart, and all stay.
     """
-    groups = jaccard_join(docs, min_percent, shingle_words, doc_id, text)
+    groups = jaccard_join(docs, min_percent, shingle_words, doc_id, text, count_links=False)
     keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("document"))
     return (

@@ -3,6 +3,9 @@
 A group is dealt into parts that each fit in memory, and a tile is one part against itself or
 another. Pairs never become rows: a tile reports, per member, how many links it found and one
 member that they lead to.
+
+Counting the links takes every tile of a group. Finding only the components does not, since members
+that are already connected need no comparison.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -10,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import shuffle_partitions
@@ -39,40 +42,41 @@ class Tile(NamedTuple):
             yield rows, columns, later & ~(is_guest[rows, None] & is_guest[columns])
 
 
+LinkFinder = Callable[[Tile], Iterator[Pairs]]
+
+
 def deal_tiles(seats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each seat for the tiles of its group that it takes part in.
 
     A seat puts a ``node`` in the group of its ``keys``, with the share of a part that it takes up
-    as its ``load``. Two nodes that are each a ``guest`` there are not compared.
+    as its ``load``. Two nodes that are each a ``guest`` there are not compared, so guests that do
+    not fit beside the hosts get parts of their own, which meet only those of the hosts.
     """
+    host_parts = F.ceil(F.sum(F.when(~F.col("guest"), F.col("load"))))
+    guest_parts = F.ceil(F.sum(F.when(F.col("guest"), F.col("load"))))
+    guests_overflow = F.ceil(F.sum("load")) > host_parts
     groups = (
         seats.groupBy(*keys)
         .agg(
-            F.ceil(F.sum("load")).alias("parts"),
-            ((F.count("*") > 1) & ~F.bool_and("guest")).alias("has_pairs"),
+            host_parts.alias("host_parts"),
+            F.coalesce(F.when(guests_overflow, guest_parts), F.lit(0)).alias("guest_parts"),
+            _has_pairs(),
         )
         .where("has_pairs")
     )
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    hosts, guests, lot = F.col("host_parts"), F.col("guest_parts"), F.xxhash64("node")
+    sits_apart = F.col("guest") & (guests > 0)
+    part = F.when(sits_apart, hosts + F.pmod(lot, guests)).otherwise(F.pmod(lot, hosts))
+    parts_met = F.when(sits_apart, hosts).otherwise(hosts + guests)
     return (
         lookup_join(seats, groups, keys)
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            *keys,
-            "node",
-            "guest",
-            F.least(part, "other_part").alias("tile_row"),
-            F.greatest(part, "other_part").alias("tile_column"),
-            (part > F.col("other_part")).alias("in_second_part"),
-        )
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts_met - 1)))
+        .select(*keys, "node", "guest", *_place_in_tile(part, F.col("other_part")))
     )
 
 
 def link_in_tiles(
-    nodes: DataFrame,
-    seats: DataFrame,
-    keys: Sequence[str],
-    find_links: Callable[[Tile], Iterator[Pairs]],
+    nodes: DataFrame, seats: DataFrame, keys: Sequence[str], find_links: LinkFinder
 ) -> DataFrame:
     """For each ``node`` with links, their number ``n_links`` and its ``component_id``.
 
@@ -80,6 +84,69 @@ def link_in_tiles(
     its other columns are for ``find_links``, which gives pairs of a tile's row numbers. A link
     counts once per copy at its far end. A component is named by the smallest id in it.
     """
+    found = _compare(nodes, deal_tiles(seats, keys), keys, find_links)
+    return _named(found, connected_components(_edges(found)))
+
+
+def connect_in_tiles(
+    nodes: DataFrame, seats: DataFrame, keys: Sequence[str], find_links: LinkFinder
+) -> DataFrame:
+    """``link_in_tiles`` without ``n_links``, in linear work for a group of mutual near copies.
+
+    A group of several parts is first dealt twice at random, and each part is compared only with
+    itself. The largest component that this shows then sits as guests in the group's tiles, which
+    leaves out just pairs that are known to be connected. The components are therefore exact.
+    """
+    sizes = seats.groupBy(*keys).agg(F.ceil(F.sum("load")).alias("parts"), _has_pairs())
+    seats = materialize_as_parquet(lookup_join(seats, sizes.where("has_pairs"), keys))
+    part = F.col("deal") * F.col("parts") + F.pmod(F.xxhash64("node", "deal"), F.col("parts"))
+    first_tiles = seats.withColumn(
+        "deal", F.explode(F.sequence(F.lit(0), (F.col("parts") > 1).cast("int")))
+    ).select(*keys, "node", "guest", *_place_in_tile(part, part))
+    found = _compare(nodes, first_tiles, keys, find_links)
+    components = connected_components(_edges(found))
+
+    crowded = _largest_component_as_guests(seats.where(F.col("parts") > 1), components, keys)
+    more = _compare(nodes, deal_tiles(crowded, keys), keys, find_links)
+    if not more.isEmpty():
+        known = components.selectExpr("node AS a", "component AS b")
+        components = connected_components(known.union(_edges(more)))
+    return _named(found.union(more), components).drop("n_links")
+
+
+def _largest_component_as_guests(
+    seats: DataFrame, components: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    seats = lookup_join(seats, components, ["node"], "left")
+    largest = (
+        seats.where(F.col("component").isNotNull())
+        .groupBy(*keys, "component")
+        .count()
+        .groupBy(*keys)
+        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    )
+    is_guest = F.coalesce(F.col("component") == F.col("largest"), F.lit(False)).alias("guest")
+    return materialize_as_parquet(
+        lookup_join(seats, largest, keys, "left").select(*keys, "node", "load", is_guest)
+    )
+
+
+def _has_pairs() -> Column:
+    return ((F.count("*") > 1) & ~F.bool_and("guest")).alias("has_pairs")
+
+
+def _place_in_tile(part: Column, other_part: Column) -> list[Column]:
+    return [
+        F.least(part, other_part).alias("tile_row"),
+        F.greatest(part, other_part).alias("tile_column"),
+        (part > other_part).alias("in_second_part"),
+    ]
+
+
+def _compare(
+    nodes: DataFrame, tiles: DataFrame, keys: Sequence[str], find_links: LinkFinder
+) -> DataFrame:
+    """Per tile and linked member, its number of links there and the ``root`` that they lead to."""
 
     def compare(members: pa.Table) -> pa.Table:
         members = members.sort_by("in_second_part")
@@ -90,14 +157,20 @@ def link_in_tiles(
         return _tally(members, () if lacks_a_part else find_links(Tile(members, second_part)))
 
     tile = [*keys, "tile_row", "tile_column"]
-    found = materialize_as_parquet(
-        lookup_join(deal_tiles(seats, keys), nodes, ["node"])
+    return materialize_as_parquet(
+        lookup_join(tiles, nodes, ["node"])
         # A tile costs more than its bytes suggest, so Spark must not merge these partitions.
         .repartition(shuffle_partitions(nodes), *tile)
         .groupBy(*tile)
         .applyInArrow(compare, "node bigint, first_id bigint, root bigint, n_links bigint")
     )
-    components = connected_components(found.selectExpr("node AS a", "root AS b"))
+
+
+def _edges(found: DataFrame) -> DataFrame:
+    return found.selectExpr("node AS a", "root AS b")
+
+
+def _named(found: DataFrame, components: DataFrame) -> DataFrame:
     linked = materialize_as_parquet(
         found.groupBy("node")
         .agg(F.min("first_id").alias("first_id"), F.sum("n_links").alias("n_links"))

@@ -47,8 +47,11 @@ def test_bitmaps_never_overstate_a_difference_and_intersections_are_exact(sets):
     assert (np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1) <= differing).all()
 
 
+@pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize(("percent", "width", "hot_shingles"), [(75, 5, 40), (40, 2, 10_000)])
-def test_join_equals_trying_every_pair(spark, monkeypatch, percent, width, hot_shingles):
+def test_join_equals_trying_every_pair(
+    spark, monkeypatch, percent, width, hot_shingles, count_links
+):
     monkeypatch.setattr(jaccard, "PART_SETS", 8)
     monkeypatch.setattr(jaccard, "BUCKET_SHINGLES", 15_000)
     monkeypatch.setattr(jaccard, "HOT_SHINGLES", hot_shingles)
@@ -66,7 +69,8 @@ def test_join_equals_trying_every_pair(spark, monkeypatch, percent, width, hot_s
         edited(long_text, 4, 500),
     ]
     expected = brute_force.jaccard_groups(dict(enumerate(texts)), percent, width)
-    assert bag(jaccard_join(documents(spark, texts), percent, width)) == bag(expected)
+    result = jaccard_join(documents(spark, texts), percent, width, count_links=count_links)
+    assert bag(result) == bag([row if count_links else row[:-1] for row in expected])
 
 
 def test_the_threshold_itself_links_and_odd_ids_have_results(spark):
@@ -94,6 +98,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_sample_corpus_equals_trying_every_pair(spark, sample_dir):
