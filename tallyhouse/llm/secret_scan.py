@@ -4,6 +4,7 @@ Three formats are always reported. Beyond them, a candidate is any long unbroken
 after a word that suggests a credential. It is compressed with Zstandard amid the text around it,
 primed with a dictionary of identifier words. Names, paths and placeholders add few bytes, since
 they are made of those words or repeat the surrounding code. A random key adds nearly its length.
+A string of several parts, like a signed web token, is reported whole if any part is such a key.
 """
 
 import re
@@ -44,7 +45,15 @@ _CUE = (
 _CUE_REACH = 40
 # How the tokens of well-known services begin. Such a string is sensitive wherever it stands.
 _TOKEN_START = re.compile(r"\b(?:gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abps]-|hf_|AIza|eyJ)")
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_!#$%*~^-]{12,}={0,2}")
+_KEY_CHARACTERS = r"A-Za-z0-9+/_!#$%*~^\-"
+_CANDIDATE = re.compile(rf"[{_KEY_CHARACTERS}]{{12,}}={{0,2}}")
+# Parts joined by dots, or all that stands between quotes if it could be a generated password.
+_STRING = re.compile(
+    rf"""(?<=["'])[{_KEY_CHARACTERS}.@&?]{{12,}}+={{0,2}}(?=["'])"""
+    rf"|(?=[{_KEY_CHARACTERS}.]{{12}})[{_KEY_CHARACTERS}]++(?:\.[{_KEY_CHARACTERS}]++)*+={{0,2}}"
+)
+# Generated passwords mix the cases, unlike host names, file names and mail addresses.
+_MIXED_CASE = re.compile(r"[a-z0-9][A-Z]|[A-Z][0-9]*[A-Z][a-z]")
 # One word, or words joined in a usual style, is language rather than a key, whatever the language.
 # It is a candidate only in quotes.
 _WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[^A-Za-z0-9])++[0-9]{0,4}\W*")
@@ -65,6 +74,8 @@ IDENTIFIER_WORDS = (
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
+Stretch = tuple[int, int]
+
 
 class Span(NamedTuple):
     """A secret of some ``kind`` from ``start`` up to ``end``, in code points."""
@@ -117,27 +128,43 @@ def scan(text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS) -> list[
     for span in spans:
         reported[span.start : span.end] = True
     spans += [
-        Span(NOVEL, start, end)
-        for start, end in _candidates(text)
-        if not reported[start:end].all()
-        and novelty(text, start, end, identifier_words) >= MIN_BYTES_PER_CHARACTER
+        Span(NOVEL, *string)
+        for string, candidates in _sensitive_strings(text)
+        if any(
+            novelty(text, start, end, identifier_words) >= MIN_BYTES_PER_CHARACTER
+            for start, end in candidates
+            if not reported[start:end].all()
+        )
     ]
     return sorted(spans, key=lambda span: span.start)
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
+def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]:
     """The long strings that follow a cue, begin like a token, or lie in a private key block."""
     sensitive = np.zeros(len(text), bool)
     for cue in re.finditer(f"(?:{_CUE})(?=([^\\n]{{0,{_CUE_REACH}}}))", text, re.ASCII):
         sensitive[slice(*cue.span(1))] = True
     for block in re.finditer(r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]*)", text):
         sensitive[slice(*block.span(1))] = True
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        if sensitive[start] or _TOKEN_START.match(match[0]):
-            is_quoted = text[start - 1 : start] + text[end : end + 1] in ('""', "''")
-            if is_quoted or not _WORDS.fullmatch(match[0]):
-                yield start, end
+    for string in _STRING.finditer(text):
+        parts = list(_CANDIDATE.finditer(text, *string.span()))
+        if any(sensitive[one.start()] or _TOKEN_START.match(one[0]) for one in (string, *parts)):
+            yield string.span(), _candidates(string, parts)
+
+
+def _candidates(string: re.Match, parts: list[re.Match]) -> Iterator[Stretch]:
+    """What is measured of a string: its long parts, and all of it if it looks like a password."""
+    for part in parts:
+        if _is_quoted(part) or not _WORDS.fullmatch(part[0]):
+            yield part.span()
+    is_password = _is_quoted(string) and _MIXED_CASE.search(string[0])
+    if is_password and not _CANDIDATE.fullmatch(string[0]) and not _WORDS.fullmatch(string[0]):
+        yield string.span()
+
+
+def _is_quoted(match: re.Match) -> bool:
+    start, end = match.span()
+    return match.string[start - 1 : start] + match.string[end : end + 1] in ('""', "''")
 
 
 def _suspects(texts: pa.StringArray) -> Iterator[tuple[int, str]]:

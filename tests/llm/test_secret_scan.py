@@ -14,6 +14,8 @@ HEX = "0f3a9c71d2e84b56a1c09e7f"
 ACCESS = "AKIA" + "TEST0EXAMPLE0ONE"
 RANDOM = "q7Xv2LmZ9pRt4KwY8bNc3HdJ"
 LETTERS = "xkqzvwmrtplhgdnbjfqzwxvkpgmh"
+SIGNED = f"eyJ{'z' * 50}.e30.{RANDOM}"
+PUNCTUATED = "r7@Kq&x2?Zv.9Lw@pT4"
 
 
 def found(text: str) -> list[tuple[str, str]]:
@@ -37,6 +39,11 @@ def found(text: str) -> list[tuple[str, str]]:
         (f"-----BEGIN PRIVATE KEY-----\n{RANDOM}\n-----END", [("novel", RANDOM)]),
         (f"use ghp_{RANDOM} or hf_hub_download", [("novel", f"ghp_{RANDOM}")]),
         (f"key = '{LETTERS}'; key = 'database_connection'", [("novel", LETTERS)]),
+        (f"send {SIGNED}. Then wait", [("novel", SIGNED)]),
+        (f"Bearer v1.{RANDOM}.Xk3", [("novel", f"v1.{RANDOM}.Xk3")]),
+        (f"pwd = '{PUNCTUATED}'", [("novel", PUNCTUATED)]),
+        (f'secret="Hm5w{PUNCTUATED}"', [("assign", "Hm5wr7"), ("novel", f"Hm5w{PUNCTUATED}")]),
+        ("session('jq7x.wuz42@mail9.example'), key = 'org.example.KeyFactory'", []),
         (f"the video {RANDOM} has no key\n{RANDOM}", []),
         ("auth = getOAuth2ClientConfiguration(); key = sha256_utf8_encoded_value", []),
         ("key: YOUR_ACCESS_KEY_HERE, key: x1x1x1x1x1x1x1x1x1, key Donaudampfschifffahrt", []),
@@ -61,6 +68,12 @@ def test_random_keys_are_found_amid_prose():
     assert sum(hits) >= 196
 
 
+def test_generated_passwords_are_found_whole():
+    pick, alphabet = random.Random(1), string.ascii_letters + string.digits + "!@#$%^&*?."
+    keys = ["".join(pick.choices(alphabet, k=pick.randint(16, 32))) for _ in range(200)]
+    assert sum(found(f"{prose(1, 200)} pwd='{key}'") == [("novel", key)] for key in keys) >= 190
+
+
 def test_odd_rows_and_positions_in_code_points(spark):
     long_text = prose(1, 80_000, "east")
     texts = [*ODD_TEXTS, f"😀é {HEX}", f"😀é {HEX}", f"{long_text} bearer {RANDOM}"]
