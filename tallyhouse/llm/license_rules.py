@@ -42,8 +42,12 @@ CLAUSES = {
     "ZLIB_ALTERED": "altered source versions must be plainly marked as such",
     "UNLICENSE_GRANT": "free and unencumbered software released into the public domain",
     "APACHE_TITLE": r"apache license version 2\.0 january 2004",
+    "ARTISTIC_INTENT": "is to state the conditions under which a package may be copied",
+    "PSF_GRANT": "psf hereby grants licensee a nonexclusive royalty free world wide license",
+    "GPL_1_TITLE": "gnu general public license version 1 february 1989",
     "GPL_2_TITLE": "gnu general public license version 2 june 1991",
     "GPL_3_TITLE": "gnu general public license version 3 29 june 2007",
+    "LIBRARY_GPL_TITLE": "gnu library general public license version 2 june 1991",
     "LGPL_2_TITLE": r"gnu lesser general public license version 2\.1 february 1999",
     "LGPL_3_TITLE": "gnu lesser general public license version 3 29 june 2007",
     "AGPL_3_TITLE": "gnu affero general public license version 3 19 november 2007",
@@ -51,19 +55,26 @@ CLAUSES = {
     "RESERVED": "all rights reserved",
 }
 
-# A licence's name counts only in a sentence that grants it, and does not deny that.
+# A licence's name counts only in a sentence that grants it, and does not deny that or speak of the
+# past or of other software.
 GRANT = (
     r"\b(?:(?:re)?licensed|released|distributed|published|available|provided|shared|covered) "
     r"(?:\w+ ){0,3}under\b|\bunder the terms of\b|\bspdx license identifier\b|^licensed?\b"
-    r"|\b(?:governed by|subject to the terms of) .{0,40}license"
+    r"|\b(?:governed by|subject to the(?: terms of)?) .{0,40}license"
 )
 # A grant in these words is of some licence, even if its name is not known.
 EXPRESS_GRANT = r"\blicensed (?:\w+ ){0,3}under\b|\bunder .{0,80}\blicense\b|\bspdx license\b"
-DENIAL = r"\b(?:not|never|no longer|isn t|cannot) (?:\w+ ){0,2}under\b"
+DENIAL = (
+    r"\b(?:not|never|no longer|isn t|cannot) (?:\w+ ){0,2}under\b"
+    r"|\b(?:that was previously|with other software that is) \w+ under\b"
+)
 
 
 class Rule(NamedTuple):
-    """A ``license`` is stated by these ``sentences`` in a row; one with ``?`` may be left out."""
+    """A ``license`` is stated by these ``sentences`` in a row.
+
+    ``A|B`` is either sentence. With ``?`` a step may be left out, and with ``*`` also repeated.
+    """
 
     license: str
     category: str
@@ -126,11 +137,19 @@ NAMES = {
     "ISC": (PERMISSIVE, "isc"),
     "Zlib": (PERMISSIVE, "zlib"),
     "BSL-1.0": (PERMISSIVE, r"boost software license|bsl 1\.0"),
+    "PSF-2.0": (PERMISSIVE, r"python software foundation license|psf (?:license|2\.0)"),
+    "NCSA": (PERMISSIVE, "ncsa"),
+    "Artistic-2.0": (WEAK_COPYLEFT, f"artistic (?:license )?{_version('2.0')}"),
+    "Artistic": (WEAK_COPYLEFT, "artistic license"),
+    "CDDL": (WEAK_COPYLEFT, "common development and distribution license|cddl"),
     "MPL-2.0": (WEAK_COPYLEFT, f"(?:mozilla public license|mpl) {_version('2.0')}"),
     "MPL-1.1": (WEAK_COPYLEFT, f"(?:mozilla public license|mpl) {_version('1.1')}"),
     "EPL-2.0": (WEAK_COPYLEFT, f"(?:eclipse public license|epl) {_version('2.0')}"),
     "EPL-1.0": (WEAK_COPYLEFT, f"(?:eclipse public license|epl) {_version('1.0')}"),
     "GFDL": (COPYLEFT, "gnu free documentation license|gfdl"),
+    "EUPL": (COPYLEFT, "european union public license|eupl"),
+    "SSPL-1.0": (RESTRICTED, "server side public license|sspl"),
+    "BUSL-1.1": (RESTRICTED, "business source license|busl"),
     "Unlicense": (PUBLIC_DOMAIN, "unlicense"),
     "CC0-1.0": (PUBLIC_DOMAIN, "cc0|creative commons zero"),
     **_gnu_names(),
@@ -138,12 +157,13 @@ NAMES = {
 }
 
 # The first rule that fits takes its sentences, so longer texts come before those they begin with.
-# The GNU texts also take the names that they mention themselves.
+# Full texts also take the names and the reserved rights that they mention themselves.
 RULES = (
     Rule("JSON", RESTRICTED, "MIT_GRANT MIT_NOTICE GOOD_NOT_EVIL"),
     Rule("X11", PERMISSIVE, "MIT_GRANT MIT_NOTICE MIT_WARRANTY? LIABILITY? X11_NAME"),
     Rule("MIT", PERMISSIVE, "MIT_GRANT MIT_NOTICE"),
     Rule("MIT-0", PERMISSIVE, "MIT_GRANT MIT_WARRANTY"),
+    Rule("NCSA", PERMISSIVE, "MIT_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
     Rule("BSD-4-Clause", PERMISSIVE, "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ADVERTISING"),
     Rule("BSD-3-Clause", PERMISSIVE, "BSD_GRANT BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
     Rule("BSD-2-Clause", PERMISSIVE, "BSD_GRANT BSD_SOURCE BSD_BINARY"),
@@ -153,10 +173,15 @@ RULES = (
     Rule("BSL-1.0", PERMISSIVE, "BOOST_GRANT"),
     Rule("Unlicense", PUBLIC_DOMAIN, "UNLICENSE_GRANT"),
     Rule("Apache-2.0", PERMISSIVE, "APACHE_TITLE"),
-    Rule("GPL-2.0-only", COPYLEFT, "GPL_2_TITLE GPL? GPL-2.0-or-later?"),
+    Rule("PSF-2.0", PERMISSIVE, "PSF_GRANT RESERVED*"),
+    Rule("Artistic-1.0", WEAK_COPYLEFT, "ARTISTIC_INTENT"),
+    Rule("MPL-1.1", WEAK_COPYLEFT, "MPL-1.1 RESERVED"),
+    Rule("GPL-1.0-only", COPYLEFT, "GPL_1_TITLE GPL* GPL-1.0-or-later?"),
+    Rule("GPL-2.0-only", COPYLEFT, "GPL_2_TITLE GPL* GPL-2.0-or-later?"),
     Rule("GPL-3.0-only", COPYLEFT, "GPL_3_TITLE AGPL-3.0-only? GPL-3.0-or-later?"),
-    Rule("LGPL-2.1-only", WEAK_COPYLEFT, "LGPL_2_TITLE LGPL? LGPL-2.1-or-later?"),
-    Rule("LGPL-3.0-only", WEAK_COPYLEFT, "LGPL_3_TITLE"),
+    Rule("LGPL-2.0-only", WEAK_COPYLEFT, "LIBRARY_GPL_TITLE LGPL|GPL* LGPL-2.0-or-later?"),
+    Rule("LGPL-2.1-only", WEAK_COPYLEFT, "LGPL_2_TITLE LGPL|GPL* LGPL-2.1-or-later?"),
+    Rule("LGPL-3.0-only", WEAK_COPYLEFT, "LGPL_3_TITLE GPL-3.0-only? GPL?"),
     Rule("AGPL-3.0-only", COPYLEFT, "AGPL_3_TITLE GPL-3.0-only? AGPL-3.0-or-later?"),
     *(Rule(name, category, name) for name, (category, _) in NAMES.items()),
     Rule("Public-Domain", PUBLIC_DOMAIN, "DEDICATION"),

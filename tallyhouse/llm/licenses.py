@@ -94,10 +94,12 @@ def match_rules(identifiers: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def _sequence_pattern(sentences: str) -> str:
-    return "".join(
-        f"(?:<{re.escape(name.removesuffix('?'))}>)" + "?" * name.endswith("?")
-        for name in sentences.split()
-    )
+    def pattern(step: str) -> str:
+        either = "|".join(f"<{re.escape(name)}>" for name in step.rstrip("?*").split("|"))
+        # A run is never given back, or a long one would overflow the matcher's stack.
+        return f"(?:{either})" + {"?": "?", "*": "*+"}.get(step[-1], "")
+
+    return "".join(map(pattern, sentences.split()))
 
 
 def _has_cue(text: Column) -> Column:

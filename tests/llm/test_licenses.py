@@ -1,3 +1,4 @@
+import re
 import textwrap
 
 from tallyhouse.llm.license_rules import CLAUSES, CUES, NAMES, RULES
@@ -28,6 +29,18 @@ GNU = (
     "the GNU {}General Public License as published by the Free Software Foundation, either version "
     "{} of the License, or (at your option) any later version."
 )
+LESSER_GPL = [
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999",
+    "This library is available under the Lesser General Public License.",
+    "A copy may be distributed under the ordinary General Public License.",
+    GNU.format("Lesser ", 2.1),
+]
+PYTHON = [
+    "It is possible to combine Python with other software that is released under the GPL.",
+    "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce it.",
+    "All Rights Reserved.",
+    "This is so for material that was previously distributed under the GNU General Public License.",
+]
 
 
 def commented(sentences: list[str]) -> str:
@@ -41,6 +54,20 @@ CASES = {
     commented(MIT): (["MIT"], "permissive"),
     commented(MIT[::2]): (["MIT-0"], "permissive"),
     f"{MIT[0]} {MIT[1]} The Software shall be used for Good, not Evil.": (["JSON"], "restricted"),
+    commented([MIT[0], *BSD[2:]]): (["NCSA"], "permissive"),
+    commented(PYTHON): (["PSF-2.0"], "permissive"),
+    commented([*PYTHON, "Our part is released under the GPL."]): (["PSF-2.0", "GPL"], "copyleft"),
+    "\n\n".join(LESSER_GPL): (["LGPL-2.1-only"], "weak_copyleft"),
+    "\n\n".join(LESSER_GPL[:1] + LESSER_GPL[1:3] * 5_000): (["LGPL-2.1-only"], "weak_copyleft"),
+    "\n\n".join([*LESSER_GPL, GNU.format("", 3)]): (
+        ["LGPL-2.1-only", "GPL-3.0-or-later"],
+        "copyleft",
+    ),
+    "This file is subject to the Mozilla Public License Version 1.1. All Rights Reserved.": (
+        ["MPL-1.1"],
+        "weak_copyleft",
+    ),
+    "Use is governed by the Business Source License.": (["BUSL-1.1"], "restricted"),
     commented([GNU.format("", 3)]): (["GPL-3.0-or-later"], "copyleft"),
     commented([GNU.format("Lesser ", 2.1)]): (["LGPL-2.1-or-later"], "weak_copyleft"),
     "Released under version 3 of the GNU Affero GPL.": (["AGPL-3.0-only"], "copyleft"),
@@ -86,7 +113,7 @@ def test_odd_rows_have_no_licence(spark):
 
 
 def test_rules_name_known_sentences_and_no_clause_lacks_a_cue():
-    used = {name.removesuffix("?") for rule in RULES for name in rule.sentences.split()}
+    used = {name for rule in RULES for name in re.findall(r"[^ |?*]+", rule.sentences)}
     assert used == CLAUSES.keys() | NAMES.keys()
     assert all(any(cue in words for cue in CUES) for words in CLAUSES.values())
 
