@@ -108,17 +108,23 @@ def drop_near_duplicates(
 
     Of rows that share that id one stays, the one with the first text. Rows without an id cannot be
     told apart, and all stay.
+
+    The ids that lose rows are stored first, so Spark knows their size. It shuffles the texts only
+    if they are too many to broadcast.
     """
     groups = jaccard_join(docs, min_percent, shingle_words, doc_id, text, count_links=False)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("document"))
-    return (
-        rows.join(keepers, "doc_id", "left_semi")
+    losing_rows = materialize_as_parquet(
+        groups.where(F.col("doc_id").isNotNull())
         .groupBy("doc_id")
-        .agg(F.min_by("document", text_or_empty(F.col("document")[text])).alias("document"))
-        .select("document.*")
-        .union(docs.where(F.col(doc_id).isNull()))
+        .agg(F.expr("bool_or(doc_id = component_id) AS one_stays"), F.count("*").alias("copies"))
+        .where("copies > 1 OR NOT one_stays")
     )
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("document"))
+    kept, repeated = rows.join(losing_rows, "doc_id", "left_anti"), losing_rows.where("one_stays")
+    if not repeated.isEmpty():
+        first = F.min_by("document", text_or_empty(F.col("document")[text]))
+        kept = kept.union(rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first))
+    return kept.select("document.*")
 
 
 def _copies(members: DataFrame) -> DataFrame:

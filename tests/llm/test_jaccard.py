@@ -12,7 +12,7 @@ from tallyhouse.llm.tables import DOCUMENTS
 from tallyhouse.llm.words import shingle_sets
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashes
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def numbered_words(prefix: str, start: int, end: int) -> str:
@@ -96,6 +96,18 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert bag(kept) == bag([(*row, "mine", "mine") for row in expected])
 
 
+def test_rows_without_an_id_stay_and_one_id_keeps_its_first_text(spark):
+    docs = documents(spark, ["same", "same", "same", "b", "a"], ids=[None, None, 1, 2, 2])
+    assert bag(drop_near_duplicates(docs)) == bag([(None, "same")] * 2 + [(1, "same"), (2, "a")])
+
+
+def test_dropping_few_documents_shuffles_no_text(spark):
+    docs = spark.range(6).selectExpr("id AS doc_id", "string(id % 4) AS text")
+    kept = drop_near_duplicates(docs)
+    assert bag(kept) == bag([(number, str(number)) for number in range(4)])
+    assert "hashpartitioning" not in plan_of(kept)
+
+
 def test_no_documents_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
