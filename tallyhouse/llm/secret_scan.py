@@ -4,7 +4,8 @@ Three formats are always reported. Beyond them, a candidate is any long unbroken
 after a word that suggests a credential. It is compressed with Zstandard amid the text around it,
 primed with a dictionary of identifier words. Names, paths and placeholders add few bytes, since
 they are made of those words or repeat the surrounding code. A random key adds nearly its length.
-A string of several parts, like a signed web token, is reported whole if any part is such a key.
+A string of several parts, like a signed web token or the lines of a private key, is reported whole
+if any part is such a key.
 """
 
 import re
@@ -45,6 +46,14 @@ _CUE = (
 _CUE_REACH = 40
 # How the tokens of well-known services begin. Such a string is sensitive wherever it stands.
 _TOKEN_START = re.compile(r"\b(?:gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abps]-|hf_|AIza|eyJ)")
+# What parts the lines of a private key, which JSON and source code escape, quote or concatenate.
+_LINE_GAP = r"""(?:\s|\\[rn]|["'](?:\s*+\+\s*+["'])?)*+"""
+# The body of such a key: its long lines, and any short ones just before the closing title.
+_KEY_BLOCK = re.compile(
+    rf"BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----{_LINE_GAP}"
+    rf"((?:{_LINE_GAP}[A-Za-z0-9+/=]{{12,}}+)++"
+    rf"(?:(?:{_LINE_GAP}[A-Za-z0-9+/=]++){{1,2}}(?={_LINE_GAP}-----END))?)"
+)
 _KEY_CHARACTERS = r"A-Za-z0-9+/_!#$%*~^\-"
 _CANDIDATE = re.compile(rf"[{_KEY_CHARACTERS}]{{12,}}={{0,2}}")
 # Parts joined by dots, or all that stands between quotes if it could be a generated password.
@@ -140,13 +149,18 @@ def scan(text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS) -> list[
 
 
 def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]:
-    """The long strings that follow a cue, begin like a token, or lie in a private key block."""
+    """The bodies of private keys, and the long strings that follow a cue or begin like a token."""
     sensitive = np.zeros(len(text), bool)
     for cue in re.finditer(f"(?:{_CUE})(?=([^\\n]{{0,{_CUE_REACH}}}))", text, re.ASCII):
         sensitive[slice(*cue.span(1))] = True
-    for block in re.finditer(r"BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]*)", text):
-        sensitive[slice(*block.span(1))] = True
+    in_key_block = np.zeros(len(text), bool)
+    for block in _KEY_BLOCK.finditer(text):
+        in_key_block[slice(*block.span(1))] = True
+        lines = _CANDIDATE.finditer(text, *block.span(1))
+        yield block.span(1), (line.span() for line in lines if not _WORDS.fullmatch(line[0]))
     for string in _STRING.finditer(text):
+        if in_key_block[string.end() - 1]:
+            continue
         parts = list(_CANDIDATE.finditer(text, *string.span()))
         if any(sensitive[one.start()] or _TOKEN_START.match(one[0]) for one in (string, *parts)):
             yield string.span(), _candidates(string, parts)

@@ -1,3 +1,4 @@
+import base64
 import hashlib
 import random
 import string
@@ -37,6 +38,8 @@ def found(text: str) -> list[tuple[str, str]]:
         (f"signing_key({RANDOM}); backup_key({RANDOM})", [("novel", RANDOM)] * 2),
         (f"postgres://admin:{RANDOM}@db.example.com", [("novel", RANDOM)]),
         (f"-----BEGIN PRIVATE KEY-----\n{RANDOM}\n-----END", [("novel", RANDOM)]),
+        (f"-----BEGIN PRIVATE KEY-----\n{RANDOM}\nand so on", [("novel", RANDOM)]),
+        (f"-----BEGIN PRIVATE KEY-----\n{'x1' * 32}\nPasteYourKeyHere\n-----END", []),
         (f"use ghp_{RANDOM} or hf_hub_download", [("novel", f"ghp_{RANDOM}")]),
         (f"key = '{LETTERS}'; key = 'database_connection'", [("novel", LETTERS)]),
         (f"send {SIGNED}. Then wait", [("novel", SIGNED)]),
@@ -74,6 +77,16 @@ def test_generated_passwords_are_found_whole():
     assert sum(found(f"{prose(1, 200)} pwd='{key}'") == [("novel", key)] for key in keys) >= 190
 
 
+@pytest.mark.parametrize("title", ["RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"])
+@pytest.mark.parametrize("line_end", ["\n", "\\n", '\\n" +\n    "'])
+def test_a_private_key_is_found_whole_with_its_short_last_line(title, line_end):
+    for seed in range(50):
+        key = base64.b64encode(random.Random(seed).randbytes(1200 + seed)).decode()
+        body = line_end.join(key[start : start + 64] for start in range(0, len(key), 64))
+        text = line_end.join([f"-----BEGIN {title}-----", body, f"-----END {title}-----"])
+        assert found(text) == [("novel", body)]
+
+
 def test_odd_rows_and_positions_in_code_points(spark):
     long_text = prose(1, 80_000, "east")
     texts = [*ODD_TEXTS, f"😀é {HEX}", f"😀é {HEX}", f"{long_text} bearer {RANDOM}"]
