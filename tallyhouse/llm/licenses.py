@@ -27,12 +27,15 @@ from tallyhouse.operators.joins import any_of
 
 UNKNOWN_SENTENCE = "UNKNOWN"
 # Closing punctuation, but not that of "v. 2.0" or "License:"; a line without words; and the start
-# and end of a line that labels a licence.
+# and end of a line that labels a licence. Of a run of marks only the last is matched, which keeps
+# the search linear.
 _SENTENCE_END = (
-    r"(?<!\bv)[.!?]+[\"')]?\s|(?<!licen[cs]e|identifier):\s|\n[^\p{L}\p{N}\n]*+\n"
+    r"(?<!\bv)[.!?][\"')]?\s|(?<!licen[cs]e|identifier):\s|\n[^\p{L}\p{N}\n]*+\n"
     r"|\n(?=[^\p{L}\p{N}\n]*+(?:spdx-|licen[cs]e:))"
 )
-_LABEL_LINE = r"((?:licen[cs]e|identifier): *+\w[^\n]*+)"
+_LABEL_LINE = r"((?:licen[cs]e|identifier): *+[\w(][^\n]*+)"
+# The quoted value of a package manifest's licence field, which is read as such a label.
+_MANIFEST_FIELD = r"""licen[cs]e(?<![\w-]licen[cs]e)["']? *+[:=] *+["']([^"'\n]++)["']"""
 _NORMAL_FORMS = (
     ("licenc", "licens"),
     (r"(?<=\d)\+", " or later"),
@@ -74,7 +77,8 @@ def sentence_identifiers(text: Column | str) -> Column:
     """The identifiers of the text's licence sentences, in order."""
 
     def of_lowered(lowered: Column) -> Column:
-        sentences = F.split(F.regexp_replace(lowered, _LABEL_LINE, "$1. "), _SENTENCE_END)
+        labelled = F.regexp_replace(lowered, _MANIFEST_FIELD, ". license: $1. ")
+        sentences = F.split(F.regexp_replace(labelled, _LABEL_LINE, "$1. "), _SENTENCE_END)
         normalised = F.transform(F.filter(sentences, _has_cue), _normalised)
         identifiers = F.flatten(F.transform(normalised, _identify))
         return F.when(_has_cue(lowered), identifiers).otherwise(F.array())

@@ -75,6 +75,11 @@ CASES = {
         ["GPL-2.0-or-later", "MIT"],
         "copyleft",
     ),
+    "# SPDX-License-Identifier: (ISC OR MIT)\nimport zlib": (["ISC", "MIT"], "permissive"),
+    '{"name": "tool", "license": "GPL-3.0", "needs": ["zlib"]}': (["GPL-3.0-only"], "copyleft"),
+    "name = 'tool'\nlicense = 'MIT OR Apache-2.0'": (["MIT", "Apache-2.0"], "permissive"),
+    '{"driving_license": "BSD 4711", "license": "UNLICENSED"}': ([], "none"),
+    f"Contents{'.' * 500_000}7\n\nLicense: ISC": (["ISC"], "permissive"),
     "Name: tool\nLicence: Apache-2.0\nNeeds: bsd": (["Apache-2.0"], "permissive"),
     "This is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": (
         ["MPL-2.0"],
