@@ -6,13 +6,14 @@ All people, contact details and fraudulent payments here are made up for the tes
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyhouse.catalog import find_queries
-from tallyhouse.plans.models import behaviour
+from tallyhouse.plans.models import behaviour, matching
 from tallyhouse.plans.models.anomalies import payment_anomaly_scores
 from tallyhouse.plans.models.expected_pay import expected_salary_model
 from tallyhouse.plans.models.forecast import daily_transactions_forecast
@@ -195,6 +196,26 @@ def test_twins_are_matched_but_households_and_namesakes_are_not(spark, tmp_path)
     assert all(result.candidate_id[twin] == twin - 1000 for twin in twins)
 
 
+def test_twins_are_matched_when_others_hold_every_key_that_they_share(spark, tmp_path):
+    name, email, phone = "Mira Kovan", "household@x.test", "0712345678"
+    # Lower and higher ids hold each two of the details, and only the twins hold all three.
+    others = [(name, email, None), (name, "none", phone), ("Tess Budd", email, phone)]
+    accounts = [*others, (name, email, phone), (name, email, phone), *others]
+    users = [(user, str(user), *details) for user, details in enumerate(accounts)]
+    data_dir = write_data_dir(tmp_path, shop_users=users)
+    result = table(fuzzy_account_matching(spark, data_dir)).set_index("user_id")
+    assert (result.candidate_id[3], result.candidate_id[4]) == (4, 3)
+
+
+def test_every_two_holders_of_a_common_key_meet_once(spark):
+    holders = 2 * matching.TILE_HOLDERS + 1
+    holdings = spark.range(holders).selectExpr(
+        "id AS user_id", "'name' AS rule", "'ml' AS value", "1 AS names", f"{holders} AS holders"
+    )
+    pairs = matching._shared_keys(holdings).select("a", "b").toArrow().to_pydict()
+    assert sorted(zip(pairs["a"], pairs["b"])) == list(combinations(range(holders), 2))
+
+
 def test_matches_agree_with_reviews_that_were_held_out(spark, tmp_path, large_sample_dir):
     def rows(source: str) -> list[tuple]:
         return run_sql(f"FROM {source}", large_sample_dir).fetchall()
