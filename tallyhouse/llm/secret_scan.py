@@ -6,8 +6,13 @@ primed with a dictionary of identifier words. Names, paths and placeholders add
 they are made of those words or repeat the surrounding code. A random key adds nearly its length.
 A string of several parts, like a signed web token or the lines of a private key, is reported whole
 if any part is such a key.
+
+Keys that stand together would teach the compressor their prefix and alphabet, and so hide each
+other. Whatever looks like a key on its own is therefore blanked out of the surroundings. A token is
+also measured without its prefix, and a key of a small alphabet has to add less.
 """
 
+import math
 import re
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -46,6 +51,14 @@ _CUE = (
 _CUE_REACH = 40
 # How the tokens of well-known services begin. Such a string is sensitive wherever it stands.
 _TOKEN_START = re.compile(r"\b(?:gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abps]-|hf_|AIza|eyJ)")
+_PREFIX = re.compile(rf"{_TOKEN_START.pattern}(?:[a-z]{{2,}}[0-9]{{0,2}}[-_])*")
+# Alphabets with fewer symbols than the letters and digits: hexadecimal, base 32 and base 36.
+_SMALL_ALPHABETS = {
+    16: re.compile(r"(?=.*[A-Fa-f])(?:[0-9a-f-]+|[0-9A-F-]+)"),
+    32: re.compile(r"(?=.*[A-Z])[A-Z2-7]+=*"),
+    36: re.compile(r"(?=.*[A-Za-z])(?:[0-9a-z]+|[0-9A-Z]+)"),
+}
+_LETTERS_AND_DIGITS = 62
 # What parts the lines of a private key, which JSON and source code escape, quote or concatenate.
 _LINE_GAP = r"""(?:\s|\\[rn]|["'](?:\s*+\+\s*+["'])?)*+"""
 # The body of such a key: its long lines, and any short ones just before the closing title.
@@ -136,18 +149,47 @@ def scan(text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS) -> list[
     reported = np.zeros(len(text), bool)
     for span in spans:
         reported[span.start : span.end] = True
+    surroundings = cache(lambda: _without_keys(text, identifier_words))
+
+    def is_novel(start: int, end: int) -> bool:
+        before = surroundings()[max(0, start - CONTEXT_CHARACTERS) : start]
+        after = surroundings()[end : end + CONTEXT_CHARACTERS]
+        return _is_random(text[start:end], identifier_words, before, after)
+
     spans += [
         Span(NOVEL, *string)
         for string, candidates in _sensitive_strings(text)
-        if any(
-            novelty(text, start, end, identifier_words) >= MIN_BYTES_PER_CHARACTER
-            for start, end in candidates
-            if not reported[start:end].all()
-        )
+        if any(is_novel(start, end) for start, end in candidates if not reported[start:end].all())
     ]
     return sorted(spans, key=lambda span: span.start)
 
 
+def _is_random(
+    candidate: str, identifier_words: Sequence[str], before: str = "", after: str = ""
+) -> bool:
+    """Whether a string adds about as many bytes as a random one of its alphabet would."""
+    sizes = [size for size, alphabet in _SMALL_ALPHABETS.items() if alphabet.fullmatch(candidate)]
+    symbols = min(sizes) if sizes and not _WORDS.fullmatch(candidate) else _LETTERS_AND_DIGITS
+    start, end = len(before), len(before) + len(candidate)
+    added = novelty(before + candidate + after, start, end, identifier_words)
+    return added >= MIN_BYTES_PER_CHARACTER * math.log(symbols, _LETTERS_AND_DIGITS)
+
+
+def _without_keys(text: str, identifier_words: Sequence[str]) -> str:
+    """The text with blanks for the strings that are random on their own, after a cue or not."""
+
+    def is_key(part: str) -> bool:
+        is_one_run = part.isalpha() and (part.islower() or part.isupper())
+        return (is_one_run or not _WORDS.fullmatch(part)) and _is_random(part, identifier_words)
+
+    def blanked(string: re.Match) -> str:
+        stretches = _candidates(string, list(_CANDIDATE.finditer(text, *string.span())))
+        has_key = any(is_key(text[start:end]) for start, end in stretches)
+        return " " * len(string[0]) if has_key else string[0]
+
+    return _STRING.sub(blanked, text)
+
+
 def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]:
     """The bodies of private keys, and the long strings that follow a cue or begin like a token."""
     sensitive = np.zeros(len(text), bool)
@@ -167,10 +209,17 @@ def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]
 
 
 def _candidates(string: re.Match, parts: list[re.Match]) -> Iterator[Stretch]:
-    """What is measured of a string: its long parts, and all of it if it looks like a password."""
+    """What is measured of a string: its long parts, and all of it if it looks like a password.
+
+    A part that begins like a token is measured both with and without that prefix.
+    """
     for part in parts:
         if _is_quoted(part) or not _WORDS.fullmatch(part[0]):
             yield part.span()
+        if prefix := _PREFIX.match(part[0]):
+            body = part[0][prefix.end() :]
+            if _CANDIDATE.fullmatch(body) and not _WORDS.fullmatch(body):
+                yield part.end() - len(body), part.end()
     is_password = _is_quoted(string) and _MIXED_CASE.search(string[0])
     if is_password and not _CANDIDATE.fullmatch(string[0]) and not _WORDS.fullmatch(string[0]):
         yield string.span()

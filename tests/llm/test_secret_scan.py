@@ -17,6 +17,17 @@ RANDOM = "q7Xv2LmZ9pRt4KwY8bNc3HdJ"
 LETTERS = "xkqzvwmrtplhgdnbjfqzwxvkpgmh"
 SIGNED = f"eyJ{'z' * 50}.e30.{RANDOM}"
 PUNCTUATED = "r7@Kq&x2?Zv.9Lw@pT4"
+BASE_62 = string.ascii_letters + string.digits
+# The shapes of made-up keys, in which each ? stands for a random symbol of the alphabet.
+KEY_SHAPES = [
+    ("sk_live_" + "?" * 24, BASE_62),
+    ("ghp_" + "?" * 36, BASE_62),
+    ("AIza" + "?" * 35, BASE_62 + "-_"),
+    ("?" * 32, BASE_62),
+    ("?" * 32, string.ascii_lowercase + string.digits),
+    ("?" * 64, "0123456789ABCDEF"),
+    ("????????-????-4???-a???-????????????", "0123456789abcdef"),
+]
 
 
 def found(text: str) -> list[tuple[str, str]]:
@@ -71,6 +82,18 @@ def test_random_keys_are_found_amid_prose():
     assert sum(hits) >= 196
 
 
+@pytest.mark.parametrize(("shape", "alphabet"), KEY_SHAPES)
+@pytest.mark.parametrize("words", [0, 200])
+def test_keys_that_stand_together_do_not_hide_each_other(shape, alphabet, words):
+    pick = random.Random(1)
+    keys = ["".join(pick.choice(alphabet) if at == "?" else at for at in shape) for _ in range(20)]
+    lines = [f"Authorization: Bearer {key}" for key in keys]
+    log = "\n".join([prose(1, words), *lines, prose(2, words)])
+    assert found(log) == [("novel", key) for key in keys]
+    amid_request_ids = log.replace("Authorization: Bearer", "request", 19)
+    assert found(amid_request_ids)[-1:] == [("novel", keys[-1])]
+
+
 def test_generated_passwords_are_found_whole():
     pick, alphabet = random.Random(1), string.ascii_letters + string.digits + "!@#$%^&*?."
     keys = ["".join(pick.choices(alphabet, k=pick.randint(16, 32))) for _ in range(200)]
