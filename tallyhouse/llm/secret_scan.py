@@ -1,11 +1,11 @@
 """Find credentials in texts, by their formats and by how badly they compress.
 
-Three formats are always reported. Beyond them, a candidate is any long unbroken string shortly
-after a word that suggests a credential. It is compressed with Zstandard amid the text around it,
-primed with a dictionary of identifier words. Names, paths and placeholders add few bytes, since
-they are made of those words or repeat the surrounding code. A random key adds nearly its length.
-A string of several parts, like a signed web token or the lines of a private key, is reported whole
-if any part is such a key.
+Three formats are always reported. Beyond them, a candidate is any long unbroken string after a word
+that suggests a credential, on its line or on those that continue its value. It is compressed with
+Zstandard amid the text around it, primed with a dictionary of identifier words. Names, paths and
+placeholders add few bytes, since they are made of those words or repeat the surrounding code. A
+random key adds nearly its length. A string of several parts, like a signed web token or the lines
+of a private key, is reported whole if any part is such a key.
 
 Keys that stand together would teach the compressor their prefix and alphabet, and so hide each
 other. Whatever looks like a key on its own is therefore blanked out of the surroundings. A token is
@@ -48,7 +48,9 @@ _CUE = (
     r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|auth\b"
     r"|key|private|signature|session|cookie|salt\b|webhook)|://[^\s:/@]+:"
 )
-_CUE_REACH = 40
+_CUES = re.compile(_CUE, re.ASCII)
+# Further along a cue's line, a number without quotes is taken for a card or order number in prose.
+_NUMBER_REACH = 40
 # How the tokens of well-known services begin. Such a string is sensitive wherever it stands.
 _TOKEN_START = re.compile(r"\b(?:gh[pousr]_|github_pat_|glpat-|sk[-_]|xox[abps]-|hf_|AIza|eyJ)")
 _PREFIX = re.compile(rf"{_TOKEN_START.pattern}(?:[a-z]{{2,}}[0-9]{{0,2}}[-_])*")
@@ -74,6 +76,12 @@ _STRING = re.compile(
     rf"""(?<=["'])[{_KEY_CHARACTERS}.@&?]{{12,}}+={{0,2}}(?=["'])"""
     rf"|(?=[{_KEY_CHARACTERS}.]{{12}})[{_KEY_CHARACTERS}]++(?:\.[{_KEY_CHARACTERS}]++)*+={{0,2}}"
 )
+_LINE = re.compile(r"^([^\S\n]*+)(\S.*)", re.MULTILINE)
+# A name that is given a value, and the lines whose colon opens code instead.
+_ASSIGNED_NAME = re.compile(r"""(?<![\w.-])([\w.-]++)["'\]]*+[ \t]*+[:=]""")
+_STATEMENT = re.compile(r"(?:class|def|async|if|elif|for|while|with|except) ")
+# A line after which a list may go on: one long string, or the fence of a code block.
+_LIST_LINE = re.compile(rf"""(?:[-*] |\d+\. )?["'`]?[{_KEY_CHARACTERS}.=]{{12,}}+["'`,]*|```\w*""")
 # Generated passwords mix the cases, unlike host names, file names and mail addresses.
 _MIXED_CASE = re.compile(r"[a-z0-9][A-Z]|[A-Z][0-9]*[A-Z][a-z]")
 # One word, or words joined in a usual style, is language rather than a key, whatever the language.
@@ -190,11 +198,44 @@ def _without_keys(text: str, identifier_words: Sequence[str]) -> str:
     return _STRING.sub(blanked, text)
 
 
+def _after_cues(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """For each character, whether a cue covers a string that starts there, and a bare number.
+
+    A cue covers the rest of its line and the lines that continue its value: those within open
+    brackets, in the block under its name, and after an unfinished line.
+    """
+    covered, numbers_covered = np.zeros((2, len(text)), bool)
+    brackets, name_indent, unfinished, last_end = 0, math.inf, False, 0
+    for line in _LINE.finditer(text):
+        indent, content = len(line[1]), line[2].rstrip()
+        if indent + content.startswith("- ") <= name_indent:
+            name_indent = math.inf
+        # A bracket that is never closed ends with its paragraph.
+        if not indent and line.start() > last_end + 1:
+            brackets = 0
+        last_end = line.end()
+        continues = brackets > 0 or name_indent < math.inf or unfinished
+        cue_ends = [cue.end() for cue in _CUES.finditer(text, *line.span())]
+        if not continues and not cue_ends:
+            continue
+        start = line.start() if continues else cue_ends[0]
+        covered[start : line.end()] = True
+        numbers_covered[start : line.end()] = continues
+        for end in cue_ends:
+            numbers_covered[end : min(end + _NUMBER_REACH, line.end())] = True
+        for bracket in re.findall(r"[][(){}]", text[start : line.end()]):
+            brackets = brackets + 1 if bracket in "[({" else max(brackets - 1, 0)
+        names = _ASSIGNED_NAME.findall(content) if cue_ends else []
+        if any(map(_CUES.search, names)) and not _STATEMENT.match(content):
+            name_indent = min(name_indent, indent + 2 * content.startswith("- "))
+        in_list = continues and name_indent == math.inf and bool(_LIST_LINE.fullmatch(content))
+        unfinished = in_list or content.endswith((":", "=", "=>", "+", "\\"))
+    return covered, numbers_covered
+
+
 def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]:
     """The bodies of private keys, and the long strings that follow a cue or begin like a token."""
-    sensitive = np.zeros(len(text), bool)
-    for cue in re.finditer(f"(?:{_CUE})(?=([^\\n]{{0,{_CUE_REACH}}}))", text, re.ASCII):
-        sensitive[slice(*cue.span(1))] = True
+    covered, numbers_covered = _after_cues(text)
     in_key_block = np.zeros(len(text), bool)
     for block in _KEY_BLOCK.finditer(text):
         in_key_block[slice(*block.span(1))] = True
@@ -204,6 +245,8 @@ def _sensitive_strings(text: str) -> Iterator[tuple[Stretch, Iterator[Stretch]]]
         if in_key_block[string.end() - 1]:
             continue
         parts = list(_CANDIDATE.finditer(text, *string.span()))
+        is_bare_number = not _is_quoted(string) and not any(map(str.isalpha, string[0]))
+        sensitive = numbers_covered if is_bare_number else covered
         if any(sensitive[one.start()] or _TOKEN_START.match(one[0]) for one in (string, *parts)):
             yield string.span(), _candidates(string, parts)
 

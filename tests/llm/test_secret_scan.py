@@ -67,6 +67,24 @@ def test_spans(text, expected):
     assert found(text) == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        'api_keys = ["{}", "{}", "{}"]',
+        'api_keys = [\n"{}",  # first\n\n  "{}", "{}"\n]',
+        "credentials:\n  first: {}\n\n  others:\n    - {}\n    - {}",
+        "api_keys:\n- {}\n- {}  # old\n- {}",
+        "signing_key: |\r\n  {}\r\n  {}\r\n  {}\r",
+        'signing_key = \\\n"{}" +\n"{}" +\n"{}";',
+        "The keys are:\n\n```\n{}\n{}\n{}\n```\nThat is all.",
+    ],
+)
+def test_a_cue_covers_its_whole_value_and_no_later_line(layout):
+    pick = random.Random(1)
+    keys = ["".join(pick.choices(BASE_62, k=32)) for _ in range(3)]
+    assert found(f"{layout.format(*keys)}\nvideo: {RANDOM}") == [("novel", key) for key in keys]
+
+
 def test_surrounding_code_and_the_dictionary_both_lower_novelty():
     name = "zq7Blorf_wug9Kvetch"
     alone = novelty(name, 0, len(name))
