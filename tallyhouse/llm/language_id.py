@@ -4,6 +4,9 @@ Each language has a Bloom filter of its n-grams. The filters share their hash fu
 stored side by side, one bit per language in every cell, so a few reads give the bitmask of all
 languages that contain an n-gram. A text's language is the one with the most hits, once the hits
 that its filter would give by chance are taken off.
+
+Languages of one script share most pairs of letters. Whether a text is in a learned language at all
+is therefore judged by its runs of four too, against the share that a new text of it would have.
 """
 
 import math
@@ -13,6 +16,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,10 @@ MIN_SHARE = 2e-6
 MAX_RATIO = 20
 FILTER_CELLS = 1 << 20
 MIN_SCORE = 0.25
+# A text is foreign if clearly less than this part of the usual share of its runs of four is known.
+MIN_FAMILIARITY = 0.45
+# Keys, mail addresses and other strings with digits, which are in no language.
+_CODES = r"[!-~]*[0-9][!-~]*"
 
 
 def ngram_hashes(texts: pa.StringArray) -> Iterator[Ragged]:
@@ -60,11 +68,15 @@ def _cells(hashes: np.ndarray, size: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of the ``languages``: bit ``i % 8`` of ``bits[i // 8]`` is that of number i."""
+    """The filters of the ``languages``: bit ``i % 8`` of ``bits[i // 8]`` is that of number i.
+
+    ``coverage`` is the share of the n-grams of a new text of each language that its filter has.
+    """
 
     languages: tuple[str, ...]
     bits: np.ndarray
     false_positive_rates: np.ndarray
+    coverage: np.ndarray
 
     @classmethod
     def fit(
@@ -96,40 +108,66 @@ class LanguageFilters:
         def build_filter(ngrams: pa.Table) -> pa.Table:
             filled = np.zeros(cells, bool)
             filled[np.concatenate(_cells(ngrams["hash"].to_numpy().view(np.uint64), cells))] = True
-            return pa.table({"lang": ngrams["lang"][:1], "bits": [np.packbits(filled).tobytes()]})
+            packed, seen = np.packbits(filled).tobytes(), ngrams["count"].to_numpy()
+            # An n-gram that was seen once would be unknown if its text had been held out.
+            coverage = seen[seen > 1].sum() / ngrams["total"][0].as_py()
+            return pa.table({"lang": ngrams["lang"][:1], "bits": [packed], "coverage": [coverage]})
 
         filters = (
             lookup_join(counts, totals, ["lang"])
             .where(share >= min_share)
             .withColumn("top_share", F.max(share).over(Window.partitionBy("hash")))
             .where(share * MAX_RATIO >= F.col("top_share"))
-            .select("lang", "hash")
+            .select("lang", "hash", "count", "total")
             .groupBy("lang")
-            .applyInArrow(build_filter, "lang string, bits binary")
+            .applyInArrow(build_filter, "lang string, bits binary, coverage double")
             .orderBy("lang")
             .take(max_languages + 1)
         )
         if len(filters) > max_languages:
             raise ValueError(f"The column {lang} has more than {max_languages} values")
         bits, rates = np.zeros((math.ceil(len(filters) / 8), cells), np.uint8), []
-        for number, (_, packed) in enumerate(filters):
+        for number, (_, packed, _) in enumerate(filters):
             filled = np.unpackbits(np.frombuffer(packed, np.uint8))
             bits[number // 8] |= filled << number % 8
             rates.append(filled.mean() ** 2)
-        return cls(tuple(language for language, _ in filters), bits, np.array(rates))
+        coverage = np.array([one.coverage for one in filters])
+        return cls(tuple(one.lang for one in filters), bits, np.array(rates), coverage)
 
     def known_shares(self, texts: pa.StringArray) -> np.ndarray:
         """Per language and text, the estimated share of the text's n-grams in the language."""
         hits, ngrams = np.zeros((len(self.languages), len(texts))), np.zeros(len(texts))
         for hashes in ngram_hashes(texts):
             ngrams += hashes.sizes
-            first, second = _cells(hashes.values, self.bits.shape[1])
-            for group, bits in enumerate(self.bits):
-                masks = bits.take(first) & bits.take(second)
-                for bit, own_hits in enumerate(hits[8 * group : 8 * group + 8]):
-                    own_hits += hashes.sums(masks >> bit & 1, np.uint32)
-        by_chance = self.false_positive_rates[:, None]
-        return (hits / np.maximum(ngrams, 1) - by_chance) / np.maximum(1 - by_chance, 1e-9)
+            hits += self._hits(hashes)[0]
+        return _less_chance(hits / np.maximum(ngrams, 1), self.false_positive_rates[:, None])
+
+    def _hits(self, hashes: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The number of hits per language and text, and whether any language has each n-gram."""
+        hits = np.zeros((len(self.languages), len(hashes.sizes)))
+        anywhere = np.zeros(len(hashes.values), np.uint8)
+        first, second = _cells(hashes.values, self.bits.shape[1])
+        for group, bits in enumerate(self.bits):
+            masks = bits.take(first) & bits.take(second)
+            anywhere |= masks
+            for bit, own_hits in enumerate(hits[8 * group : 8 * group + 8]):
+                own_hits += hashes.sums(masks >> bit & 1, np.uint32)
+        return hits, anywhere > 0
+
+    def _is_familiar(self, texts: pa.StringArray) -> np.ndarray:
+        """Whether enough of each text's runs of four are known; short texts are given more leeway.
+
+        Runs that only another language than its best one has count half, as texts mix languages.
+        """
+        *_, runs = ngram_hashes(texts)
+        (hits, anywhere), sizes = self._hits(runs), np.maximum(runs.sizes, 1)
+        shares = _less_chance(hits / sizes, self.false_positive_rates[:, None])
+        any_by_chance = 1 - np.prod(1 - self.false_positive_rates)
+        in_best = shares.max(axis=0)
+        in_any = np.maximum(in_best, _less_chance(runs.sums(anywhere) / sizes, any_by_chance))
+        # Half of all n-grams are runs of four, and at worst every unknown one is among them.
+        usual = np.maximum(2 * self.coverage - 1, 0)[shares.argmax(axis=0)]
+        return (in_best + in_any) / 2 + 1 / np.sqrt(sizes) >= MIN_FAMILIARITY * usual
 
     def predict(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``lang_pred`` and as its ``score`` the share of the whole text that it knows.
@@ -159,9 +197,24 @@ class LanguageFilters:
         """
         if not self.languages:
             return docs.where(F.col(text).rlike(r"\p{L}"))
-        rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
-        recognised = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-        return self.predict(rows).where(recognised).select("document.*")
+        shared = docs.sparkSession.sparkContext.broadcast(self)
+
+        def recognise(texts: pa.StringArray) -> pa.BooleanArray:
+            filters = shared.value
+            has_letter = np.array([any(map(str.isalpha, one)) for one in python_strings(texts)])
+            score = filters.known_shares(texts).max(axis=0).clip(0, 1)
+            familiar = filters._is_familiar(texts)
+            if not familiar.all():
+                words = pc.replace_substring_regex(texts.filter(~familiar), _CODES, " ")
+                familiar[~familiar] = filters._is_familiar(words)
+            return pa.array(has_letter & (score >= min_score) & familiar)
+
+        return docs.where(text_function(recognise, "boolean")(text))
+
+
+def _less_chance(shares: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """The true shares of hits, given how often an unknown n-gram is a hit too."""
+    return (shares - by_chance) / np.maximum(1 - by_chance, 1e-9)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,8 +1,10 @@
+import random
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.language_id import LanguageFilters, ngram_hashes
+from tallyhouse.llm.language_id import MIN_SCORE, LanguageFilters, ngram_hashes
 from tallyhouse.llm.queries import predicted_languages
 from tallyhouse.llm.tables import DOCUMENTS
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, by_id, documents, prose, with_clashes
@@ -70,6 +72,31 @@ def test_only_recognised_texts_are_kept(spark, filters):
     assert bag(filters.keep_recognised(docs)) == bag([(3, "thing oned", "mine", "mine")])
 
 
+def test_unlearned_languages_of_a_learned_script_are_dropped(spark, large_sample_dir):
+    # The sentences and the token are made up for the test.
+    foreign = [
+        "Il treno per Roma parte ogni mattina alle sette e arriva poco prima di mezzogiorno.",
+        "Juna Helsinkiin lähtee joka aamu seitsemältä ja saapuu perille vähän ennen puoltapäivää.",
+        "Kereta ke Jakarta berangkat setiap pagi pukul tujuh dan tiba sebelum tengah hari.",
+        "Ankara treni her sabah saat yedide kalkar ve öğleden biraz önce varır.",
+        "Treni ya kwenda Mombasa huondoka kila asubuhi saa moja na hufika kabla ya adhuhuri.",
+        "De trein naar Amsterdam vertrekt elke ochtend om zeven uur en komt voor de middag aan.",
+    ]
+    known = ["the", "Und der ist.", "de la que", 'It was the token "9fd3c8b04c7adc9e5f8fee5ab2cb"']
+    corpus = DOCUMENTS.read(spark, large_sample_dir)
+    filters, docs = LanguageFilters.fit(corpus), documents(spark, [*foreign, *known])
+    assert filters.known_shares(pa.array(foreign)).max(axis=0).min() > MIN_SCORE
+    assert [row.text for row in by_id(filters.keep_recognised(docs))] == known
+    assert filters.keep_recognised(corpus).count() == corpus.count()
+
+
+def test_a_language_whose_runs_of_four_seldom_repeat_is_kept(spark):
+    pick, characters = random.Random(1), [chr(0x4E00 + n) for n in range(60)]
+    new, *texts = ("".join(pick.choices(characters, k=500)) for _ in range(50))
+    filters = LanguageFilters.fit(documents(spark, texts, lang=["signs"] * len(texts)))
+    assert filters.keep_recognised(documents(spark, [new, GREEK])).collect() == [(0, new)]
+
+
 def test_without_training_rows_nothing_is_determined(spark):
     nothing = documents(spark, [], lang=pa.array([], pa.string()))
     filters = LanguageFilters.fit(nothing)
