@@ -40,12 +40,16 @@ def packed_sequences(
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and locate each document's secrets, with a digest of those in a known format."""
+    """Count and locate each document's secrets, with a digest of those in a known format.
+
+    A known format is located by its whole match, so an assignment starts at its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return find_secrets(DOCUMENTS.read(spark, data_dir).select("doc_id", "text")).select(
+    docs = DOCUMENTS.read(spark, data_dir).select("doc_id", "text")
+    return find_secrets(docs, with_names=True).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in FORMATS),
         F.sha2(describe_spans(of_kind(*FORMATS)), 256).alias("base_sha256"),

@@ -146,17 +146,23 @@ def novelty(
     return added / len(candidate)
 
 
-def scan(text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS) -> list[Span]:
-    """All secrets of one text, by start and then in the order of ``FORMATS``, novel ones last."""
-    spans = [
-        Span(kind, *match.span(1))
+def scan(
+    text: str, identifier_words: Sequence[str] = IDENTIFIER_WORDS, with_names: bool = False
+) -> list[Span]:
+    """All secrets of one text, by start and then in the order of ``FORMATS``, novel ones last.
+
+    The span of an assignment is its value, or ``with_names`` all of it from the name on.
+    """
+    matches = [
+        (kind, match)
         for kind, (pattern, least) in _PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
     ]
+    spans = [Span(kind, *match.span(0 if with_names else 1)) for kind, match in matches]
     reported = np.zeros(len(text), bool)
-    for span in spans:
-        reported[span.start : span.end] = True
+    for _, match in matches:
+        reported[slice(*match.span(1))] = True
     surroundings = cache(lambda: _without_keys(text, identifier_words))
 
     def is_novel(start: int, end: int) -> bool:
@@ -282,7 +288,10 @@ def _suspects(texts: pa.StringArray) -> Iterator[tuple[int, str]]:
 
 
 def find_secrets(
-    docs: DataFrame, text: str = "text", identifier_words: Sequence[str] = IDENTIFIER_WORDS
+    docs: DataFrame,
+    text: str = "text",
+    identifier_words: Sequence[str] = IDENTIFIER_WORDS,
+    with_names: bool = False,
 ) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of all that ``scan`` finds in the text.
 
@@ -295,7 +304,7 @@ def find_secrets(
     def spans_of(texts: pa.StringArray) -> pa.ListArray:
         found: list[list[Span]] = [[]] * len(texts)
         for row, suspect in _suspects(texts):
-            found[row] = scan(suspect, identifier_words)
+            found[row] = scan(suspect, identifier_words, with_names)
         return pa.array(found, pa.list_(_SPAN_TYPE))
 
     spans = text_function(spans_of, "array<struct<kind: string, start: bigint, end: bigint>>")

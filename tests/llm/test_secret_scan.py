@@ -144,9 +144,23 @@ def test_redaction_covers_overlaps_once_and_changes_nothing_else(spark):
     assert redacted == [*texts[:-2], 'é token="[SECRET]" and [SECRET]', "[SECRET]"]
 
 
+def test_the_report_locates_an_assignment_by_its_whole_match(spark, tmp_path):
+    expected = {
+        "é Password = 'hunter2'": "assign:2:21",
+        f'token = "{HEX}"': "assign:0:33,hex:9:33",
+        f"{HEX} my_secret={ACCESS}": "hex:0:24,assign:28:55,access:35:55",
+        "apikey: abcde": "",
+    }
+    documents(spark, list(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(secret_findings(spark, str(tmp_path)))
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+
+
 def test_sample_corpus_equals_scanning_every_text(spark, sample_dir):
     def report(doc_id: int, text: str) -> tuple:
-        spans = scan(text)
+        spans = scan(text, with_names=True)
         counts = (sum(span.kind == kind for span in spans) for kind in ("assign", "access", "hex"))
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans if kind != "novel")
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed
