@@ -13,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import prefer_small_batches
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.language_id import LanguageFilters
 from tallyhouse.llm.packing import cut_into_pieces, pack_pieces
@@ -26,27 +27,32 @@ from tallyhouse.session import build_session, materialize_as_parquet
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop the texts without letters or in none of them."""
+    prefer_small_batches(spark)
     return LanguageFilters.fit(docs).keep_recognised(docs)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labels in the data folder, and drop the documents predicted to be toxic."""
+    prefer_small_batches(spark)
     model = ToxicityModel.fit(docs, LABELS.read(spark, sf_dir))
     return docs.where(model.score("text") < THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder, and bring ``n_chars`` up to date."""
+    prefer_small_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ``ids`` and its place in a sequence."""
+    prefer_small_batches(spark)
     return pack_pieces(cut_into_pieces(docs, WordTokenizer(tokenizer_file(PACKING_TOKENIZER))))
 
 

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import shuffle_partitions, sliced_batches, slices
+from tallyhouse.llm.batches import release_memory, shuffle_partitions, sliced_batches, slices
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.ragged import Ragged, bounds_of, run_starts
 from tallyhouse.llm.tiles import Pairs, Tile, connect_in_tiles, link_in_tiles
@@ -200,7 +200,10 @@ def _shared_shingles(texts: DataFrame, members: DataFrame, width: int) -> DataFr
     def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [[column.flatten().to_numpy() for column in batch] for batch in batches]
         if received:
-            yield from _count_shared(received, hot.value).to_batches(1 << 16)
+            shared = _count_shared(received, hot.value)
+            received.clear()
+            release_memory()
+            yield from shared.to_batches(1 << 16)
 
     return (
         texts.select("text")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import shuffle_partitions
+from tallyhouse.llm.batches import SLICE_BYTES, release_memory, shuffle_partitions
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.session import materialize_as_parquet
@@ -154,7 +154,10 @@ def _compare(
         lacks_a_part = second_part == len(members) and (
             members["tile_row"][0] != members["tile_column"][0]
         )
-        return _tally(members, () if lacks_a_part else find_links(Tile(members, second_part)))
+        found = _tally(members, () if lacks_a_part else find_links(Tile(members, second_part)))
+        if members.nbytes > SLICE_BYTES:
+            release_memory()
+        return found
 
     tile = [*keys, "tile_row", "tile_column"]
     return materialize_as_parquet(

@@ -41,7 +41,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordMemo:
     """Remembers the ids of words, in Arrow arrays of bounded size.
 
-    When it is full it keeps its older half, since the frequent words turn up early.
+    When it is full it keeps its older half, since the frequent words turn up early. New words are
+    added as a chunk, so that it never holds a second copy of itself.
     """
 
     def __init__(
@@ -49,32 +50,42 @@ class WordMemo:
     ):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.binary())
+        self._words = pa.chunked_array([], pa.binary())
+        self._ids = pa.chunked_array([], pa.binary())
 
     def encode(self, words: pa.Array, text_bounds: np.ndarray) -> Ragged:
         """The ids of each text, given all their words and where each text's words start."""
         coded = words.cast(pa.binary()).dictionary_encode()
-        places = self._learn(coded.dictionary)
-        data, word_bounds = Ragged.from_bytes(self._ids.take(places).take(coded.indices))
+        data, word_bounds = Ragged.from_bytes(self._learn(coded.dictionary).take(coded.indices))
         while self._words.nbytes + self._ids.nbytes > self._max_bytes:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         return Ragged(data.view(TOKEN_ID), word_bounds[text_bounds] // TOKEN_ID.itemsize)
 
-    def _learn(self, distinct: pa.BinaryArray) -> np.ndarray:
-        """Add the words that are new, and return the place of each."""
-        matches = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+    def _learn(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
+        """Add the words that are new, and return the ids of each."""
+        matches = pc.index_in(self._words, distinct)
+        known, known_ids = matches.drop_null().to_numpy(), self._ids.filter(matches.is_valid())
         places = np.full(len(distinct), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        places[known] = np.arange(len(known))
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = [self._ids]
+        places[places < 0] = len(known) + np.arange(len(new))
+        parts = [pa.array([], pa.binary())]
         for start in range(0, len(new), _WORDS_PER_CALL):
             words = python_strings(new[start : start + _WORDS_PER_CALL])
             parts.append(self._encode_words(words).to_bytes())
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays(parts)
-        return places
+        new_ids = pa.concat_arrays(parts)
+        if len(new):
+            self._words, self._ids = _appended(self._words, new), _appended(self._ids, new_ids)
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(places)
+
+
+def _appended(values: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    """Only a short last chunk is copied, which keeps the chunks few."""
+    chunks = values.chunks
+    if chunks and len(chunks[-1]) < _WORDS_PER_CALL:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])
 
 
 class TextEncoder(ABC):

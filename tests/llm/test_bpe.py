@@ -74,6 +74,16 @@ def test_a_full_memo_forgets_words_without_changing_results():
         assert ids.values.tolist() == np.repeat(numbers, 2).tolist()
 
 
+def test_a_memo_learns_a_word_without_copying_those_it_knows():
+    memo = WordMemo(lambda words: Ragged.of([[int(w)] * 2 for w in words], TOKEN_ID))
+    known = pa.array([f"{number:0200}" for number in range(20_000)])
+    memo.encode(known, np.array([0, len(known)]))
+    before = pa.default_memory_pool().total_bytes_allocated()
+    ids = memo.encode(pa.array(["5", known[7].as_py()]), np.array([0, 2]))
+    assert pa.default_memory_pool().total_bytes_allocated() - before < known.nbytes / 10
+    assert ids.values.tolist() == [5, 5, 7, 7]
+
+
 def test_each_encoder_refuses_the_other_kind_of_file():
     with pytest.raises(ValueError, match="byte-level"):
         BytePairCodec(tokenizer_file(PACKING_TOKENIZER))
