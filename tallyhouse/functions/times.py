@@ -33,6 +33,11 @@ def epoch_seconds(value: Column) -> Column:
     return seconds_between(moment(date(1970, 1, 1)), value)
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The time that many seconds after 1970-01-01 00:00."""
+    return moment(date(1970, 1, 1)) + seconds * F.expr("INTERVAL 1 SECOND")
+
+
 def duration_days(start: Column, end: Column) -> Column:
     """Elapsed 24-hour days, toward minus infinity: a two-hour step back in time is -1."""
     return F.floor(seconds_between(start, end) / SECONDS_PER_DAY)

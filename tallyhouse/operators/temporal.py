@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import epoch_seconds, seconds_between
+from tallyhouse.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from tallyhouse.operators.joins import lookup_join, union_all
 from tallyhouse.operators.ordered import POSITION, Running, with_earlier, with_positions
 
@@ -26,40 +26,45 @@ def with_latest_event(
     time: str,
     event: str,
     within_seconds: int,
+    tie_break: str | None = None,
 ) -> DataFrame:
     """As-of join: add the key's latest event strictly before ``time`` and not older than a limit.
 
     ``events`` has the keys, ``time`` and the column ``event``; the greatest ``event`` wins among
     those of one second. Rows gain ``event`` and ``event_time``, both null without a match.
+    ``tie_break`` names a field of ``event`` that only picks that winner, and is then dropped.
     """
-    length, second = WAITS_PER_BLOCK * within_seconds, F.col("_second")
-    block = F.floor(second / length)
+    length, second, asked = WAITS_PER_BLOCK * within_seconds, F.col("_second"), F.col("_asked")
     timed = rows.withColumn("_second", epoch_seconds(F.col(time)))
-    times = timed.select(*keys, second).distinct()
-    times = times.withColumns({"_block": block, "_asked": F.lit(True)})
+    times = timed.select(*keys, second).distinct().withColumn("_asked", F.lit(True))
 
-    # An event near the end of its block is also offered to the next one. There it has no second,
-    # so such offers sort first and collapse to one per key and block.
-    reached = F.explode(F.sequence(block, F.floor((second + within_seconds) / length)))
+    # Events are most of what is shuffled, so their time travels only as the second. With the
+    # second first, they also leave each task in time order, in which a log compresses best.
+    winner = F.max(event).dropFields(tie_break) if tie_break else F.max(event)
     offers = (
-        events.withColumn("_second", epoch_seconds(F.col(time)))
-        .withColumn("_block", reached)
-        .groupBy(*keys, "_block", F.when(F.col("_block") == block, second).alias("_second"))
-        .agg(F.max(F.struct(F.col(time).alias("event_time"), event)).alias("_found"))
+        events.groupBy(epoch_seconds(F.col(time)).alias("_second"), *keys)
+        .agg(winner.alias(event))
+        .withColumn("_asked", F.lit(False))
     )
+    # An event near the end of its block is also offered to the next one.
+    reach = F.when(asked, second).otherwise(second + within_seconds)
+    blocks = F.sequence(F.floor(second / length), F.floor(reach / length))
     earlier = (
         Window.partitionBy(*keys, "_block")
-        .orderBy(F.asc_nulls_first("_second"), F.asc_nulls_last("_asked"))
+        .orderBy(second, asked.desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    latest = F.last(F.when(~asked, F.struct(second.alias("event_time"), event)), ignorenulls=True)
     matches = (
         union_all([offers, times])
-        .withColumn("_found", F.last("_found", ignorenulls=True).over(earlier))
-        .where("_asked")
+        .withColumn("_block", F.explode(blocks))
+        .withColumn("_found", latest.over(earlier))
+        .where(asked)
         .select(*keys, second, "_found.*")
-        .where(second - epoch_seconds(F.col("event_time")) <= within_seconds)
+        .where(second - F.col("event_time") <= within_seconds)
     )
-    return lookup_join(timed, matches, [*keys, "_second"], "left").drop("_second")
+    matched = lookup_join(timed, matches, [*keys, "_second"], "left").drop("_second")
+    return matched.withColumn("event_time", from_epoch_seconds(F.col("event_time")))
 
 
 def with_period_in_force(

@@ -81,7 +81,7 @@ def activity_before_payment(
         "user_id", F.col("activity_date").alias("transaction_time"), details.alias("activity")
     )
     matched = with_latest_event(
-        payments, events, ["user_id"], "transaction_time", "activity", within_seconds
+        payments, events, ["user_id"], "transaction_time", "activity", within_seconds, "tie_break"
     )
     return matched.select(
         *payments.columns,

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -140,3 +141,26 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[No
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after ``collect``, the one that actually ran."""
     return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+class Shuffle(NamedTuple):
+    """The schema of a shuffle's rows, and how many it wrote."""
+
+    schema: str
+    rows: int
+
+
+def shuffles_of(rows: DataFrame) -> list[Shuffle]:
+    """Run the query, and list the shuffles of the plan that ran."""
+
+    def below(node) -> Iterator[Shuffle]:
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange":
+            written = node.metrics().apply("shuffleRecordsWritten").value()
+            yield Shuffle(node.schema().catalogString(), written)
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))

@@ -121,6 +121,25 @@ def test_latest_event_is_strictly_earlier_and_within_the_limit(spark, chance):
     assert bag(result) == bag([(*row, *latest(*row)) for row in asked])
 
 
+def test_latest_event_with_nulls_repeats_and_a_clock_change(spark):
+    # In the session's zone, the hour from 02:00 of this day does not exist.
+    first, second, third = (datetime(2024, 3, 10, 2) + timedelta(seconds=n) for n in (-1, 0, 1))
+    events = [(1, first, "a"), (1, first, "b"), (1, first, "b"), (1, second, None), (1, None, "c")]
+    events += [(None, second, "d"), (None, second, None)]
+    expected = [
+        (1, first, None, None),
+        *[(1, second, first, "b")] * 2,
+        (1, third, second, None),
+        (1, None, None, None),
+        (None, third, second, "d"),
+        (2, third, None, None),
+    ]
+    asked = frame(spark, "key int, at timestamp_ntz", [row[:2] for row in expected])
+    offered = frame(spark, "key int, at timestamp_ntz, event string", events)
+    result = temporal.with_latest_event(asked, offered, ["key"], "at", "event", 60)
+    assert bag(result) == bag(expected)
+
+
 def test_a_pause_of_exactly_the_limit_continues_a_session(spark):
     seconds = [-11, -1, 0, 10, 20, 31, 31, 39, 50]
     events = [(1, EPOCH + timedelta(seconds=second)) for second in seconds]

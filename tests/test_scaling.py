@@ -1,6 +1,7 @@
 """The properties of the plans on which running at scale depends."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
@@ -10,10 +11,11 @@ from tallyhouse.operators import temporal
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import salted_lookup_join, with_group_totals
 from tallyhouse.operators.ordered import with_previous, with_running
+from tallyhouse.plans.shop.activity import activity_before_payment
 from tallyhouse.plans.shop.tier_summary import transaction_summary
 from tallyhouse.plans.workforce import questions
 from tallyhouse.session import checkpoint_folder
-from tests.support import plan_of, spark_settings
+from tests.support import plan_of, shuffles_of, spark_settings, write_data_dir
 
 ROWS = 60_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -68,6 +70,19 @@ def test_joins_on_time_do_not_pair_the_rows_of_a_key(spark):
     assert latest.where("found = id - 1").count() == 99_999
 
 
+def test_activity_is_shuffled_as_one_narrow_row_per_second(spark, tmp_path):
+    # The events and the payment are made up for the test.
+    arrived, days = datetime(2024, 2, 1), 20
+    events = [(n, f"A{n}", "1", "login", f"2024-01-{n % days + 1:02}", arrived) for n in range(200)]
+    payments = [(1, "T", "1", "5", "2024-01-05", arrived)]
+    data_dir = write_data_dir(tmp_path, user_activity=events, shop_transactions=payments)
+    result = activity_before_payment(spark, data_dir)
+    shuffles = [shuffle for shuffle in shuffles_of(result) if "activity_id" in shuffle.schema]
+    assert [row[3:] for row in result.collect()] == [("A3", "login", 86_400)]
+    assert [shuffle.rows for shuffle in shuffles if "tie_break" in shuffle.schema] == [days]
+    assert not [shuffle for shuffle in shuffles if "timestamp" in shuffle.schema]
+
+
 def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
     chain = spark.range(50_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     (component,) = connected_components(chain).groupBy("component").count().collect()
