@@ -1,6 +1,6 @@
 """Reports on single payments: their fees, their lateness, their sizes and double charges."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money_sum, or_zero, percent_of
@@ -54,26 +54,35 @@ def transaction_tier_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_revenue_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales, payers and fees by month and tier in force, with month and overall totals."""
+
+    def by_grain(total: Column | str, month: Column | str, tier: Column | str) -> Column:
+        return (
+            F.when(F.grouping("month") == 1, total)
+            .when(F.grouping("membership_type") == 1, month)
+            .otherwise(tier)
+        )
+
+    payer = F.col("payer")
+    sums = {"transactions": F.lit(1), "amount": F.col("amount"), "fees": F.col("mdr_fee")}
+    month_before = F.lag("month").over(Window.partitionBy(payer).orderBy("month"))
     per_payer = (
         price_transactions(Shop.read(spark, data_dir))
-        .groupBy(month_start("transaction_time").alias("month"), "membership_type", "user_id")
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum("amount").alias("amount"),
-            F.sum("mdr_fee").alias("fees"),
-        )
+        # A sale is listed under its user but added up under none, so the sums shrink to a few
+        # rows in each map task instead of being shuffled with every user.
+        .withColumn("payer", F.explode(F.array("user_id", F.lit(None))))
+        .groupBy(month_start("transaction_time").alias("month"), "membership_type", payer)
+        .agg(*(F.sum(F.when(payer.isNull(), value)).alias(name) for name, value in sums.items()))
+        # A payer has one row per month and tier, and counts in a total by the first of them.
+        .withColumn("first_overall", F.when(month_before.isNull(), payer))
+        .withColumn("first_in_month", F.when(~month_before.eqNullSafe(F.col("month")), payer))
     )
     figures = {
         "total_transactions": F.sum("transactions"),
-        "payers": F.count_distinct("user_id"),
+        "payers": by_grain(F.count("first_overall"), F.count("first_in_month"), F.count(payer)),
         "total_amount": money_sum("amount"),
         "mdr_revenue": money_sum("fees"),
     }
-    grain = (
-        F.when(F.grouping("month") == 1, "total")
-        .when(F.grouping("membership_type") == 1, "month")
-        .otherwise("tier")
-    )
+    grain = by_grain("total", "month", "tier")
     return (
         per_payer.rollup("month", "membership_type")
         .agg(grain.alias("grain"), *(figure.alias(name) for name, figure in figures.items()))

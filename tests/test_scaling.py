@@ -2,20 +2,23 @@
 
 import re
 from datetime import datetime
+from itertools import cycle, product
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.definitions import definition
 from tallyhouse.operators import temporal
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.joins import salted_lookup_join, with_group_totals
 from tallyhouse.operators.ordered import with_previous, with_running
 from tallyhouse.plans.shop.activity import activity_before_payment
+from tallyhouse.plans.shop.payments import monthly_revenue_by_tier
 from tallyhouse.plans.shop.tier_summary import transaction_summary
 from tallyhouse.plans.workforce import questions
 from tallyhouse.session import checkpoint_folder
-from tests.support import plan_of, shuffles_of, spark_settings, write_data_dir
+from tests.support import assert_matches_sql, plan_of, shuffles_of, spark_settings, write_data_dir
 
 ROWS = 60_000
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -83,6 +86,28 @@ def test_activity_is_shuffled_as_one_narrow_row_per_second(spark, tmp_path):
     assert not [shuffle for shuffle in shuffles if "timestamp" in shuffle.schema]
 
 
+def test_payers_are_not_shuffled_again_for_every_total(spark, tmp_path):
+    # The payments and memberships, with their repeats and gaps, are made up for the test.
+    arrived, users = datetime(2024, 4, 1), [None, *map(str, range(50))]
+    days = ["2024-01-05", "2024-01-20", "2024-02-05"]
+    data_dir = write_data_dir(
+        tmp_path,
+        shop_transactions=[
+            (place, "T", user, "5", day, arrived)
+            for place, (user, day) in enumerate(product(users, days * 2))
+        ],
+        membership_purchases=[
+            (place, "M", user, tier, "2024-01-10", "2024-03-01", arrived)
+            for place, (user, tier) in enumerate(zip(users, cycle(["Basic", "Trial", None])))
+        ],
+        mdr_data=[(1, "Basic", "2.4"), (2, "Trial", None)],
+    )
+    result = monthly_revenue_by_tier(spark, data_dir)
+    by_month = [shuffle.rows for shuffle in shuffles_of(result) if "month" in shuffle.schema]
+    assert max(by_month) <= len(users) * len(days)
+    assert assert_matches_sql(result, definition("monthly_revenue_by_tier"), data_dir) == 9
+
+
 def test_a_very_long_chain_is_contracted_without_stalling_the_planner(spark):
     chain = spark.range(50_000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     (component,) = connected_components(chain).groupBy("component").count().collect()
